@@ -391,3 +391,19 @@ def late_loss_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return per_day.select(
         day_label("_d").alias("day"), "events", "late", (F.col("late") / F.col("events")).alias("late_share")
     )
+
+
+# --------------------------------------------------------------------------
+# Jobs over any DataFrame of raw documents (a ``value`` column of JSON text or bytes)
+
+
+def top_cities_of_documents(documents: DataFrame) -> DataFrame:
+    """Daily European top ten of raw event documents."""
+    prepare(documents.sparkSession)
+    return daily_top_cities(european(validate.clean_events(documents)))
+
+
+def city_hotspots_of_documents(documents: DataFrame) -> DataFrame:
+    """Munich cell counts of raw event documents."""
+    prepare(documents.sparkSession)
+    return hotspot_counts(validate.clean_events(documents))
