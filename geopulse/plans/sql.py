@@ -10,10 +10,10 @@ from __future__ import annotations
 
 CURRENT_HOTSPOT_TOTALS_SQL = """
 WITH parsed AS (
-  SELECT "partition", "offset", CAST(key AS VARCHAR) AS k,
-         regexp_extract(CAST(value AS VARCHAR), '^\\((-?\\d+),(-?\\d+),(-?\\d+)\\)$', 1) AS a,
-         regexp_extract(CAST(value AS VARCHAR), '^\\((-?\\d+),(-?\\d+),(-?\\d+)\\)$', 2) AS b,
-         regexp_extract(CAST(value AS VARCHAR), '^\\((-?\\d+),(-?\\d+),(-?\\d+)\\)$', 3) AS n
+  SELECT "partition", "offset", decode(key) AS k,
+         regexp_extract(decode(value), '^\\((-?\\d+),(-?\\d+),(-?\\d+)\\)$', 1) AS a,
+         regexp_extract(decode(value), '^\\((-?\\d+),(-?\\d+),(-?\\d+)\\)$', 2) AS b,
+         regexp_extract(decode(value), '^\\((-?\\d+),(-?\\d+),(-?\\d+)\\)$', 3) AS n
   FROM hotspot_updates
 ), ok AS (
   SELECT "partition", "offset", k AS cell, CAST(n AS BIGINT) AS n FROM parsed
@@ -27,8 +27,8 @@ FROM latest GROUP BY cell
 
 MERGE_RANKING_UPDATES_SQL = """
 WITH parsed AS (
-  SELECT "partition", "offset", CAST(key AS VARCHAR) AS k,
-         regexp_extract(CAST(value AS VARCHAR), '^\\(([^,]*),(-?\\d+),(.*),(-?\\d+)\\)$', ['d', 'r', 'c', 'n']) AS m
+  SELECT "partition", "offset", decode(key) AS k,
+         regexp_extract(decode(value), '^\\(([^,]*),(-?\\d+),(.*),(-?\\d+)\\)$', ['d', 'r', 'c', 'n']) AS m
   FROM ranking_updates
 ), ok AS (
   SELECT "partition", "offset", m.d AS day, CAST(m.r AS INTEGER) AS rank, m.c AS city, CAST(m.n AS BIGINT) AS n
@@ -41,8 +41,8 @@ FROM ok GROUP BY day, rank
 
 RANKING_UPDATE_CONFLICTS_SQL = """
 WITH parsed AS (
-  SELECT CAST(key AS VARCHAR) AS k,
-         regexp_extract(CAST(value AS VARCHAR), '^\\(([^,]*),(-?\\d+),(.*),(-?\\d+)\\)$', ['d', 'r', 'c', 'n']) AS m
+  SELECT decode(key) AS k,
+         regexp_extract(decode(value), '^\\(([^,]*),(-?\\d+),(.*),(-?\\d+)\\)$', ['d', 'r', 'c', 'n']) AS m
   FROM ranking_updates
 ), ok AS (
   SELECT m.d AS day, CAST(m.r AS INTEGER) AS rank, m.c AS city, CAST(m.n AS BIGINT) AS n
