@@ -16,10 +16,11 @@ Every record gets the first rule it fails, in this order:
 ``bad_time``       event time outside the years 0001 to 9999
 ``valid``          none of the above
 
-Each document is parsed exactly once.  The parse sits inside a generator
-(``explode`` of a one-element array) so the optimizer cannot copy it into the
-filters that follow; without that fence every pushed-down predicate would parse
-the document again.
+Each document is parsed exactly once.  One projection parses it and reads
+every needed field (common-subexpression elimination shares the parse), and a
+generator (``explode`` of a one-element array) fences that projection, so the
+optimizer cannot copy the parse into the filters that follow; without the
+fence every pushed-down predicate would parse the document again.
 """
 
 from __future__ import annotations
@@ -56,17 +57,15 @@ def _document_text(value: Column) -> Column:
     return F.when(text.startswith(BOM), F.substring(text, F.lit(2), F.length(text))).otherwise(text)
 
 
-def parse_documents(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_doc_text`` and ``_doc`` (VARIANT, NULL when unparsable) columns.
-
-    ``value_col`` may be BINARY (topic records) or STRING (landing lines that
-    already had their line noise removed).
-    """
-    # Documents with a repeated key keep its last value instead of failing.
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = _document_text(F.col(value_col))
-    staged = df.withColumn(_TEXT, text)
-    return staged.select("*", F.explode(F.array(F.try_parse_json(F.col(_TEXT)))).alias(_DOC))
+_FIELDS = {
+    "_f_time": "$.time",
+    "_f_venue": "$.venue",
+    "_f_country": "$.venue.country",
+    "_f_city": "$.venue.city",
+    "_f_lat": "$.venue.lat",
+    "_f_lon": "$.venue.lon",
+}
+_OBJECT = "_is_object"
 
 
 def _is_object_text(text: Column) -> Column:
@@ -76,32 +75,58 @@ def _is_object_text(text: Column) -> Column:
     return text.rlike(r"^[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*$")
 
 
+def parse_documents(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``_doc`` (VARIANT, NULL when unparsable) and ``_is_object`` columns."""
+    # Documents with a repeated key keep its last value instead of failing.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = _document_text(F.col(value_col))
+    staged = df.withColumn(_TEXT, text)
+    fenced = staged.select("*", F.explode(F.array(F.try_parse_json(F.col(_TEXT)))).alias(_DOC))
+    return fenced.withColumn(_OBJECT, F.col(_DOC).isNotNull() & _is_object_text(F.col(_TEXT))).drop(_TEXT)
+
+
+def extract_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add the raw field variants the jobs read, parsing each document once.
+
+    One projection parses the document and reads every field from it; Spark's
+    common-subexpression elimination evaluates the parse once per row there.
+    A generator then fences the result, so later filters read the field
+    columns instead of being rewritten into fresh parses.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = _document_text(F.col(value_col))
+    doc = F.try_parse_json(text)
+    fields = [F.lit(True).alias("_present")]
+    fields.append((doc.isNotNull() & _is_object_text(text)).alias(_OBJECT))
+    fields += [J.field(doc, path).alias(name) for name, path in _FIELDS.items()]
+    staged = df.withColumn("_fields", F.struct(*fields))
+    return staged.select("*", F.explode(F.array("_fields")).alias("_g")).drop("_fields").select(
+        "*", *[F.col(f"_g.{c}").alias(c) for c in [_OBJECT, *_FIELDS]]
+    ).drop("_g")
+
+
 def _event_time_millis(time_field: Column) -> Column:
     number = J.as_double(time_field)
     return F.when(F.isnan(number), F.lit(0.0)).otherwise(number)
 
 
-def assess_documents(df: DataFrame) -> DataFrame:
-    """Add ``reason`` and the normalised event columns to parsed documents.
+def assess_fields(df: DataFrame) -> DataFrame:
+    """Add ``reason`` and the normalised event columns to extracted fields.
 
     The event columns are filled for valid rows and NULL otherwise.
     """
-    doc = F.col(_DOC)
-    venue = J.field(doc, "$.venue")
-    time_f = J.field(doc, "$.time")
-    country_f = J.field(doc, "$.venue.country")
-    city_f = J.field(doc, "$.venue.city")
-    lat_f = J.field(doc, "$.venue.lat")
-    lon_f = J.field(doc, "$.venue.lon")
+    venue = F.col("_f_venue")
+    time_f = F.col("_f_time")
+    country_f, city_f = F.col("_f_country"), F.col("_f_city")
+    lat_f, lon_f = F.col("_f_lat"), F.col("_f_lon")
     millis = _event_time_millis(time_f)
-    parsed_object = doc.isNotNull() & _is_object_text(F.col(_TEXT))
     all_fields = (
         J.is_present(time_f) & J.is_present(country_f) & J.is_present(city_f)
         & J.is_present(lat_f) & J.is_present(lon_f)
     )
     in_range = (millis > F.lit(float(MIN_EVENT_MILLIS - 1))) & (millis < F.lit(float(MAX_EVENT_MILLIS_EXCLUSIVE)))
     reason = (
-        F.when(~parsed_object, F.lit(NOT_JSON))
+        F.when(~F.col(_OBJECT), F.lit(NOT_JSON))
         .when(~J.is_present(venue), F.lit(NO_VENUE))
         .when(~all_fields, F.lit(MISSING_FIELD))
         .when(~in_range, F.lit(BAD_TIME))
@@ -116,7 +141,7 @@ def assess_documents(df: DataFrame) -> DataFrame:
         F.when(ok, J.as_double(lat_f)).alias("lat"),
         F.when(ok, J.as_double(lon_f)).alias("lon"),
         F.when(ok, F.timestamp_millis(millis.cast("long"))).alias("event_time"),
-    )
+    ).drop(_OBJECT, *_FIELDS)
 
 
 def assess_events(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -124,8 +149,7 @@ def assess_events(df: DataFrame, value_col: str = "value") -> DataFrame:
 
     Input columns other than ``value_col`` pass through unchanged.
     """
-    out = assess_documents(parse_documents(df, value_col))
-    return out.drop(_DOC, _TEXT)
+    return assess_fields(extract_fields(df, value_col))
 
 
 def clean_events(df: DataFrame, value_col: str = "value", keep_value: bool = False) -> DataFrame:
@@ -152,11 +176,11 @@ def field_profile(df: DataFrame, value_col: str = "value") -> DataFrame:
     fields; a venue field is ``absent`` when the venue is absent or not an
     object.
     """
-    parsed = parse_documents(df, value_col).where(F.col(_DOC).isNotNull() & _is_object_text(F.col(_TEXT)))
-    doc = F.col(_DOC)
-    paths = [
-        ("time", "$.time"), ("venue", "$.venue"), ("venue.country", "$.venue.country"),
-        ("venue.city", "$.venue.city"), ("venue.lat", "$.venue.lat"), ("venue.lon", "$.venue.lon"),
-    ]
-    kinds = F.array(*[F.struct(F.lit(name).alias("field"), J.field_kind(J.field(doc, p)).alias("kind")) for name, p in paths])
+    parsed = extract_fields(df, value_col).where(F.col(_OBJECT))
+    names = {
+        "_f_time": "time", "_f_venue": "venue", "_f_country": "venue.country",
+        "_f_city": "venue.city", "_f_lat": "venue.lat", "_f_lon": "venue.lon",
+    }
+    kinds = F.array(*[F.struct(F.lit(label).alias("field"), J.field_kind(F.col(col)).alias("kind"))
+                      for col, label in names.items()])
     return parsed.select(F.inline(kinds))

@@ -87,3 +87,16 @@ def ensure_parent(path: str) -> None:
     """Create the parent folder of a local path (no-op for remote stores)."""
     if is_local_path(path):
         os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than the cluster has cores.
+
+    Parsing raw documents is CPU-bound, so a small input stored as one file
+    and row group would otherwise run on one or two cores.  Large inputs have
+    far more splits than cores and pass through untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

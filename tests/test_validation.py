@@ -127,6 +127,8 @@ def test_field_profile_matches_plain_python(spark, sf001):
     assert json and Decimal
 
 
-def test_document_parsed_once(spark, sf001):
+def test_document_parsed_in_one_projection(spark, sf001):
     plan = E.clean_events(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("parse_json") + plan.count("ParseJson") <= 1
+    lines = [line for line in plan.splitlines() if "parseJson" in line]
+    assert len(lines) == 1
+    assert "Project" in lines[0] and "Filter" not in lines[0]
