@@ -26,15 +26,19 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCKS = 64
 
 
-def add_blocks(df: DataFrame, order_value: str, blocks: int = DEFAULT_BLOCKS, out: str = "_block") -> DataFrame:
+def add_blocks(df: DataFrame, order_value: str, blocks: int = DEFAULT_BLOCKS, out: str = "_block",
+               boundary_source: DataFrame | None = None) -> DataFrame:
     """Add ``out`` (INT), the block of each row by the numeric ``order_value``.
 
     Boundaries are approximate quantiles, so blocks are balanced by row count;
     rows with equal ``order_value`` always share a block, and blocks follow
-    the order of ``order_value``.
+    the order of ``order_value``.  ``boundary_source`` (a DataFrame with the
+    same ``order_value`` column, such as a sample or a cheaper scan) supplies
+    the quantiles instead of ``df``; it affects balance only, never results.
     """
     probs = [i / blocks for i in range(1, blocks)]
-    cuts = df.where(F.col(order_value).isNotNull()).approxQuantile(order_value, probs, 1.0 / (4 * blocks))
+    source = df if boundary_source is None else boundary_source
+    cuts = source.where(F.col(order_value).isNotNull()).approxQuantile(order_value, probs, 1.0 / (4 * blocks))
     splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
     tmp = f"{out}_d"
     staged = df.withColumn(tmp, F.col(order_value).cast("double"))
@@ -42,42 +46,83 @@ def add_blocks(df: DataFrame, order_value: str, blocks: int = DEFAULT_BLOCKS, ou
     return bucketed.withColumn(out, F.col(out).cast("int")).drop(tmp)
 
 
+def _lead_value(df: DataFrame, col: str):
+    first = F.col(col)
+    return F.unix_micros(first) if dict(df.dtypes)[col].startswith("timestamp") else first
+
+
+def _boundaries(source: DataFrame | None, col: str, lead: str) -> DataFrame | None:
+    if source is None:
+        return None
+    return source.select(_lead_value(source, col).alias(lead))
+
+
+def _same_columns(df: DataFrame, keys: Sequence[str]):
+    """An aggregate over every non-key column of ``df``.
+
+    Both branches that read a shuffled DataFrame (a summary and a join back)
+    then need the same columns, so column pruning leaves the two exchanges
+    identical and the planner runs the shuffle, and everything below it,
+    once instead of twice.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    total = F.lit(0)
+    for c in rest:
+        total = total + F.count(c)
+    return total.alias("_touch")
+
+
+# Counts are never negative, so filtering on ``_touch >= 0`` keeps every group
+# while keeping the aggregate (and the columns it reads) in the plan.
+
+
 def running_count(df: DataFrame, key: str, order: Sequence[str], blocks: int = DEFAULT_BLOCKS,
-                  out: str = "running_count") -> DataFrame:
+                  out: str = "running_count", boundary_source: DataFrame | None = None) -> DataFrame:
     """Each row's 1-based position within its ``key`` in ``order``.
 
     ``order[0]`` must be numeric or a timestamp; the rest break ties.
+    ``boundary_source`` may hold ``order[0]`` for rows that represent ``df``
+    (e.g. a sample) to find block boundaries without a second full pass.
     """
     lead = "_order_value"
-    first = F.col(order[0])
-    lead_value = F.unix_micros(first) if dict(df.dtypes)[order[0]].startswith("timestamp") else first
-    staged = add_blocks(df.withColumn(lead, lead_value), lead, blocks)
-    per_block = staged.groupBy(key, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    staged = add_blocks(df.withColumn(lead, _lead_value(df, order[0])), lead, blocks,
+                        boundary_source=_boundaries(boundary_source, order[0], lead)).drop(lead)
+    # One exchange of the rows; the block counts and the join read the same
+    # shuffle output (the planner reuses the identical exchange).
+    shuffled = staged.repartition(key, "_block")
+    per_block = shuffled.groupBy(key, "_block").agg(
+        F.count(F.lit(1)).alias("_n"), _same_columns(shuffled, [key, "_block"])
+    ).where(F.col("_touch") >= 0).drop("_touch")
     earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    joined = staged.join(offsets, [key, "_block"])
+    # A left join adds no inferred not-null filter below the shared exchange.
+    joined = shuffled.join(offsets, [key, "_block"], "left")
     local = Window.partitionBy(key, "_block").orderBy(*order)
     return joined.withColumn(out, (F.row_number().over(local) + F.col("_before")).cast("long")).drop(
-        "_before", "_block", lead
+        "_before", "_block"
     )
 
 
 def greatest_before(df: DataFrame, value: str, order: Sequence[str], blocks: int = DEFAULT_BLOCKS,
-                    out: str = "greatest_before") -> DataFrame:
+                    out: str = "greatest_before", boundary_source: DataFrame | None = None) -> DataFrame:
     """Add the greatest ``value`` among rows strictly earlier in ``order``.
 
-    NULL for the first row.  ``order[0]`` must be numeric or a timestamp.
+    NULL for the first row.  ``order[0]`` must be numeric or a timestamp;
+    ``boundary_source`` as in running_count.
     """
     lead = "_order_value"
-    first = F.col(order[0])
-    lead_value = F.unix_micros(first) if dict(df.dtypes)[order[0]].startswith("timestamp") else first
-    staged = add_blocks(df.withColumn(lead, lead_value), lead, blocks)
-    block_max = staged.groupBy("_block").agg(F.max(value).alias("_bmax"))
+    staged = add_blocks(df.withColumn(lead, _lead_value(df, order[0])), lead, blocks,
+                        boundary_source=_boundaries(boundary_source, order[0], lead)).drop(lead)
+    shuffled = staged.repartition("_block")
+    block_max = (
+        shuffled.groupBy("_block").agg(F.max(value).alias("_bmax"), _same_columns(shuffled, ["_block"]))
+        .where(F.col("_touch") >= 0).drop("_touch")
+    )
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per block: a window over at most ``blocks`` rows.
+    # One row per block: a window over at most ``blocks`` rows, broadcast back.
     prefix = block_max.withColumn("_prior", F.max("_bmax").over(earlier)).drop("_bmax")
-    joined = staged.join(F.broadcast(prefix), "_block")
+    joined = shuffled.join(F.broadcast(prefix), "_block", "left")
     local = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local_max = F.max(value).over(local)
     both = F.greatest(local_max, F.col("_prior"))
-    return joined.withColumn(out, both).drop("_prior", "_block", lead)
+    return joined.withColumn(out, both).drop("_prior", "_block")

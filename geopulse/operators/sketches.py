@@ -59,11 +59,15 @@ def _partition_summaries(group_cols: list[str], item: str, m: int):
             key = key if isinstance(key, tuple) else (key,)
             counts = rows.groupby(item, sort=False, dropna=False).size()
             kept, cut = _cut(counts, m)
-            out = pd.DataFrame({item: kept.index.astype(object), "counter": kept.values.astype("int64")})
-            out = pd.concat([out, pd.DataFrame({item: [None], "counter": [cut]})], ignore_index=True)
+            out = pd.DataFrame({
+                item: list(kept.index) + [None],
+                "counter": list(kept.values.astype("int64")) + [0],
+                "cut": [0] * len(kept) + [cut],
+                "n": [0] * len(kept) + [len(rows)],
+            })
             for name, value in zip(group_cols, key):
                 out[name] = value
-            yield out[[*group_cols, item, "counter"]]
+            yield out[[*group_cols, item, "counter", "cut", "n"]]
 
     return summarise
 
@@ -74,32 +78,35 @@ def heavy_hitters(df: DataFrame, group: Sequence[str], item: str, m: int) -> Dat
     ``lower <= exact count <= upper`` for every reported item, with
     ``upper - lower <= n / (m + 1)`` where ``n`` is the group's row count.
     Items not reported have exact count at most ``n / (m + 1)``.  Each task
-    emits at most ``m + 1`` rows per group; the merge works on those only.
+    emits at most ``m + 1`` counters per group plus one row carrying its cut
+    and row count (``item`` NULL; items themselves must not be NULL); one
+    shuffle merges them.
     """
     group = list(group)
     schema = ", ".join(
-        [f"`{c}` {t}" for c, t in df.select(*group).dtypes] + [f"`{item}` {dict(df.dtypes)[item]}", "counter long"]
+        [f"`{c}` {t}" for c, t in df.select(*group).dtypes]
+        + [f"`{item}` {dict(df.dtypes)[item]}", "counter long", "cut long", "n long"]
     )
     partial = df.select(*group, item).mapInPandas(_partition_summaries(group, item, m), schema)
-    is_cut = F.col(item).isNull()
-    cuts = partial.where(is_cut).groupBy(*group).agg(F.sum("counter").alias("_delta"))
-    sums = partial.where(~is_cut).groupBy(*group, item).agg(F.sum("counter").alias("counter"))
-    # Cut the merged counters back to m: subtract the (m+1)-th largest.
-    order = Window.partitionBy(*group).orderBy(F.col("counter").desc())
-    ranked = sums.withColumn("_pos", F.row_number().over(order))
-    threshold = ranked.where(F.col("_pos") == m + 1).select(*group, F.col("counter").alias("_t"))
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    merged = (
-        ranked.where(F.col("_pos") <= m)
-        .join(threshold, group, "left")
-        .join(cuts, group, "left")
-        .join(sizes, group)
-        .withColumn("_t", F.coalesce("_t", F.lit(0)))
-        .withColumn("_delta", F.coalesce("_delta", F.lit(0)) + F.col("_t"))
-        .withColumn("lower", F.col("counter") - F.col("_t"))
-        .where(F.col("lower") > 0)
+    merged = partial.groupBy(*group, item).agg(
+        F.sum("counter").alias("counter"), F.sum("cut").alias("cut"), F.sum("n").alias("n")
+    )
+    whole = Window.partitionBy(*group)
+    order = whole.orderBy(F.col("counter").desc())
+    is_item = F.col(item).isNotNull()
+    staged = merged.select(
+        *group, item, "counter",
+        F.sum(F.when(~is_item, F.col("cut"))).over(whole).alias("_cuts"),
+        F.sum(F.when(~is_item, F.col("n"))).over(whole).alias("n"),
+        F.when(is_item, F.row_number().over(order)).alias("_pos"),
     )
-    return merged.select(*group, item, (F.col("lower") + F.col("_delta")).alias("upper"), "lower", "n")
+    # Cut the merged counters back to m: subtract the (m+1)-th largest.
+    nth = F.max(F.when(F.col("_pos") == m + 1, F.col("counter"))).over(whole)
+    cut_back = staged.withColumn("_t", F.coalesce(nth, F.lit(0)))
+    kept = cut_back.where(is_item & (F.col("_pos") <= m)).withColumn("lower", F.col("counter") - F.col("_t"))
+    kept = kept.where(F.col("lower") > 0)
+    delta = F.coalesce(F.col("_cuts"), F.lit(0)) + F.col("_t")
+    return kept.select(*group, item, (F.col("lower") + delta).alias("upper"), "lower", "n")
 
 
 # --------------------------------------------------------------------------

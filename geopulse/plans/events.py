@@ -199,10 +199,16 @@ def global_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.cell_counts(cells)
 
 
+# Share of records parsed to place block boundaries of ordered jobs.
+BOUNDARY_SAMPLE = 0.05
+
+
 def running_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each Munich event with its cell's running count in event-time order."""
     events = munich_cells(clean_event_table(spark, folder)).select("partition", "offset", "cell", "event_time")
-    ranked = ordered.running_count(events, "cell", ["event_time", "partition", "offset"])
+    records = event_records(spark, folder).drop("key", "topic", "timestampType")
+    sample = validate.clean_events(records.sample(BOUNDARY_SAMPLE, seed=17)).select("event_time")
+    ranked = ordered.running_count(events, "cell", ["event_time", "partition", "offset"], boundary_source=sample)
     return ranked.select("partition", "offset", "cell", "running_count")
 
 
@@ -361,29 +367,37 @@ def city_hotspots_deduped(spark: SparkSession, folder: str) -> DataFrame:
 # Lateness against a one-hour watermark
 
 
-def judge_lateness(clean: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+def judge_lateness(clean: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
+                   log_times: DataFrame | None = None) -> DataFrame:
     """Add ``late`` and ``behind_ms`` judged in log order.
 
     W is the greatest event time among clean events strictly earlier in log
     order (timestamp, partition, offset).  An event is late when its UTC day
     ends at or before W minus the delay; the window closed before it arrived.
+    ``log_times`` (record ``timestamp`` of the raw log, a cheap one-column
+    scan) places the log-order blocks without parsing twice.
     """
     staged = clean.withColumn("_et_ms", F.unix_millis("event_time"))
-    with_w = ordered.greatest_before(staged, "_et_ms", ["timestamp", "partition", "offset"], out="_w")
+    with_w = ordered.greatest_before(staged, "_et_ms", ["timestamp", "partition", "offset"], out="_w",
+                                     boundary_source=log_times)
     day_end = (F.floor(F.col("_et_ms") / MILLIS_PER_DAY) + 1) * MILLIS_PER_DAY
     late = F.coalesce(day_end <= F.col("_w") - delay_ms, F.lit(False))
     return with_w.withColumn("late", late).withColumn("behind_ms", F.col("_w") - F.col("_et_ms")).drop("_w", "_et_ms")
 
 
+def _log_times(spark: SparkSession, folder: str) -> DataFrame:
+    return read_topic(spark, table_path(folder, EVENTS)).select("timestamp")
+
+
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events a one-hour watermark would drop from their daily window."""
-    judged = judge_lateness(clean_event_table(spark, folder))
+    judged = judge_lateness(clean_event_table(spark, folder), log_times=_log_times(spark, folder))
     return judged.where("late").select("partition", "offset", utc_day("event_time").alias("day"), "behind_ms")
 
 
 def late_loss_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day, European events and how many of them a one-hour watermark drops."""
-    judged = judge_lateness(clean_event_table(spark, folder))
+    judged = judge_lateness(clean_event_table(spark, folder), log_times=_log_times(spark, folder))
     eu = european(judged).withColumn("_d", utc_day_number("event_time"))
     per_day = eu.groupBy("_d").agg(
         F.count(F.lit(1)).alias("events"), F.sum(F.col("late").cast("long")).alias("late")
