@@ -126,3 +126,32 @@ def greatest_before(df: DataFrame, value: str, order: Sequence[str], blocks: int
     local_max = F.max(value).over(local)
     both = F.greatest(local_max, F.col("_prior"))
     return joined.withColumn(out, both).drop("_prior", "_block")
+
+
+def previous_value(df: DataFrame, key: str | Sequence[str], order: Sequence[str], value: str,
+                   blocks: int = DEFAULT_BLOCKS, out: str = "previous",
+                   boundary_source: DataFrame | None = None) -> DataFrame:
+    """Add ``value`` of the row just before each row within its key, in ``order``.
+
+    NULL for a key's first row.  Like running_count, the order is cut into
+    quantile blocks so one long series never runs in one task: the last value
+    of each (key, block) feeds the first row of the key's next non-empty block.
+    ``order`` must be a total order within a key; ``order[0]`` numeric or a
+    timestamp.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    lead = "_order_value"
+    staged = add_blocks(df.withColumn(lead, _lead_value(df, order[0])), lead, blocks,
+                        boundary_source=_boundaries(boundary_source, order[0], lead)).drop(lead)
+    shuffled = staged.repartition(*keys, "_block")
+    last_of_block = shuffled.groupBy(*keys, "_block").agg(
+        F.max_by(F.col(value), F.struct(*order)).alias("_block_last"), _same_columns(shuffled, [*keys, "_block"])
+    ).where(F.col("_touch") >= 0).drop("_touch")
+    earlier = Window.partitionBy(*keys).orderBy("_block")
+    carried = last_of_block.withColumn("_carry", F.lag("_block_last").over(earlier)).drop("_block_last")
+    joined = shuffled.join(carried, [*keys, "_block"], "left")
+    local = Window.partitionBy(*keys, "_block").orderBy(*order)
+    first_in_block = F.row_number().over(local) == 1
+    return joined.withColumn(
+        out, F.when(first_in_block, F.col("_carry")).otherwise(F.lag(value).over(local))
+    ).drop("_carry", "_block")

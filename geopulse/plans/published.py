@@ -11,10 +11,11 @@ its own running series per cell.  Ranking records: key ``yyyy-MM-dd``, value
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.functions import codecs
+from geopulse.operators import ordered
 from geopulse.plans import events as E
 from geopulse.sources.topics import read_topic
 from geopulse.tables import table_path
@@ -108,12 +109,12 @@ def hotspot_update_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Hotspot records that repeat, regress or skip their series' previous count.
 
     Series are per partition and cell in offset order; the first record of a
-    series is compared with 0.
+    series is compared with 0.  The previous record comes from block-wise
+    ordering, so one very long series is spread over many tasks.
     """
     decoded = hotspot_records(spark, folder)
-    w = Window.partitionBy("partition", "cell").orderBy("offset")
-    prev = F.coalesce(F.lag("event_count").over(w), F.lit(0).cast("long"))
-    staged = decoded.withColumn("previous_count", prev)
+    with_prev = ordered.previous_value(decoded, ["partition", "cell"], ["offset"], "event_count", out="_prev")
+    staged = with_prev.withColumn("previous_count", F.coalesce(F.col("_prev"), F.lit(0).cast("long"))).drop("_prev")
     n, p = F.col("event_count"), F.col("previous_count")
     kind = F.when(n == p, F.lit("repeat")).when(n < p, F.lit("regress")).when(n > p + 1, F.lit("gap"))
     return staged.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(

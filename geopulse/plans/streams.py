@@ -50,8 +50,14 @@ def new_run(spark: SparkSession, job: str) -> RunFolders:
 
 
 def record_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The event-log table read as a stream, each micro-batch spread over the cores.
+
+    A table folder holds few files, so without spreading the parse of a
+    micro-batch would run in as many tasks as there are row groups.
+    """
     E.prepare(spark)
-    return read_topic_stream(spark, table_path(folder, E.EVENTS))
+    cores = spark.sparkContext.defaultParallelism
+    return read_topic_stream(spark, table_path(folder, E.EVENTS), min_partitions=cores)
 
 
 def clean_record_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +70,7 @@ def clean_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     from geopulse.sources.topics import exact_glob
 
     lines = spark.readStream.schema(LINES_SCHEMA).parquet(exact_glob(table_path(folder, FL.LINES)))
-    return FL.clean_lines(lines)
+    return FL.clean_lines(lines.repartition(spark.sparkContext.defaultParallelism))
 
 
 def _wait(*queries) -> None:

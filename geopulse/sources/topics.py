@@ -63,20 +63,28 @@ def read_topic(spark: SparkSession, path: str | None = None, *, format: str = "p
 
 def read_topic_stream(spark: SparkSession, path: str | None = None, *, format: str = "parquet",
                       options: Mapping[str, str] | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
     """Streaming read of a topic from its earliest record.
 
     Kafka: ``format="kafka"`` with ``subscribe`` and servers in ``options``;
     ``startingOffsets`` defaults to ``earliest``.  Files: new Parquet files of
     topic records landing under ``path`` are read in arrival order.
+
+    ``min_partitions`` spreads each micro-batch over at least that many tasks
+    before parsing: Kafka splits offset ranges itself (``minPartitions``); a
+    file stream of few, large files is repartitioned (one shuffle per batch).
     """
     opts = dict(options or {})
     if format == "kafka":
         opts.setdefault("startingOffsets", "earliest")
+        if min_partitions is not None:
+            opts.setdefault("minPartitions", str(min_partitions))
         return spark.readStream.format("kafka").options(**opts).load()
     if max_files_per_trigger is not None:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return spark.readStream.schema(TOPIC_SCHEMA).options(**opts).format(format).load(exact_glob(path))
+    stream = spark.readStream.schema(TOPIC_SCHEMA).options(**opts).format(format).load(exact_glob(path))
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def write_topic(df: DataFrame, target: str, *, topic: str | None = None, format: str = "parquet",
