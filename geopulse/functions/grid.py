@@ -37,8 +37,8 @@ def bucket(coordinate: Column | str, step) -> Column:
 
 
 def cell_key(lat_bucket: Column | str, lon_bucket: Column | str) -> Column:
-    """``"A,B"`` text of two buckets."""
-    return F.concat_ws(",", _as_column(lat_bucket).cast("string"), _as_column(lon_bucket).cast("string"))
+    """``"A,B"`` text of two buckets; NULL when either is NULL (an unknown step)."""
+    return F.concat(_as_column(lat_bucket).cast("string"), F.lit(","), _as_column(lon_bucket).cast("string"))
 
 
 def cell_of(lat: Column | str, lon: Column | str, lat_step=MUNICH_LAT_STEP, lon_step=MUNICH_LON_STEP) -> Column:

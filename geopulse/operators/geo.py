@@ -50,6 +50,16 @@ def filter_european(df: DataFrame, codes: Iterable[str] = EUROPE_CODES, col: str
     return df.where(F.col(col).isin(list(codes)))
 
 
+def filter_continent(df: DataFrame, name: str = EUROPE, col: str = "continent") -> DataFrame:
+    """Events whose looked-up continent is ``name``.
+
+    On a stream with a watermark use
+    ``geopulse.streaming.pipelines.keep_where`` instead, so the filter stays
+    above the watermark.
+    """
+    return df.where(F.col(col) == name)
+
+
 def lookup_continent_codes(df: DataFrame, mapping: Mapping[str, str] | None = None,
                            default: str = UNKNOWN_CONTINENT, out: str = "continent") -> DataFrame:
     """Add a continent from an in-code ``country -> continent`` mapping.
@@ -130,6 +140,6 @@ def match_watched_cities(df: DataFrame, watch: DataFrame, broadcast: bool | None
     side = F.broadcast(wl) if broadcast else wl
     cond = (F.col("country") == F.col("_w_country")) & (F.col("city") == F.col("_w_alias"))
     matched = df.join(side, cond, "inner")
-    return matched.withColumn("cell", grid.cell_of("lat", "lon", F.col("lat_step"), F.col("lon_step"))).drop(
-        "_w_country", "_w_alias"
-    )
+    # A watch without a usable step has no cells; its events are left out.
+    with_cell = matched.withColumn("cell", grid.cell_of("lat", "lon", F.col("lat_step"), F.col("lon_step")))
+    return with_cell.where(F.col("cell").isNotNull()).drop("_w_country", "_w_alias")

@@ -152,11 +152,41 @@ def assess_events(df: DataFrame, value_col: str = "value") -> DataFrame:
     return assess_fields(extract_fields(df, value_col))
 
 
+def decode_events(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Documents that parse as one JSON object, with their raw field variants."""
+    return extract_fields(df, value_col).where(F.col(_OBJECT))
+
+
+def require_venue(decoded: DataFrame) -> DataFrame:
+    """Decoded documents that have a ``venue`` key (null counts as present)."""
+    return decoded.where(J.is_present(F.col("_f_venue")))
+
+
+def require_fields(decoded: DataFrame) -> DataFrame:
+    """Decoded documents with ``time`` and the venue's country, city, lat and lon keys."""
+    present = [J.is_present(F.col(c)) for c in ("_f_time", "_f_country", "_f_city", "_f_lat", "_f_lon")]
+    cond = present[0]
+    for p in present[1:]:
+        cond = cond & p
+    return decoded.where(cond)
+
+
+def normalize_events(decoded: DataFrame) -> DataFrame:
+    """Typed events of decoded documents: ``country, city, lat, lon, event_time``.
+
+    Rows whose event time falls outside the years 0001 to 9999 are dropped.
+    """
+    return assess_fields(decoded).where(F.col("reason") == VALID).drop("reason")
+
+
 def clean_events(df: DataFrame, value_col: str = "value", keep_value: bool = False) -> DataFrame:
     """Valid events only: input columns (minus the raw value) plus
     ``country, city, lat, lon, event_time``.  Replays are kept.
+
+    The composition of decode_events, require_venue, require_fields and
+    normalize_events.
     """
-    out = assess_events(df, value_col).where(F.col("reason") == VALID).drop("reason")
+    out = normalize_events(require_fields(require_venue(decode_events(df, value_col))))
     return out if keep_value else out.drop(value_col)
 
 

@@ -164,15 +164,12 @@ def late_events_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def _both_outputs(spark: SparkSession, clean: DataFrame, run: RunFolders) -> DataFrame:
     """Stage clean events once, then run hotspots and rankings from the staged table."""
-    staged = run.table("clean_events")
-    _wait(P.start_clean_events(clean, staged, run.checkpoint("clean_events"), available_now=True))
-    schema = spark.read.parquet(staged).schema
     hot_sink, rank_sink = run.sink("hotspots"), run.sink("rankings")
-    hot = P.start_hotspots(spark.readStream.schema(schema).parquet(staged), hot_sink, run.checkpoint("hotspots"),
-                           available_now=True)
-    wm = P.with_event_time_watermark(spark.readStream.schema(schema).parquet(staged))
-    ranks = P.start_rankings(wm, rank_sink, run.checkpoint("rankings"), available_now=True)
-    _wait(hot, ranks)
+    queries = P.start_hotspots_and_rankings(
+        clean, run.table("clean_events"), hot_sink, rank_sink, run.checkpoint("outputs"),
+        available_now=True, already_clean=True,
+    )
+    _wait(*queries)
     hot_rows = _published_hotspots(spark, hot_sink).select(
         F.lit("hotspots").alias("output"), F.col("cell").alias("key"),
         codecs.hotspot_value("cell", "event_count").alias("value"),
@@ -187,7 +184,7 @@ def _both_outputs(spark: SparkSession, clean: DataFrame, run: RunFolders) -> Dat
 def hotspots_and_rankings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Both published outputs fed from one cleaned stream of the event log."""
     run = new_run(spark, "hotspots_and_rankings_stream")
-    return _both_outputs(spark, clean_record_stream(spark, folder), run)
+    return _both_outputs(spark, P.clean_stream(record_stream(spark, folder)), run)
 
 
 def files_stream_hotspots_and_rankings(spark: SparkSession, folder: str) -> DataFrame:

@@ -223,3 +223,41 @@ def start_late_event_split(clean: DataFrame, on_time: RecordSink, late: RecordSi
 
     writer = clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)
     return _trigger(writer, available_now, processing_time).start()
+
+
+def start_hotspots_and_rankings(records: DataFrame, staging_path: str, hotspot_sink: RecordSink,
+                                ranking_sink: RecordSink, checkpoint_root: str, *, k: int = ranking.TOP_K,
+                                watermark_delay: str = WATERMARK_DELAY, available_now: bool = False,
+                                processing_time: str | None = None,
+                                already_clean: bool = False) -> list[StreamingQuery]:
+    """Start both published outputs from one validation of the event stream.
+
+    ``records`` is a stream of topic records (key/value bytes), or of clean
+    events with their log columns when ``already_clean`` holds.  Clean events
+    are appended once to ``staging_path``; the hotspot and ranking outputs
+    read that table as a stream, each with its own checkpoint under
+    ``checkpoint_root``, so either can restart alone.  With ``available_now``
+    the staging query finishes before the outputs start, so one call catches
+    everything up; otherwise all three run continuously.
+
+    Returns the started queries: staging, hotspots, rankings.
+    """
+    spark = records.sparkSession
+    clean = records if already_clean else clean_stream(records)
+    staging = start_clean_events(clean, staging_path, f"{checkpoint_root}/clean_events",
+                                 available_now=available_now, processing_time=processing_time)
+    if available_now:
+        staging.awaitTermination()
+    schema = _CLEAN_TABLE_SCHEMA
+    hot = start_hotspots(spark.readStream.schema(schema).parquet(staging_path), hotspot_sink,
+                         f"{checkpoint_root}/hotspots", available_now=available_now, processing_time=processing_time)
+    wm = with_event_time_watermark(spark.readStream.schema(schema).parquet(staging_path), watermark_delay)
+    ranks = start_rankings(wm, ranking_sink, f"{checkpoint_root}/rankings", k=k, available_now=available_now,
+                           processing_time=processing_time)
+    return [staging, hot, ranks]
+
+
+_CLEAN_TABLE_SCHEMA = (
+    "partition INT, offset BIGINT, country STRING, city STRING, lat DOUBLE, lon DOUBLE, "
+    "event_time TIMESTAMP, timestamp TIMESTAMP"
+)

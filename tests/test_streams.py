@@ -173,3 +173,18 @@ def test_one_batch_streams_equal_tables_on_closed_days(spark, sf001, job):
         want = {(r.day, r.city): r.event_count for r in table
                 if dt.datetime.fromisoformat(r.day) + dt.timedelta(days=1) <= wm}
     assert got == want
+
+
+def test_two_outputs_from_one_stream_equal_tables(spark, sf001):
+    from geopulse.plans import streams
+
+    rows = streams.hotspots_and_rankings_stream(spark, sf001).collect()
+    hot = {r.key: r.value for r in rows if r.output == "hotspots"}
+    want_hot = {r.cell: f"({r.cell},{r.event_count})" for r in E.city_hotspots(spark, sf001).collect()}
+    assert hot == want_hot
+    clean = E.clean_event_table(spark, sf001)
+    wm = clean.agg({"event_time": "max"}).first()[0] - dt.timedelta(hours=1)
+    ranks = sorted(r.value for r in rows if r.output == "rankings")
+    want = sorted(f"({r.day},{r.rank},{r.city},{r.event_count})" for r in E.top_cities(spark, sf001).collect()
+                  if dt.datetime.fromisoformat(r.day) + dt.timedelta(days=1) <= wm)
+    assert ranks == want
