@@ -16,8 +16,9 @@ Every record gets the first rule it fails, in this order:
 ``bad_time``       event time outside the years 0001 to 9999
 ``valid``          none of the above
 
-Each document is parsed exactly once.  One projection parses it and reads
-every needed field (common-subexpression elimination shares the parse), and a
+Each document is parsed exactly once, materialising only ``time`` and
+``venue``.  One projection parses it and reads every needed field
+(common-subexpression elimination shares the parse), and a
 generator (``explode`` of a one-element array) fences that projection, so the
 optimizer cannot copy the parse into the filters that follow; without the
 fence every pushed-down predicate would parse the document again.
@@ -85,20 +86,45 @@ def parse_documents(df: DataFrame, value_col: str = "value") -> DataFrame:
     return fenced.withColumn(_OBJECT, F.col(_DOC).isNotNull() & _is_object_text(F.col(_TEXT))).drop(_TEXT)
 
 
+# Top-level fields read as VARIANT: the parser materialises only these two
+# subtrees and skips the rest of the document (descriptions can be long).
+# Missing keys come back as SQL NULL, JSON nulls as variant nulls, and a
+# repeated key keeps its last value.
+_DOCUMENT_SCHEMA = "struct<time: variant, venue: variant, _corrupt: string>"
+# Strict JSON: no single quotes or NaN/Infinity literals, as a standard parser.
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowComments": "false",
+    "allowUnquotedFieldNames": "false",
+}
+
+
 def extract_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the raw field variants the jobs read, parsing each document once.
 
-    One projection parses the document and reads every field from it; Spark's
+    One projection parses the document (only ``time`` and ``venue`` are
+    materialised) and reads every venue field from it; Spark's
     common-subexpression elimination evaluates the parse once per row there.
     A generator then fences the result, so later filters read the field
     columns instead of being rewritten into fresh parses.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = _document_text(F.col(value_col))
-    doc = F.try_parse_json(text)
-    fields = [F.lit(True).alias("_present")]
-    fields.append((doc.isNotNull() & _is_object_text(text)).alias(_OBJECT))
-    fields += [J.field(doc, path).alias(name) for name, path in _FIELDS.items()]
+    doc = F.from_json(text, _DOCUMENT_SCHEMA, _JSON_OPTIONS)
+    venue = doc.getField("venue")
+    is_object = doc.isNotNull() & doc.getField("_corrupt").isNull() & _is_object_text(text)
+    fields = [
+        is_object.alias(_OBJECT),
+        doc.getField("time").alias("_f_time"),
+        venue.alias("_f_venue"),
+        J.field(venue, "$.country").alias("_f_country"),
+        J.field(venue, "$.city").alias("_f_city"),
+        J.field(venue, "$.lat").alias("_f_lat"),
+        J.field(venue, "$.lon").alias("_f_lon"),
+    ]
     staged = df.withColumn("_fields", F.struct(*fields))
     return staged.select("*", F.explode(F.array("_fields")).alias("_g")).drop("_fields").select(
         "*", *[F.col(f"_g.{c}").alias(c) for c in [_OBJECT, *_FIELDS]]

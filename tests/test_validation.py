@@ -39,6 +39,10 @@ CASES = [
     ('{"time":1e20,"venue":{"country":"de","city":"x","lat":1,"lon":1}}', "bad_time"),
     ('{"time":-62135596800001,"venue":{"country":"de","city":"x","lat":1,"lon":1}}', "bad_time"),
     ('{"time":"NaN","venue":{"country":"de","city":"x","lat":1,"lon":1}}', ("DE", "x", 1.0, 1.0, 0)),
+    ('{"time":NaN,"venue":{"country":"de","city":"x","lat":1,"lon":1}}', "not_json"),
+    ("{'time':1,'venue':{'country':'de','city':'x','lat':1,'lon':1}}", "not_json"),
+    ('{"time":5,"venue":{"country":"de","country":"fr","city":"x","lat":1,"lon":1}}', ("FR", "x", 1.0, 1.0, 5)),
+    ('  {"time":5,"venue":{"country":"de","city":"x","lat":1,"lon":[]}}  ', ("DE", "x", 1.0, 0.0, 5)),
 ]
 
 
@@ -129,6 +133,6 @@ def test_field_profile_matches_plain_python(spark, sf001):
 
 def test_document_parsed_in_one_projection(spark, sf001):
     plan = E.clean_events(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    lines = [line for line in plan.splitlines() if "parseJson" in line]
+    lines = [line for line in plan.splitlines() if "from_json" in line or "parseJson" in line]
     assert len(lines) == 1
     assert "Project" in lines[0] and "Filter" not in lines[0]
