@@ -18,6 +18,7 @@ from geopulse.functions import codecs
 from geopulse.operators import ordered
 from geopulse.plans import events as E
 from geopulse.sources.topics import read_topic
+from geopulse.sources.upserts import cell_bucket, upsert_table
 from geopulse.tables import table_path
 
 HOTSPOTS = "hotspot_updates"
@@ -195,28 +196,23 @@ def encode_rankings(rows: DataFrame) -> DataFrame:
 # Upserts into tables
 
 
-def write_rankings_by_day(rows: DataFrame, path: str) -> None:
-    """Upsert ranking rows into a Parquet table partitioned by day.
+def upsert_rankings_by_rank(rows: DataFrame, path: str) -> DataFrame:
+    """Upsert ranking rows by (day, rank) into a table partitioned by day."""
+    return upsert_table(rows.select("day", "rank", "city", "event_count"), path, ["day", "rank"], "day")
 
-    Dynamic partition overwrite replaces exactly the days present in ``rows``
-    (old ranks of those days disappear) and leaves every other day untouched.
-    """
-    spark = rows.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
 
+def upsert_rankings_by_day(rows: DataFrame, path: str) -> DataFrame:
+    """Replace whole days of a ranking table partitioned by day: old ranks of
+    a day missing from ``rows`` disappear; other days stay."""
+    return upsert_table(rows, path, ["day"], "day")
 
-def write_cells_upsert(merged: DataFrame, path: str, buckets: int = CELL_BUCKETS) -> None:
-    """Upsert merged cell totals into a Parquet table bucketed by cell hash.
 
-    ``merged`` holds every cell's new total and a ``changed`` flag (as
-    ``apply_counts`` returns).  Only the buckets holding a changed cell are
-    rewritten, each with all its cells, so unchanged buckets are never touched.
-    The target must not be an input of ``merged``.
-    """
-    spark = merged.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    staged = merged.withColumn("bucket", F.pmod(F.xxhash64("cell"), F.lit(buckets)).cast("int"))
-    touched = staged.where("changed").select("bucket").distinct()
-    rows = staged.join(touched, "bucket", "left_semi").drop("changed")
-    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+def upsert_cell_totals(rows: DataFrame, path: str, buckets: int = CELL_BUCKETS) -> DataFrame:
+    """Upsert cell rows by cell into a table partitioned by cell hash bucket."""
+    return upsert_table(rows, path, ["cell"], "bucket", cell_bucket("cell", buckets))
+
+
+def upsert_changed_cells(merged: DataFrame, path: str, buckets: int = CELL_BUCKETS) -> DataFrame:
+    """Upsert only the cells flagged ``changed`` (as apply_counts returns)."""
+    changed = merged.where("changed").drop("changed")
+    return upsert_cell_totals(changed, path, buckets)
