@@ -1,6 +1,7 @@
 """Command line: run a batch job, load landing files, or start the streams.
 
     python -m geopulse job top_cities --tables /data/tables --out /data/out/top_cities
+    python -m geopulse upsert merge_ranking_updates --tables /data/tables --table /data/rankings
     python -m geopulse load --input /landing --target /data/log/event_records
     python -m geopulse streams --tables /data/tables --staging /data/clean \\
         --hotspots /data/pub/hotspots --rankings /data/pub/rankings --checkpoints /data/ckpt
@@ -32,6 +33,16 @@ def batch_jobs() -> dict:
     return jobs
 
 
+# Jobs whose rows are upserted into a standing table, and how.
+UPSERTS = {
+    "current_hotspot_totals": ("current_hotspot_totals", published.upsert_cell_totals),
+    "apply_events_to_hotspot_totals": ("apply_events_to_hotspot_totals", published.upsert_changed_cells),
+    "merge_ranking_updates": ("merge_ranking_updates", published.upsert_rankings_by_rank),
+    "restate_rankings": ("restate_rankings", published.upsert_rankings_by_day),
+    "top_cities": ("top_cities", published.upsert_rankings_by_day),
+}
+
+
 def _kafka_options(args) -> dict:
     return {"kafka.bootstrap.servers": args.kafka_servers} if args.kafka_servers else {}
 
@@ -46,6 +57,11 @@ def main(argv=None) -> None:
     job.add_argument("--tables", required=True)
     job.add_argument("--out", required=True)
 
+    up = sub.add_parser("upsert", help="run a job and upsert its rows into a table")
+    up.add_argument("name", choices=sorted(UPSERTS))
+    up.add_argument("--tables", required=True)
+    up.add_argument("--table", required=True)
+
     load = sub.add_parser("load", help="load landing JSON-line files into the event log")
     load.add_argument("--input", required=True)
     load.add_argument("--target", default=None)
@@ -72,6 +88,9 @@ def main(argv=None) -> None:
         if args.name not in jobs:
             parser.error(f"unknown job {args.name}; one of: {', '.join(sorted(jobs))}")
         jobs[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    elif args.command == "upsert":
+        job_name, write = UPSERTS[args.name]
+        write(batch_jobs()[job_name](spark, args.tables), args.table)
     elif args.command == "load":
         fmt = "kafka" if args.kafka_servers else "parquet"
         files.load_files_to_log(spark, args.input, args.target, format=fmt, topic=args.topic,

@@ -27,6 +27,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     per-split table (one row per file block, bounded by the number of splits)
     gives every split the number of lines before it, and that table is
     broadcast back.  No shuffle of the lines themselves.
+
+    The text reader drops a UTF-8 byte-order mark at the very start of a
+    file; the document decoder ignores one anyway, so parsed events are the
+    same either way.
     """
     raw = (
         spark.read.option("lineSep", "\n").text(path)
