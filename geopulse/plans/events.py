@@ -368,18 +368,22 @@ def city_hotspots_deduped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_lateness(clean: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
-                   log_times: DataFrame | None = None) -> DataFrame:
+                   log_times: DataFrame | None = None, prior_ms: int | None = None) -> DataFrame:
     """Add ``late`` and ``behind_ms`` judged in log order.
 
     W is the greatest event time among clean events strictly earlier in log
     order (timestamp, partition, offset).  An event is late when its UTC day
     ends at or before W minus the delay; the window closed before it arrived.
     ``log_times`` (record ``timestamp`` of the raw log, a cheap one-column
-    scan) places the log-order blocks without parsing twice.
+    scan) places the log-order blocks without parsing twice.  ``prior_ms``
+    is the greatest event time of events logged before ``clean`` (earlier
+    micro-batches of a stream).
     """
     staged = clean.withColumn("_et_ms", F.unix_millis("event_time"))
     with_w = ordered.greatest_before(staged, "_et_ms", ["timestamp", "partition", "offset"], out="_w",
                                      boundary_source=log_times)
+    if prior_ms is not None:
+        with_w = with_w.withColumn("_w", F.greatest(F.col("_w"), F.lit(prior_ms)))
     day_end = (F.floor(F.col("_et_ms") / MILLIS_PER_DAY) + 1) * MILLIS_PER_DAY
     late = F.coalesce(day_end <= F.col("_w") - delay_ms, F.lit(False))
     return with_w.withColumn("late", late).withColumn("behind_ms", F.col("_w") - F.col("_et_ms")).drop("_w", "_et_ms")

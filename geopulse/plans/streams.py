@@ -152,14 +152,8 @@ def late_events_stream(spark: SparkSession, folder: str) -> DataFrame:
         run.checkpoint("split"), available_now=True,
     )
     _wait(q)
-    schema = "partition int, offset bigint, country string, city string, lat double, lon double, event_time timestamp, timestamp timestamp"
-    try:
-        out = late.read(spark)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema).select("partition", "offset", "country", "city", "event_time")
-    return out.select("partition", "offset", "country", "city", "event_time")
+    columns = ["partition", "offset", "day", "behind_ms", "country", "city", "event_time"]
+    return late.read(spark).select(*columns)
 
 
 def _both_outputs(spark: SparkSession, clean: DataFrame, run: RunFolders) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from geopulse.functions.regions import is_european
-from geopulse.functions.timefmt import MILLIS_PER_DAY, window_start_label
+from geopulse.functions.timefmt import utc_day, window_start_label
 from geopulse.operators import ranking, validate
 from geopulse.plans import events as E
 from geopulse.plans.published import encode_hotspots, encode_rankings
@@ -189,12 +189,15 @@ def start_running_cell_counts(clean: DataFrame, sink: RecordSink, checkpoint: st
 def start_late_event_split(clean: DataFrame, on_time: RecordSink, late: RecordSink, progress: RecordSink,
                            checkpoint: str, *, delay_ms: int = E.WATERMARK_DELAY_MS,
                            available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    """Divert events whose UTC day closed before their micro-batch into ``late``.
-
-    A day is closed when its end is at or before the greatest event time of
-    all earlier micro-batches, less the delay.  That greatest time is kept
-    per micro-batch in ``progress`` (one row per batch), so a replayed batch
-    sees the same value and rewrites the same split.
+    """Divert events whose UTC day had closed when they arrived into ``late``.
+
+    Lateness is judged in log order (record timestamp, partition, offset), as
+    the batch job ``late_events`` does: W is the greatest event time of every
+    clean event earlier in the log, in earlier micro-batches (kept per batch
+    in ``progress``) or earlier in the same one; an event is late when its
+    day ends at or before W less the delay.  The split therefore does not
+    depend on how the stream is cut into micro-batches, and a replayed batch
+    rewrites the same split.  Late rows carry ``day`` and ``behind_ms``.
     """
     spark = clean.sparkSession
 
@@ -207,19 +210,16 @@ def start_late_event_split(clean: DataFrame, on_time: RecordSink, late: RecordSi
             except Exception as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                     raise
-        staged = batch.withColumn("_et_ms", F.unix_millis("event_time")).persist()
+        judged = E.judge_lateness(batch, delay_ms, prior_ms=prior).persist()
         try:
-            day_end = (F.floor(F.col("_et_ms") / MILLIS_PER_DAY) + 1) * MILLIS_PER_DAY
-            is_late = F.lit(False) if prior is None else day_end <= F.lit(prior - delay_ms)
-            marked = staged.withColumn("_late", is_late)
-            late.write_batch(marked.where("_late").drop("_late", "_et_ms"), batch_id)
-            on_time.write_batch(marked.where(~F.col("_late")).drop("_late", "_et_ms"), batch_id)
-            batch_max = staged.agg(F.max("_et_ms")).first()[0]
+            late.write_batch(judged.where("late").drop("late").withColumn("day", utc_day("event_time")), batch_id)
+            on_time.write_batch(judged.where(~F.col("late")).drop("late", "behind_ms"), batch_id)
+            batch_max = judged.agg(F.max(F.unix_millis("event_time"))).first()[0]
             known = [v for v in (prior, batch_max) if v is not None]
             newest = max(known) if known else None
             progress.write_batch(spark.createDataFrame([(newest,)], "max_event_ms long"), batch_id)
         finally:
-            staged.unpersist()
+            judged.unpersist()
 
     writer = clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)
     return _trigger(writer, available_now, processing_time).start()

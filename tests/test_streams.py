@@ -146,12 +146,20 @@ def test_late_split_diverts_closed_days(spark, tmp_folder):
     sinks = {n: RecordSink(path=os.path.join(tmp_folder, n)) for n in ("on_time", "late", "progress")}
     P.start_late_event_split(_clean(spark, source), sinks["on_time"], sinks["late"], sinks["progress"],
                              os.path.join(tmp_folder, "ckpt"), available_now=True).awaitTermination()
-    late = sorted((r.city, r.event_time.day) for r in sinks["late"].read(spark).collect())
+    late = sorted((r.city, r.event_time.day, r.day, r.behind_ms) for r in sinks["late"].read(spark).collect())
     on_time = sorted((r.city, r.event_time.day) for r in sinks["on_time"].read(spark).collect())
-    assert late == [("berlin", 1)]
+    assert late == [("berlin", 1, "2024-01-01", 37 * 3_600_000)]
     assert on_time == [("berlin", 1), ("boston", 3), ("paris", 2)]
 
 
+def test_late_split_equals_batch_judgement(spark, sf001):
+    from geopulse.plans import streams
+
+    got = {(r.partition, r.offset): (r.day, r.behind_ms) for r in streams.late_events_stream(spark, sf001).collect()}
+    want = {(r.partition, r.offset): (r.day, r.behind_ms) for r in E.late_events(spark, sf001).collect()}
+    assert got == want and got
+
+
 @pytest.mark.parametrize("job", ["top_cities_stream", "city_hotspots_stream", "stream_daily_city_counts"])
 def test_one_batch_streams_equal_tables_on_closed_days(spark, sf001, job):
     from geopulse.plans import streams
