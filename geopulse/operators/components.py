@@ -32,18 +32,25 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
     """
     shared_root(vertices.sparkSession)
     start = F.col(vertex) if label_of is None else label_of(F.col(vertex))
-    labels = vertices.select(F.col(vertex).alias("v"), start.alias("label"))
+    # Inputs are usually derived from raw events; materialise them once so
+    # the rounds below never recompute them.
+    labels = vertices.select(F.col(vertex).alias("v"), start.alias("label")).distinct().checkpoint()
     both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
         edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).where(F.col("a") != F.col("b")).distinct()
+    ).where(F.col("a") != F.col("b")).distinct().checkpoint()
     for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
-        best = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
-        best = best.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else best.persist()
-        changed = best.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") < F.col("_old"))
-        n_changed = changed.count()
+        offered = both.join(labels.withColumnRenamed("v", "a"), "a").select(
+            F.col("b").alias("v"), "label", F.lit(False).alias("own")
+        )
+        # One aggregate gives each vertex its new label and tells whether it
+        # changed, so a round costs one join and one shuffle.
+        merged = labels.withColumn("own", F.lit(True)).unionByName(offered).groupBy("v").agg(
+            F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("_old")
+        )
+        best = merged.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else merged.persist()
+        n_changed = best.where(F.col("label") < F.col("_old")).count()
         labels.unpersist()
-        labels = best
+        labels = best.drop("_old")
         if n_changed == 0:
             break
     return labels.select(F.col("v").alias(vertex), "label")
