@@ -1,4 +1,6 @@
-"""Event counts: per cell, per day and city, and running counts.
+"""Event counts: per cell and per day and key.
+
+Running counts, which need an order, live in ``geopulse.operators.ordered``.
 
 All counts sum a constant one per event, so Spark aggregates them partially on
 the map side before the shuffle: a hot key (one city can hold a tenth of all
@@ -9,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions.timefmt import day_label, utc_day_number
@@ -38,23 +40,3 @@ def daily_counts(df: DataFrame, keys: Sequence[str] = ("city",), ts: str = "even
     """
     counted = count_by(with_day(df, ts), ["day_number", *keys])
     return counted.select(day_label("day_number").alias("day"), *keys, "event_count")
-
-
-def windowed_counts(df: DataFrame, size: str, keys: Sequence[str] = ("city",), ts: str = "event_time") -> DataFrame:
-    """Events per tumbling event-time window of ``size`` (aligned to the epoch) and keys.
-
-    Returns ``window, *keys, event_count``.
-    """
-    return df.groupBy(F.window(ts, size).alias("window"), *keys).agg(F.count(F.lit(1)).alias("event_count"))
-
-
-def running_counts(df: DataFrame, key: str = "cell", order: Sequence[str] = ("event_time", "partition", "offset"),
-                   out: str = "running_count") -> DataFrame:
-    """Each event's position within its key in ``order``: 1, 2, 3, ...
-
-    A window over the key with a total order.  Per-key rows meet in one task
-    sorted on disk (Spark's window operator spills), so a busy cell costs sort
-    time, not memory.
-    """
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.count(F.lit(1)).over(w))

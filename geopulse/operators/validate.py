@@ -44,9 +44,6 @@ REASONS = (NOT_JSON, NO_VENUE, MISSING_FIELD, BAD_TIME, VALID)
 
 EVENT_COLUMNS = ("country", "city", "lat", "lon", "event_time")
 
-_DOC = "_doc"
-_TEXT = "_doc_text"
-
 
 def _document_text(value: Column) -> Column:
     """UTF-8 text of a record value with one leading byte-order mark removed.
@@ -76,16 +73,6 @@ def _is_object_text(text: Column) -> Column:
     return text.rlike(r"^[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*$")
 
 
-def parse_documents(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_doc`` (VARIANT, NULL when unparsable) and ``_is_object`` columns."""
-    # Documents with a repeated key keep its last value instead of failing.
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = _document_text(F.col(value_col))
-    staged = df.withColumn(_TEXT, text)
-    fenced = staged.select("*", F.explode(F.array(F.try_parse_json(F.col(_TEXT)))).alias(_DOC))
-    return fenced.withColumn(_OBJECT, F.col(_DOC).isNotNull() & _is_object_text(F.col(_TEXT))).drop(_TEXT)
-
-
 # Top-level fields read as VARIANT: the parser materialises only these two
 # subtrees and skips the rest of the document (descriptions can be long).
 # Missing keys come back as SQL NULL, JSON nulls as variant nulls, and a

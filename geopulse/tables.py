@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -30,13 +29,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply JOB_SETTINGS to a session (runtime SQL settings only)."""
-    for key, value in JOB_SETTINGS.items():
-        spark.conf.set(key, value)
-    return spark
-
-
 def build_session(master: str | None = None, app_name: str = "geopulse", extra: dict | None = None) -> SparkSession:
     """A session with JOB_SETTINGS applied; the Spark UI stays off."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
@@ -69,26 +61,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/geopulse/{purpose}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    """True for paths on this machine's file system (no scheme or ``file:``)."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path (no-op for remote stores)."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
-
-
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread an input read as fewer splits than the cluster has cores.
 
