@@ -11,9 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopulse.sources.topics import exact_glob
+from geopulse.tables import input_splits
 
 BOM = "﻿"
 
+# Above this many file splits the per-split line table is joined without a
+# broadcast.
+MAX_BROADCAST_SPLITS = 100_000
+
 # monotonically_increasing_id() keeps the partition index above bit 33 and a
 # row counter below it.
 _ROW_BITS = 33
@@ -26,7 +31,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     large file is split across tasks: each split counts its own lines, a small
     per-split table (one row per file block, bounded by the number of splits)
     gives every split the number of lines before it, and that table is
-    broadcast back.  No shuffle of the lines themselves.
+    broadcast back while the split count is within MAX_BROADCAST_SPLITS.
 
     The text reader drops a UTF-8 byte-order mark at the very start of a
     file; the document decoder ignores one anyway, so parsed events are the
@@ -47,8 +52,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     earlier = Window.partitionBy("file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("block_lines").over(earlier), F.lit(0)))
+    # One row per file split: broadcast while the split count stays small.
+    side = F.broadcast(blocks) if input_splits(raw) <= MAX_BROADCAST_SPLITS else blocks
     return (
-        raw.join(F.broadcast(blocks), ["file", "block_start"])
+        raw.join(side, ["file", "block_start"])
         .select(
             "file",
             (F.col("local_row") - F.col("first_local_row") + F.col("lines_before") + 1).alias("line_no"),

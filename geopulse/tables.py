@@ -16,6 +16,7 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
 
 
@@ -69,6 +70,11 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     far more splits than cores and pass through untouched (no shuffle).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if input_splits(df) < cores:
         return df.repartition(cores)
     return df
+
+
+def input_splits(df: DataFrame) -> int:
+    """Number of partitions the planned scan of ``df`` yields (plans, does not run)."""
+    return df._jdf.rdd().getNumPartitions()
