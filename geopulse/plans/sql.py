@@ -69,7 +69,44 @@ UNION ALL
 SELECT "partition", "offset" FROM event_records WHERE value IS NULL
 """
 
+HOTSPOT_UPDATE_ANOMALIES_SQL = """
+WITH parsed AS (
+  SELECT "partition", "offset", decode(key) AS k,
+         regexp_extract(decode(value), '^\\((-?\\d+),(-?\\d+),(-?\\d+)\\)$', ['a', 'b', 'n']) AS m
+  FROM hotspot_updates
+), ok AS (
+  SELECT "partition", "offset", k AS cell, CAST(m.n AS BIGINT) AS n FROM parsed
+  WHERE m.n <> '' AND k = m.a || ',' || m.b
+), series AS (
+  SELECT *, coalesce(lag(n) OVER (PARTITION BY "partition", cell ORDER BY "offset"), 0) AS prev FROM ok
+)
+SELECT "partition", "offset", cell,
+       CASE WHEN n = prev THEN 'repeat' WHEN n < prev THEN 'regress' ELSE 'gap' END AS kind,
+       n AS event_count, prev AS previous_count
+FROM series WHERE n <> prev + 1
+"""
+
+VERIFY_RECORD_KEYS_SQL = """
+SELECT "partition", "offset",
+       CASE WHEN key IS NULL THEN 'null_key' ELSE 'mismatch' END AS problem
+FROM event_records
+WHERE key IS NULL OR value IS NULL
+   OR decode(key) <> '{"hash": "' || coalesce(nullif(ltrim(md5(decode(value)), '0'), ''), '0') || '"}'
+"""
+
+LOAD_KEYED_EVENTS_SQL = """
+WITH v AS (
+  SELECT file, line_no, CASE WHEN suffix(value, chr(13)) THEN value[1:length(value) - 1] ELSE value END AS value
+  FROM event_lines
+)
+SELECT file, line_no, '{"hash": "' || coalesce(nullif(ltrim(md5(value), '0'), ''), '0') || '"}' AS key, value
+FROM v
+"""
+
 ORACLE_SQL = {
+    "hotspot_update_anomalies": HOTSPOT_UPDATE_ANOMALIES_SQL,
+    "verify_record_keys": VERIFY_RECORD_KEYS_SQL,
+    "load_keyed_events": LOAD_KEYED_EVENTS_SQL,
     "current_hotspot_totals": CURRENT_HOTSPOT_TOTALS_SQL,
     "merge_ranking_updates": MERGE_RANKING_UPDATES_SQL,
     "ranking_update_conflicts": RANKING_UPDATE_CONFLICTS_SQL,

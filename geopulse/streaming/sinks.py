@@ -3,7 +3,7 @@
 Micro-batches are written through ``foreachBatch``.  Folder writes go to
 ``<path>/batch_id=<n>`` with overwrite, so a micro-batch that is replayed after
 a failure replaces its own earlier output: the folder holds each batch exactly
-once.  Kafka writes are at least once, as the topic contract allows.
+once.  Kafka writes are at least once, which the topics' readers expect.
 """
 
 from __future__ import annotations

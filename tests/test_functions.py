@@ -6,8 +6,9 @@ import duckdb
 import pytest
 
 from geopulse.functions import codecs, grid
-from geopulse.plans import published as P
 from geopulse.plans import events as E
+from geopulse.plans import files as FL
+from geopulse.plans import published as P
 from geopulse.plans.sql import ORACLE_SQL
 
 CELLS = [
@@ -63,13 +64,16 @@ def test_publish_round_trip(spark, sf001):
 
 def _duckdb(folder):
     con = duckdb.connect()
-    for t in ("event_records", "hotspot_updates", "ranking_updates"):
+    for t in ("event_records", "hotspot_updates", "ranking_updates", "event_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     con.execute("SET TimeZone='UTC'")
     return con
 
 
 JOBS = {
+    "hotspot_update_anomalies": P.hotspot_update_anomalies,
+    "verify_record_keys": E.verify_record_keys,
+    "load_keyed_events": FL.load_keyed_events,
     "current_hotspot_totals": P.current_hotspot_totals,
     "merge_ranking_updates": P.merge_ranking_updates,
     "ranking_update_conflicts": P.ranking_update_conflicts,
