@@ -2,11 +2,9 @@
 
 * Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which merge
   across days, partitions or runs with ``hll_union_agg``.
-* Heavy hitters per group use mergeable Misra-Gries summaries of ``m``
-  counters: each task summarises its own rows, summaries are added and cut
-  back to ``m`` counters per group.  With the total cut ``delta`` tracked, the
-  counter plus ``delta`` is an upper bound of the exact count that exceeds it
-  by at most ``n / (m + 1)``.
+* Frequent items per group use Spark's frequent-items sketch
+  (``approx_top_k``): a fixed number of counters per group, merged across
+  tasks, whose estimates never undercount.
 * Per-key counts use a count-min sketch of ``depth`` rows by ``width``
   buckets, aggregated with a plain ``groupBy``; its size is fixed by the
   error parameters, not by the data, so it is safe to broadcast.
@@ -15,9 +13,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HLL_LG_K = 14
@@ -34,79 +32,18 @@ def estimate_distinct(sketches: DataFrame, group: Sequence[str] = ()) -> DataFra
     return merged.select(*group, F.hll_sketch_estimate("sketch").cast("double").alias("estimate"))
 
 
-# --------------------------------------------------------------------------
-# Misra-Gries heavy hitters
-
-
-def _cut(counts, m: int):
-    """Keep counters above the (m+1)-th largest, reduced by it; return (kept, cut)."""
-    if len(counts) <= m:
-        return counts, 0
-    threshold = counts.nlargest(m + 1).iloc[-1]
-    kept = counts[counts > threshold] - threshold
-    return kept, int(threshold)
-
-
-def _partition_summaries(group_cols: list[str], item: str, m: int):
-    def summarise(batches: Iterator) -> Iterator:
-        import pandas as pd
-
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        for key, rows in pdf.groupby(group_cols, sort=False, dropna=False):
-            key = key if isinstance(key, tuple) else (key,)
-            counts = rows.groupby(item, sort=False, dropna=False).size()
-            kept, cut = _cut(counts, m)
-            out = pd.DataFrame({
-                item: list(kept.index) + [None],
-                "counter": list(kept.values.astype("int64")) + [0],
-                "cut": [0] * len(kept) + [cut],
-                "n": [0] * len(kept) + [len(rows)],
-            })
-            for name, value in zip(group_cols, key):
-                out[name] = value
-            yield out[[*group_cols, item, "counter", "cut", "n"]]
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, group: Sequence[str], item: str, m: int) -> DataFrame:
-    """Mergeable Misra-Gries summary per group: ``*group, item, upper, lower, n``.
-
-    ``lower <= exact count <= upper`` for every reported item, with
-    ``upper - lower <= n / (m + 1)`` where ``n`` is the group's row count.
-    Items not reported have exact count at most ``n / (m + 1)``.  Each task
-    emits at most ``m + 1`` counters per group plus one row carrying its cut
-    and row count (``item`` NULL; items themselves must not be NULL); one
-    shuffle merges them.
+def top_items(df: DataFrame, group: Sequence[str], item: str, candidates: int, tracked: int) -> DataFrame:
+    """Per group, the ``candidates`` items with the largest estimated counts.
+
+    Spark's ``approx_top_k`` keeps a frequent-items sketch of at most
+    ``tracked`` counters per group and merges partial sketches across tasks.
+    Returns ``*group, item, estimate``; estimates are upper bounds of the
+    exact counts.
     """
-    group = list(group)
-    schema = ", ".join(
-        [f"`{c}` {t}" for c, t in df.select(*group).dtypes]
-        + [f"`{item}` {dict(df.dtypes)[item]}", "counter long", "cut long", "n long"]
-    )
-    partial = df.select(*group, item).mapInPandas(_partition_summaries(group, item, m), schema)
-    merged = partial.groupBy(*group, item).agg(
-        F.sum("counter").alias("counter"), F.sum("cut").alias("cut"), F.sum("n").alias("n")
-    )
-    whole = Window.partitionBy(*group)
-    order = whole.orderBy(F.col("counter").desc())
-    is_item = F.col(item).isNotNull()
-    staged = merged.select(
-        *group, item, "counter",
-        F.sum(F.when(~is_item, F.col("cut"))).over(whole).alias("_cuts"),
-        F.sum(F.when(~is_item, F.col("n"))).over(whole).alias("n"),
-        F.when(is_item, F.row_number().over(order)).alias("_pos"),
+    top = df.groupBy(*group).agg(F.expr(f"approx_top_k(`{item}`, {candidates}, {tracked})").alias("_top"))
+    return top.select(*group, F.inline("_top")).select(
+        *group, F.col("item").alias(item), F.col("count").alias("estimate")
     )
-    # Cut the merged counters back to m: subtract the (m+1)-th largest.
-    nth = F.max(F.when(F.col("_pos") == m + 1, F.col("counter"))).over(whole)
-    cut_back = staged.withColumn("_t", F.coalesce(nth, F.lit(0)))
-    kept = cut_back.where(is_item & (F.col("_pos") <= m)).withColumn("lower", F.col("counter") - F.col("_t"))
-    kept = kept.where(F.col("lower") > 0)
-    delta = F.coalesce(F.col("_cuts"), F.lit(0)) + F.col("_t")
-    return kept.select(*group, item, (F.col("lower") + delta).alias("upper"), "lower", "n")
 
 
 # --------------------------------------------------------------------------
