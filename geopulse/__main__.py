@@ -70,6 +70,7 @@ def main(argv=None) -> None:
 
     st = sub.add_parser("streams", help="start the hotspot and ranking streams")
     st.add_argument("--tables", default=None, help="folder with event_records (file source)")
+    st.add_argument("--landing", default=None, help="folder of landing JSON-line files to read as they land")
     st.add_argument("--topic", default="geo-events")
     st.add_argument("--kafka-servers", default=None)
     st.add_argument("--staging", required=True)
@@ -105,6 +106,11 @@ def main(argv=None) -> None:
             records = read_topic_stream(spark, format="kafka", options={**_kafka_options(args), "subscribe": args.topic})
             hot = RecordSink(format="kafka", topic=args.hotspots, options=_kafka_options(args))
             ranks = RecordSink(format="kafka", topic=args.rankings, options=_kafka_options(args))
+        elif args.landing:
+            from geopulse.sources.lines import read_lines_stream
+
+            records = pipelines.lines_as_records(read_lines_stream(spark, args.landing))
+            hot, ranks = RecordSink(path=args.hotspots), RecordSink(path=args.rankings)
         else:
             records = read_topic_stream(spark, table_path(args.tables, events.EVENTS))
             hot, ranks = RecordSink(path=args.hotspots), RecordSink(path=args.rankings)

@@ -68,6 +68,20 @@ def clean_stream(records: DataFrame) -> DataFrame:
     return validate.clean_events(records.drop(*cols))
 
 
+def lines_as_records(lines: DataFrame) -> DataFrame:
+    """Landing lines (``value`` text, any other columns) shaped as topic records.
+
+    One trailing carriage return is removed; lines have no topic partition,
+    offset or record time, so those columns are NULL.
+    """
+    v = F.col("value")
+    value = F.when(v.endswith("\r"), F.substring(v, F.lit(1), F.length(v) - 1)).otherwise(v)
+    return lines.select(
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"), value.alias("value"),
+    )
+
+
 def with_event_time_watermark(clean: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """The event-time watermark: greatest event time seen, less ``delay``."""
     return clean.withWatermark("event_time", delay)
