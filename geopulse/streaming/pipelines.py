@@ -38,6 +38,7 @@ from geopulse.streaming.sinks import RecordSink
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 WATERMARK_DELAY = "1 hour"
 DAY = "1 day"
 
@@ -52,6 +53,8 @@ def use_rocksdb_state(spark) -> None:
     current = spark.conf.get(STATE_PROVIDER_KEY, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE)
+        # Commit only the changes of each micro-batch, not whole snapshots.
+        spark.conf.set(CHANGELOG_KEY, "true")
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
