@@ -196,3 +196,53 @@ def test_two_outputs_from_one_stream_equal_tables(spark, sf001):
     want = sorted(f"({r.day},{r.rank},{r.city},{r.event_count})" for r in E.top_cities(spark, sf001).collect()
                   if dt.datetime.fromisoformat(r.day) + dt.timedelta(days=1) <= wm)
     assert ranks == want
+
+
+def test_two_outputs_resume_without_double_counting(spark, tmp_folder):
+    source = os.path.join(tmp_folder, "in")
+    os.makedirs(source)
+    _write_batch(source, 0, [_doc(1, 10, "DE", "munich"), _doc(1, 11, "DE", "berlin")])
+    sinks = (RecordSink(path=os.path.join(tmp_folder, "hot")), RecordSink(path=os.path.join(tmp_folder, "rank")))
+    ckpt, staging = os.path.join(tmp_folder, "ckpt"), os.path.join(tmp_folder, "staging")
+
+    def run():
+        E.prepare(spark)
+        records = read_topic_stream(spark, source, max_files_per_trigger=1)
+        for q in P.start_hotspots_and_rankings(records, staging, *sinks, ckpt, available_now=True):
+            q.awaitTermination()
+
+    run()
+    _write_batch(source, 1, [_doc(1, 12, "de", "munich"), _doc(3, 5, "US", "boston")])
+    run()
+    run()
+    hot = sorted((r.batch_id, r.value.decode()) for r in sinks[0].read(spark).collect())
+    assert hot[-1][1] == "(5348,863,2)"
+    ranks = sorted(r.value.decode() for r in sinks[1].read(spark).collect())
+    assert ranks == ["(2024-01-01,1,berlin,1)", "(2024-01-01,2,munich,2)"] or ranks == [
+        "(2024-01-01,1,munich,2)", "(2024-01-01,2,berlin,1)"]
+
+
+def test_landing_files_stream_resumes(spark, tmp_folder):
+    from geopulse.sources.lines import read_lines_stream
+
+    landing = os.path.join(tmp_folder, "landing")
+    os.makedirs(landing)
+    # Made-up landing file with a byte-order mark and Windows line ends.
+    with open(os.path.join(landing, "a.json"), "wb") as f:
+        f.write("﻿".encode() + _doc(1, 10, "DE", "munich") + b"\r\n" + b"# comment\r\n")
+    sinks = (RecordSink(path=os.path.join(tmp_folder, "hot")), RecordSink(path=os.path.join(tmp_folder, "rank")))
+    ckpt, staging = os.path.join(tmp_folder, "ckpt"), os.path.join(tmp_folder, "staging")
+
+    def run():
+        E.prepare(spark)
+        records = P.lines_as_records(read_lines_stream(spark, landing))
+        for q in P.start_hotspots_and_rankings(records, staging, *sinks, ckpt, available_now=True):
+            q.awaitTermination()
+
+    run()
+    with open(os.path.join(landing, "b.json"), "wb") as f:
+        f.write(_doc(1, 11, "DE", "münchen") + b"\n")
+    os.utime(os.path.join(landing, "b.json"), (2_000_000_000, 2_000_000_000))
+    run()
+    hot = sorted((r.batch_id, r.value.decode()) for r in sinks[0].read(spark).collect())
+    assert [v for _, v in hot] == ["(5348,863,1)", "(5348,863,2)"]
