@@ -375,7 +375,8 @@ def judge_lateness(clean: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
     order (timestamp, partition, offset).  An event is late when its UTC day
     ends at or before W minus the delay; the window closed before it arrived.
     ``log_times`` (record ``timestamp`` of the raw log, a cheap one-column
-    scan) places the log-order blocks without parsing twice.  ``prior_ms``
+    scan) places the log-order blocks without parsing twice.  Every column of
+    ``clean`` crosses the block shuffle, so pass only the ones needed.  ``prior_ms``
     is the greatest event time of events logged before ``clean`` (earlier
     micro-batches of a stream).
     """
@@ -395,13 +396,15 @@ def _log_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events a one-hour watermark would drop from their daily window."""
-    judged = judge_lateness(clean_event_table(spark, folder), log_times=_log_times(spark, folder))
+    clean = clean_event_table(spark, folder).select("partition", "offset", "timestamp", "event_time")
+    judged = judge_lateness(clean, log_times=_log_times(spark, folder))
     return judged.where("late").select("partition", "offset", utc_day("event_time").alias("day"), "behind_ms")
 
 
 def late_loss_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day, European events and how many of them a one-hour watermark drops."""
-    judged = judge_lateness(clean_event_table(spark, folder), log_times=_log_times(spark, folder))
+    clean = clean_event_table(spark, folder).select("partition", "offset", "timestamp", "event_time", "country")
+    judged = judge_lateness(clean, log_times=_log_times(spark, folder))
     eu = european(judged).withColumn("_d", utc_day_number("event_time"))
     per_day = eu.groupBy("_d").agg(
         F.count(F.lit(1)).alias("events"), F.sum(F.col("late").cast("long")).alias("late")
