@@ -114,8 +114,14 @@ def hotspot_update_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     ordering, so one very long series is spread over many tasks.
     """
     decoded = hotspot_records(spark, folder)
-    with_prev = ordered.previous_value(decoded, ["partition", "cell"], ["offset"], "event_count", out="_prev")
-    staged = with_prev.withColumn("previous_count", F.coalesce(F.col("_prev"), F.lit(0).cast("long"))).drop("_prev")
+    # Position in the whole log: partition first, then offset.  Within one
+    # series (fixed partition) it orders like the offset, and its quantiles
+    # spread the blocks over the partitions by their volume.
+    positioned = decoded.withColumn("_pos", F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset"))
+    with_prev = ordered.previous_value(positioned, ["partition", "cell"], ["_pos"], "event_count", out="_prev")
+    staged = with_prev.withColumn("previous_count", F.coalesce(F.col("_prev"), F.lit(0).cast("long"))).drop(
+        "_prev", "_pos"
+    )
     n, p = F.col("event_count"), F.col("previous_count")
     kind = F.when(n == p, F.lit("repeat")).when(n < p, F.lit("regress")).when(n > p + 1, F.lit("gap"))
     return staged.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
