@@ -32,6 +32,9 @@ RANKING_COLUMNS = ["day", "rank", "city", "event_count"]
 # One-hour event-time watermark of the streaming ranking.
 WATERMARK_DELAY_MS = 3_600_000
 
+# Share of records parsed to place block boundaries of ordered jobs.
+BOUNDARY_SAMPLE = 0.05
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Session settings the parsers need (repeated JSON keys keep the last value)."""
@@ -199,10 +202,6 @@ def global_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.cell_counts(cells)
 
 
-# Share of records parsed to place block boundaries of ordered jobs.
-BOUNDARY_SAMPLE = 0.05
-
-
 def running_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each Munich event with its cell's running count in event-time order."""
     events = munich_cells(clean_event_table(spark, folder)).select("partition", "offset", "cell", "event_time")
@@ -233,8 +232,8 @@ def invalid_event_report(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected record with its reason and its value as text."""
     records = event_records(spark, folder).select("partition", "offset", "value")
-    rejected = validate.invalid_events(records.withColumn("_raw", F.col("value")))
-    return rejected.select("partition", "offset", "reason", F.col("_raw").cast("string").alias("value"))
+    rejected = validate.invalid_events(records)
+    return rejected.select("partition", "offset", "reason", F.col("value").cast("string").alias("value"))
 
 
 def field_presence_profile(spark: SparkSession, folder: str) -> DataFrame:
