@@ -203,6 +203,30 @@ def start_running_cell_counts(clean: DataFrame, sink: RecordSink, checkpoint: st
     return _trigger(writer, available_now, processing_time).start()
 
 
+def _progress_before(spark, progress: RecordSink, batch_id: int):
+    """Greatest event time (ms) of all micro-batches before ``batch_id``.
+
+    Each batch stores the running maximum, so the previous batch's row is
+    enough; only when it is missing are all earlier rows read.
+    """
+    if batch_id == 0:
+        return None
+    missing = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+    try:
+        row = spark.read.parquet(f"{progress.path}/batch_id={batch_id - 1}").agg(F.max("max_event_ms")).first()
+        return row[0]
+    except Exception as exc:
+        if not any(m in str(exc) for m in missing):
+            raise
+    try:
+        seen = progress.read(spark).where(F.col("batch_id") < batch_id)
+        return seen.agg(F.max("max_event_ms")).first()[0]
+    except Exception as exc:
+        if not any(m in str(exc) for m in missing):
+            raise
+        return None
+
+
 def start_late_event_split(clean: DataFrame, on_time: RecordSink, late: RecordSink, progress: RecordSink,
                            checkpoint: str, *, delay_ms: int = E.WATERMARK_DELAY_MS,
                            available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
@@ -219,14 +243,7 @@ def start_late_event_split(clean: DataFrame, on_time: RecordSink, late: RecordSi
     spark = clean.sparkSession
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        if batch_id > 0:
-            try:
-                seen = progress.read(spark).where(F.col("batch_id") < batch_id)
-                prior = seen.agg(F.max("max_event_ms")).first()[0]
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                    raise
+        prior = _progress_before(spark, progress, batch_id)
         judged = E.judge_lateness(batch, delay_ms, prior_ms=prior).persist()
         try:
             late.write_batch(judged.where("late").drop("late").withColumn("day", utc_day("event_time")), batch_id)
