@@ -19,7 +19,7 @@ from geopulse.functions import codecs
 from geopulse.plans import events as E
 from geopulse.plans import files as FL
 from geopulse.plans.published import decode_ranking_records
-from geopulse.sources.topics import read_topic_stream
+from geopulse.sources.topics import exact_glob, read_topic_stream
 from geopulse.streaming import pipelines as P
 from geopulse.streaming.sinks import RecordSink, latest_per_key
 from geopulse.tables import scratch_folder, table_path
@@ -67,8 +67,6 @@ def clean_record_stream(spark: SparkSession, folder: str) -> DataFrame:
 def clean_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events of the staged landing lines read as a stream."""
     E.prepare(spark)
-    from geopulse.sources.topics import exact_glob
-
     lines = spark.readStream.schema(LINES_SCHEMA).parquet(exact_glob(table_path(folder, FL.LINES)))
     return FL.clean_lines(lines.repartition(spark.sparkContext.defaultParallelism))
 

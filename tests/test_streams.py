@@ -246,3 +246,17 @@ def test_landing_files_stream_resumes(spark, tmp_folder):
     run()
     hot = sorted((r.batch_id, r.value.decode()) for r in sinks[0].read(spark).collect())
     assert [v for _, v in hot] == ["(5348,863,1)", "(5348,863,2)"]
+
+
+def test_stream_running_counts_number_each_cell_one_to_n(spark, sf001):
+    from geopulse.plans import streams
+
+    got = sorted((r.cell, r.running_count) for r in streams.stream_running_cell_counts(spark, sf001).collect())
+    want = sorted((r.cell, i) for r in E.city_hotspots(spark, sf001).collect() for i in range(1, r.event_count + 1))
+    assert got == want
+
+
+def test_clean_events_stream_equals_table(spark, sf001):
+    from geopulse.plans import streams
+
+    assert sorted(streams.clean_events_stream(spark, sf001).collect()) == sorted(E.clean_events(spark, sf001).collect())
