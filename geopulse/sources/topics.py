@@ -64,7 +64,8 @@ def read_topic(spark: SparkSession, path: str | None = None, *, format: str = "p
 def read_topic_stream(spark: SparkSession, path: str | None = None, *, format: str = "parquet",
                       options: Mapping[str, str] | None = None,
                       max_files_per_trigger: int | None = None,
-                      min_partitions: int | None = None) -> DataFrame:
+                      min_partitions: int | None = None,
+                      group_id_prefix: str | None = None) -> DataFrame:
     """Streaming read of a topic from its earliest record.
 
     Kafka: ``format="kafka"`` with ``subscribe`` and servers in ``options``;
@@ -74,12 +75,16 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *, format: s
     ``min_partitions`` spreads each micro-batch over at least that many tasks
     before parsing: Kafka splits offset ranges itself (``minPartitions``); a
     file stream of few, large files is repartitioned (one shuffle per batch).
+    ``group_id_prefix`` names the Kafka consumer groups; Spark still gives
+    every query its own group, so two outputs never share offsets.
     """
     opts = dict(options or {})
     if format == "kafka":
         opts.setdefault("startingOffsets", "earliest")
         if min_partitions is not None:
             opts.setdefault("minPartitions", str(min_partitions))
+        if group_id_prefix is not None:
+            opts.setdefault("groupIdPrefix", group_id_prefix)
         return spark.readStream.format("kafka").options(**opts).load()
     if max_files_per_trigger is not None:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
