@@ -53,7 +53,7 @@ HAVING count(DISTINCT (city, n)) > 1
 """
 
 PARTITION_HOURLY_VOLUME_SQL = """
-SELECT "partition", date_trunc('hour', "timestamp")::TIMESTAMP AS hour, count(*) AS records,
+SELECT "partition", date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour, count(*) AS records,
        CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS bytes,
        min("offset") AS min_offset, max("offset") AS max_offset
 FROM event_records GROUP BY ALL
