@@ -67,10 +67,11 @@ _OBJECT = "_is_object"
 
 
 def _is_object_text(text: Column) -> Column:
-    # A parsed document is one object when its first token opens an object
-    # and nothing but whitespace follows the closing brace (the parser itself
-    # ignores trailing content).
-    return text.rlike(r"^[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*$")
+    # The parser flags arrays, scalars and broken text as corrupt but ignores
+    # content after a complete object; one object ends with its closing brace
+    # (JSON white space aside).  Trimming works from the end, so long
+    # documents are not scanned.
+    return F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
 
 
 # Top-level fields read as VARIANT: the parser materialises only these two

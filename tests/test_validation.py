@@ -132,7 +132,10 @@ def test_field_profile_matches_plain_python(spark, sf001):
 
 
 def test_document_parsed_in_one_projection(spark, sf001):
+    import re
+
     plan = E.clean_events(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    lines = [line for line in plan.splitlines() if "from_json" in line or "parseJson" in line]
-    assert len(lines) == 1
-    assert "Project" in lines[0] and "Filter" not in lines[0]
+    nodes = re.split(r"\n\s*(?:[:|]\s*)*\+- ", plan)
+    parsing = [n for n in nodes if "from_json" in n or "parseJson" in n]
+    assert len(parsing) == 1
+    assert parsing[0].lstrip("* ").startswith("Project") or "Project [" in parsing[0][:40]
