@@ -79,7 +79,8 @@ def main(argv=None) -> None:
     st.add_argument("--checkpoints", required=True)
     st.add_argument("--top", type=int, default=10)
     st.add_argument("--watermark", default="1 hour")
-    st.add_argument("--available-now", action="store_true")
+    st.add_argument("--available-now", action="store_true", help="catch up to the end of the input, then stop")
+    st.add_argument("--trigger", default="10 seconds", help="micro-batch interval of a continuous run")
 
     args = parser.parse_args(argv)
     spark = build_session(args.master)
@@ -117,6 +118,7 @@ def main(argv=None) -> None:
         queries = pipelines.start_hotspots_and_rankings(
             records, args.staging, hot, ranks, args.checkpoints, k=args.top,
             watermark_delay=args.watermark, available_now=args.available_now,
+            processing_time=None if args.available_now else args.trigger,
         )
         for q in queries:
             q.awaitTermination()
