@@ -113,10 +113,11 @@ def extract_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
         J.field(venue, "$.lat").alias("_f_lat"),
         J.field(venue, "$.lon").alias("_f_lon"),
     ]
-    staged = df.withColumn("_fields", F.struct(*fields))
-    return staged.select("*", F.explode(F.array("_fields")).alias("_g")).drop("_fields").select(
-        "*", *[F.col(f"_g.{c}").alias(c) for c in [_OBJECT, *_FIELDS]]
-    ).drop("_g")
+    # The struct is built in a projection, where common subexpressions are
+    # shared; inside the generator itself each field would parse again.
+    staged = df.select("*", F.struct(*fields).alias("_fields"))
+    fenced = staged.select(*df.columns, F.explode(F.array("_fields")).alias("_g"))
+    return fenced.select(*df.columns, *[F.col(f"_g.{c}").alias(c) for c in [_OBJECT, *_FIELDS]])
 
 
 def _event_time_millis(time_field: Column) -> Column:
@@ -124,16 +125,13 @@ def _event_time_millis(time_field: Column) -> Column:
     return F.when(F.isnan(number), F.lit(0.0)).otherwise(number)
 
 
-def assess_fields(df: DataFrame) -> DataFrame:
-    """Add ``reason`` and the normalised event columns to extracted fields.
-
-    The event columns are filled for valid rows and NULL otherwise.
-    """
-    venue = F.col("_f_venue")
+def _rules():
+    """Column expressions of the validation rules over extracted field columns."""
     time_f = F.col("_f_time")
     country_f, city_f = F.col("_f_country"), F.col("_f_city")
     lat_f, lon_f = F.col("_f_lat"), F.col("_f_lon")
     millis = _event_time_millis(time_f)
+    has_venue = J.is_present(F.col("_f_venue"))
     all_fields = (
         J.is_present(time_f) & J.is_present(country_f) & J.is_present(city_f)
         & J.is_present(lat_f) & J.is_present(lon_f)
@@ -141,21 +139,48 @@ def assess_fields(df: DataFrame) -> DataFrame:
     in_range = (millis > F.lit(float(MIN_EVENT_MILLIS - 1))) & (millis < F.lit(float(MAX_EVENT_MILLIS_EXCLUSIVE)))
     reason = (
         F.when(~F.col(_OBJECT), F.lit(NOT_JSON))
-        .when(~J.is_present(venue), F.lit(NO_VENUE))
+        .when(~has_venue, F.lit(NO_VENUE))
         .when(~all_fields, F.lit(MISSING_FIELD))
         .when(~in_range, F.lit(BAD_TIME))
         .otherwise(F.lit(VALID))
     )
-    with_reason = df.withColumn("reason", reason)
-    ok = F.col("reason") == VALID
-    return with_reason.select(
-        "*",
-        F.when(ok, F.upper(J.as_text(country_f))).alias("country"),
-        F.when(ok, F.lower(J.as_text(city_f))).alias("city"),
-        F.when(ok, J.as_double(lat_f)).alias("lat"),
-        F.when(ok, J.as_double(lon_f)).alias("lon"),
-        F.when(ok, F.timestamp_millis(millis.cast("long"))).alias("event_time"),
-    ).drop(_OBJECT, *_FIELDS)
+    values = {
+        "country": F.upper(J.as_text(country_f)),
+        "city": F.lower(J.as_text(city_f)),
+        "lat": J.as_double(lat_f),
+        "lon": J.as_double(lon_f),
+        # Only in range may the time be turned into a timestamp.
+        "event_time": F.timestamp_millis(F.when(in_range, millis).cast("long")),
+    }
+    return {"object": F.col(_OBJECT), "venue": has_venue, "fields": all_fields, "in_range": in_range,
+            "reason": reason, "values": values}
+
+
+def _passthrough(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c not in (_OBJECT, *_FIELDS)]
+
+
+def assess_fields(df: DataFrame) -> DataFrame:
+    """Add ``reason`` and the normalised event columns to extracted fields.
+
+    The event columns are filled for valid rows and NULL otherwise.
+    """
+    rules = _rules()
+    ok = rules["object"] & rules["venue"] & rules["fields"] & rules["in_range"]
+    return df.select(
+        *_passthrough(df), rules["reason"].alias("reason"),
+        *[F.when(ok, expr).alias(name) for name, expr in rules["values"].items()],
+    )
+
+
+def normalize_events(decoded: DataFrame) -> DataFrame:
+    """Typed events of decoded documents: ``country, city, lat, lon, event_time``.
+
+    Rows whose event time falls outside the years 0001 to 9999 are dropped.
+    """
+    rules = _rules()
+    kept = decoded.where(rules["in_range"])
+    return kept.select(*_passthrough(decoded), *[expr.alias(name) for name, expr in rules["values"].items()])
 
 
 def assess_events(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -185,22 +210,16 @@ def require_fields(decoded: DataFrame) -> DataFrame:
     return decoded.where(cond)
 
 
-def normalize_events(decoded: DataFrame) -> DataFrame:
-    """Typed events of decoded documents: ``country, city, lat, lon, event_time``.
-
-    Rows whose event time falls outside the years 0001 to 9999 are dropped.
-    """
-    return assess_fields(decoded).where(F.col("reason") == VALID).drop("reason")
-
-
 def clean_events(df: DataFrame, value_col: str = "value", keep_value: bool = False) -> DataFrame:
     """Valid events only: input columns (minus the raw value) plus
     ``country, city, lat, lon, event_time``.  Replays are kept.
 
     The composition of decode_events, require_venue, require_fields and
-    normalize_events.
+    normalize_events, with the three presence checks in one filter.
     """
-    out = normalize_events(require_fields(require_venue(decode_events(df, value_col))))
+    rules = _rules()
+    decoded = extract_fields(df, value_col).where(rules["object"] & rules["venue"] & rules["fields"])
+    out = normalize_events(decoded)
     return out if keep_value else out.drop(value_col)
 
 
