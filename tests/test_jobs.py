@@ -253,3 +253,18 @@ def test_hotspot_clusters_match_flood_fill(spark, folder, clean_rows):
     got = {r.cell: (r.event_count, r.area, r.area_cells, r.area_events)
            for r in analysis.hotspot_clusters(spark, folder).collect()}
     assert got == want
+
+
+def test_distinct_city_sketches_merge_over_days(spark, folder, clean_rows):
+    from pyspark.sql import functions as F
+
+    from geopulse.functions.timefmt import utc_day_number
+    from geopulse.operators import sketches
+
+    eu = E.european(E.clean_event_table(spark, folder)).withColumn("_d", utc_day_number("event_time"))
+    per_day = sketches.distinct_sketches(eu, ["_d"], "city")
+    merged = sketches.estimate_distinct(per_day).first()["estimate"]
+    exact = len({e["city"] for e in clean_rows if e["country"] in X.EUROPE})
+    assert abs(merged - exact) <= 0.05 * exact
+    weeks = sketches.estimate_distinct(per_day.withColumn("_w", F.floor(F.col("_d") / 7)), ["_w"]).collect()
+    assert len(weeks) > 1
