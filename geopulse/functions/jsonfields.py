@@ -2,8 +2,8 @@
 
 Raw event documents are loosely typed: a field may be absent, JSON ``null``, or
 hold a number, string, boolean, object or array where another type belongs.
-Documents are parsed once into a ``VARIANT`` column and these expressions read
-typed values out of it with fixed coercion rules:
+The fields a job needs are parsed once into ``VARIANT`` values and these
+expressions read typed values out of them with fixed coercion rules:
 
 * presence: a key that exists counts as present, even when its value is null;
 * text: a string as is, null as ``"null"``, a number as its digits, a boolean
