@@ -49,12 +49,15 @@ def shared_root(spark: SparkSession) -> str:
     fresh local folder is made and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="geopulse-")
-    sc.setCheckpointDir(local)
-    return (sc.getCheckpointDir() or local).rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    else:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="geopulse-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
