@@ -53,4 +53,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
         labels = best.drop("_old")
         if n_changed == 0:
             break
-    return labels.select(F.col("v").alias(vertex), "label")
+    # Hand back a checkpointed result so no cached round outlives the call.
+    result = labels.checkpoint()
+    labels.unpersist()
+    return result.select(F.col("v").alias(vertex), "label")
