@@ -268,3 +268,21 @@ def test_distinct_city_sketches_merge_over_days(spark, folder, clean_rows):
     assert abs(merged - exact) <= 0.05 * exact
     weeks = sketches.estimate_distinct(per_day.withColumn("_w", F.floor(F.col("_d") / 7)), ["_w"]).collect()
     assert len(weeks) > 1
+
+
+def test_alias_resolution_groups_munich_spellings(spark, data_dir):
+    rows = analysis.city_alias_resolution(spark, f"{data_dir}/sf0.01").collect()
+    place = {(r.country, r.city): r.place for r in rows}
+    munich = {place[("DE", c)] for c in ("munich", "münchen", "muenchen") if ("DE", c) in place}
+    assert len(munich) == 1
+    group = {(country, city) for (country, city), p in place.items() if country == "DE" and p in munich}
+    assert ("DE", "berlin") not in group and ("DE", "hamburg") not in group
+    # A Munich in another country is never merged with Germany's.
+    assert all(r.spellings == len(group) for r in rows if r.country == "DE" and r.place in munich)
+
+
+def test_kmeans_centres_sit_in_munich(spark, data_dir):
+    rows = analysis.hotspot_kmeans(spark, f"{data_dir}/sf0.01").collect()
+    assert len(rows) == analysis.KMEANS_K
+    assert sum(r.events for r in rows) > 0
+    assert all(47.5 < r.lat < 48.8 and 11.0 < r.lon < 12.2 for r in rows)
