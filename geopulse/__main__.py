@@ -55,7 +55,7 @@ def main(argv=None) -> None:
     job = sub.add_parser("job", help="run a batch job over a folder of tables and write Parquet")
     job.add_argument("name")
     job.add_argument("--tables", required=True)
-    job.add_argument("--out", required=True)
+    job.add_argument("--out", required=True, help="new folder for the result; an existing one is an error")
 
     up = sub.add_parser("upsert", help="run a job and upsert its rows into a table")
     up.add_argument("name", choices=sorted(UPSERTS))
@@ -89,7 +89,7 @@ def main(argv=None) -> None:
         jobs = batch_jobs()
         if args.name not in jobs:
             parser.error(f"unknown job {args.name}; one of: {', '.join(sorted(jobs))}")
-        jobs[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        jobs[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)
     elif args.command == "upsert":
         job_name, write = UPSERTS[args.name]
         write(batch_jobs()[job_name](spark, args.tables), args.table)
