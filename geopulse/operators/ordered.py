@@ -13,21 +13,35 @@ about equal size at sampled quantiles of the leading order column:
 
 One shuffle of the rows, balanced even when one key holds a third of them,
 plus aggregates whose size is bounded by the number of blocks (times keys).
+The number of blocks grows with the rows (about two million rows per block,
+at most twenty thousand blocks).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCKS = 64
+# Blocks grow with the rows so each holds about ROWS_PER_BLOCK of them, within
+# [MIN_BLOCKS, MAX_BLOCKS]; the cap bounds the boundary list every task
+# carries and the per-block prefix table that is broadcast.
+MIN_BLOCKS = 64
+MAX_BLOCKS = 20_000
+ROWS_PER_BLOCK = 2_000_000
+DEFAULT_BLOCKS = None
 
 
-def add_blocks(df: DataFrame, order_value: str, blocks: int = DEFAULT_BLOCKS, out: str = "_block",
-               boundary_source: DataFrame | None = None) -> DataFrame:
+def block_count(rows: float) -> int:
+    """Number of blocks for ``rows`` rows."""
+    return int(min(MAX_BLOCKS, max(MIN_BLOCKS, math.ceil(rows / ROWS_PER_BLOCK))))
+
+
+def add_blocks(df: DataFrame, order_value: str, blocks: int | None = DEFAULT_BLOCKS, out: str = "_block",
+               boundary_source: DataFrame | None = None, source_fraction: float = 1.0) -> DataFrame:
     """Add ``out`` (INT), the block of each row by the numeric ``order_value``.
 
     Boundaries are approximate quantiles, so blocks are balanced by row count;
@@ -35,10 +49,20 @@ def add_blocks(df: DataFrame, order_value: str, blocks: int = DEFAULT_BLOCKS, ou
     the order of ``order_value``.  ``boundary_source`` (a DataFrame with the
     same ``order_value`` column, such as a sample or a cheaper scan) supplies
     the quantiles instead of ``df``; it affects balance only, never results.
+    Without ``blocks`` the source's rows, scaled by ``source_fraction`` when
+    it is a sample, decide the count (see block_count).
     """
-    probs = [i / blocks for i in range(1, blocks)]
     source = df if boundary_source is None else boundary_source
-    cuts = source.where(F.col(order_value).isNotNull()).approxQuantile(order_value, probs, 1.0 / (4 * blocks))
+    source = source.where(F.col(order_value).isNotNull())
+    if blocks is None:
+        rows = source.count()
+        blocks = block_count(rows / source_fraction) if rows else 1
+    elif source.limit(1).count() == 0:
+        blocks = 1
+    probs = [i / blocks for i in range(1, blocks)]
+    cuts = source.approxQuantile(order_value, probs, 1.0 / (4 * blocks)) if probs else []
+    if not cuts:
+        return df.withColumn(out, F.lit(0))
     splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
     tmp = f"{out}_d"
     staged = df.withColumn(tmp, F.col(order_value).cast("double"))
@@ -76,8 +100,9 @@ def _same_columns(df: DataFrame, keys: Sequence[str]):
 # while keeping the aggregate (and the columns it reads) in the plan.
 
 
-def running_count(df: DataFrame, key: str, order: Sequence[str], blocks: int = DEFAULT_BLOCKS,
-                  out: str = "running_count", boundary_source: DataFrame | None = None) -> DataFrame:
+def running_count(df: DataFrame, key: str, order: Sequence[str], blocks: int | None = DEFAULT_BLOCKS,
+                  out: str = "running_count", boundary_source: DataFrame | None = None,
+                  source_fraction: float = 1.0) -> DataFrame:
     """Each row's 1-based position within its ``key`` in ``order``.
 
     ``order[0]`` must be numeric or a timestamp; the rest break ties.
@@ -86,7 +111,8 @@ def running_count(df: DataFrame, key: str, order: Sequence[str], blocks: int = D
     """
     lead = "_order_value"
     staged = add_blocks(df.withColumn(lead, _lead_value(df, order[0])), lead, blocks,
-                        boundary_source=_boundaries(boundary_source, order[0], lead)).drop(lead)
+                        boundary_source=_boundaries(boundary_source, order[0], lead),
+                        source_fraction=source_fraction).drop(lead)
     # One exchange of the rows; the block counts and the join read the same
     # shuffle output (the planner reuses the identical exchange).
     shuffled = staged.repartition(key, "_block")
@@ -103,8 +129,9 @@ def running_count(df: DataFrame, key: str, order: Sequence[str], blocks: int = D
     )
 
 
-def greatest_before(df: DataFrame, value: str, order: Sequence[str], blocks: int = DEFAULT_BLOCKS,
-                    out: str = "greatest_before", boundary_source: DataFrame | None = None) -> DataFrame:
+def greatest_before(df: DataFrame, value: str, order: Sequence[str], blocks: int | None = DEFAULT_BLOCKS,
+                    out: str = "greatest_before", boundary_source: DataFrame | None = None,
+                    source_fraction: float = 1.0) -> DataFrame:
     """Add the greatest ``value`` among rows strictly earlier in ``order``.
 
     NULL for the first row.  ``order[0]`` must be numeric or a timestamp;
@@ -112,7 +139,8 @@ def greatest_before(df: DataFrame, value: str, order: Sequence[str], blocks: int
     """
     lead = "_order_value"
     staged = add_blocks(df.withColumn(lead, _lead_value(df, order[0])), lead, blocks,
-                        boundary_source=_boundaries(boundary_source, order[0], lead)).drop(lead)
+                        boundary_source=_boundaries(boundary_source, order[0], lead),
+                        source_fraction=source_fraction).drop(lead)
     shuffled = staged.repartition("_block")
     block_max = (
         shuffled.groupBy("_block").agg(F.max(value).alias("_bmax"), _same_columns(shuffled, ["_block"]))
@@ -129,8 +157,8 @@ def greatest_before(df: DataFrame, value: str, order: Sequence[str], blocks: int
 
 
 def previous_value(df: DataFrame, key: str | Sequence[str], order: Sequence[str], value: str,
-                   blocks: int = DEFAULT_BLOCKS, out: str = "previous",
-                   boundary_source: DataFrame | None = None) -> DataFrame:
+                   blocks: int | None = DEFAULT_BLOCKS, out: str = "previous",
+                   boundary_source: DataFrame | None = None, source_fraction: float = 1.0) -> DataFrame:
     """Add ``value`` of the row just before each row within its key, in ``order``.
 
     NULL for a key's first row.  Like running_count, the order is cut into
@@ -142,7 +170,8 @@ def previous_value(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     keys = [key] if isinstance(key, str) else list(key)
     lead = "_order_value"
     staged = add_blocks(df.withColumn(lead, _lead_value(df, order[0])), lead, blocks,
-                        boundary_source=_boundaries(boundary_source, order[0], lead)).drop(lead)
+                        boundary_source=_boundaries(boundary_source, order[0], lead),
+                        source_fraction=source_fraction).drop(lead)
     shuffled = staged.repartition(*keys, "_block")
     last_of_block = shuffled.groupBy(*keys, "_block").agg(
         F.max_by(F.col(value), F.struct(*order)).alias("_block_last"), _same_columns(shuffled, [*keys, "_block"])
