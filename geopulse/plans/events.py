@@ -207,8 +207,10 @@ def running_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     events = munich_cells(clean_event_table(spark, folder)).select("partition", "offset", "cell", "event_time")
     records = event_records(spark, folder).drop("key", "topic", "timestampType")
     sample = validate.clean_events(records.sample(BOUNDARY_SAMPLE, seed=17)).select("event_time")
-    ranked = ordered.running_count(events, "cell", ["event_time", "partition", "offset"], boundary_source=sample,
-                                   source_fraction=BOUNDARY_SAMPLE)
+    # The record count (read from file footers, no parsing) bounds the event count.
+    blocks = ordered.block_count(read_topic(spark, table_path(folder, EVENTS)).count())
+    ranked = ordered.running_count(events, "cell", ["event_time", "partition", "offset"], blocks=blocks,
+                                   boundary_source=sample)
     return ranked.select("partition", "offset", "cell", "running_count")
 
 
