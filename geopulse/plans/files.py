@@ -11,7 +11,7 @@ Tables passed here have ``file, line_no, value`` columns: either the staged
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions import codecs
@@ -115,13 +115,35 @@ def load_files_to_log(spark: SparkSession, input_path: str, target: str, *, form
     """Read landing files under ``input_path`` and write them to the event log.
 
     One record per line, keyed by content hash, key and value as UTF-8 bytes.
-    ``target`` is a folder (Parquet topic records) or, with
-    ``format="kafka"``, ignored in favour of ``topic`` and ``options``.
+    ``target`` is a folder of Parquet topic records or, with
+    ``format="kafka"``, ignored in favour of ``topic`` and ``options`` (the
+    broker then assigns partitions and offsets).  A folder log gets the
+    columns a topic source delivers: partition 0, offsets numbering the lines
+    file by file in path order, the load time as record time, and the file and
+    line number besides.
     """
     from geopulse.sources.topics import write_topic
 
     E.prepare(spark)
-    records = keyed_records(read_lines(spark, input_path)).select(
-        codecs.utf8("key").alias("key"), codecs.utf8("value").alias("value"), "file", "line_no"
-    )
+    keyed = keyed_records(read_lines(spark, input_path))
+    records = keyed.select(codecs.utf8("key").alias("key"), codecs.utf8("value").alias("value"), "file", "line_no")
+    if format != "kafka":
+        records = with_log_positions(records, topic or "events")
     write_topic(records, target, topic=topic, format=format, options=options)
+
+
+def with_log_positions(records: DataFrame, topic: str) -> DataFrame:
+    """Add topic columns to records of landing lines: one partition, offsets in file order.
+
+    A small table with one row per file (its line count and the lines of the
+    files before it) is joined back; the lines themselves are not reordered.
+    """
+    per_file = records.groupBy("file").agg(F.max("line_no").alias("_lines"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    bases = per_file.withColumn("_base", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    return records.join(bases, "file").select(
+        "key", "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+        (F.col("_base") + F.col("line_no") - 1).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+        "file", "line_no",
+    )

@@ -47,8 +47,23 @@ def test_load_files_to_log(spark, tmp_folder):
     FL.load_files_to_log(spark, src, target)
     rows = read_topic(spark, target).collect()
     assert len(rows) == sum(len(v) for v in written.values())
+    assert sorted(r.offset for r in rows) == list(range(len(rows)))
+    assert {r.partition for r in rows} == {0}
     for r in rows:
         value = r.value.decode("utf-8")
         assert not value.endswith("\r")
         digest = hashlib.md5(r.value).hexdigest().lstrip("0") or "0"
         assert r.key.decode() == '{"hash": "%s"}' % digest
+
+
+def test_loaded_log_feeds_the_jobs(spark, tmp_folder):
+    from geopulse.operators import validate
+
+    src = os.path.join(tmp_folder, "in")
+    os.makedirs(src)
+    _write_files(src)
+    target = os.path.join(tmp_folder, "log")
+    FL.load_files_to_log(spark, src, target)
+    from_log = validate.clean_events(read_topic(spark, target)).count()
+    from_lines = FL.clean_lines(read_lines(spark, src)).count()
+    assert from_log == from_lines == 399
