@@ -47,6 +47,21 @@ def exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+KAFKA_PROVIDER = "org.apache.spark.sql.kafka010.KafkaSourceProvider"
+
+
+def require_kafka(spark: SparkSession) -> None:
+    """Fail early, with the fix, when the Kafka connector is not on the classpath."""
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(KAFKA_PROVIDER)
+    except Exception as exc:
+        raise RuntimeError(
+            "The Kafka connector is not on the classpath; add the spark-sql-kafka package "
+            "matching this Spark version (for example with --packages), or use a folder of "
+            "Parquet topic records instead."
+        ) from exc
+
+
 def read_topic(spark: SparkSession, path: str | None = None, *, format: str = "parquet",
                options: Mapping[str, str] | None = None) -> DataFrame:
     """Batch read of topic records from Parquet ``path`` or from Kafka.
@@ -57,6 +72,7 @@ def read_topic(spark: SparkSession, path: str | None = None, *, format: str = "p
     """
     reader = spark.read.options(**(options or {}))
     if format == "kafka":
+        require_kafka(spark)
         return reader.format("kafka").load()
     return reader.schema(TOPIC_SCHEMA).format(format).load(path)
 
@@ -80,6 +96,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *, format: s
     """
     opts = dict(options or {})
     if format == "kafka":
+        require_kafka(spark)
         opts.setdefault("startingOffsets", "earliest")
         if min_partitions is not None:
             opts.setdefault("minPartitions", str(min_partitions))
@@ -101,6 +118,7 @@ def write_topic(df: DataFrame, target: str, *, topic: str | None = None, format:
     """
     opts = dict(options or {})
     if format == "kafka":
+        require_kafka(df.sparkSession)
         if topic is not None:
             opts["topic"] = topic
         df.select("key", "value").write.format("kafka").options(**opts).save()

@@ -25,6 +25,9 @@ class RecordSink:
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         if self.format == "kafka":
+            from geopulse.sources.topics import require_kafka
+
+            require_kafka(df.sparkSession)
             writer = df.select("key", "value").write.format("kafka").options(**self.options)
             if self.topic is not None:
                 writer = writer.option("topic", self.topic)

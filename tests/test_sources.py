@@ -67,3 +67,16 @@ def test_loaded_log_feeds_the_jobs(spark, tmp_folder):
     from_log = validate.clean_events(read_topic(spark, target)).count()
     from_lines = FL.clean_lines(read_lines(spark, src)).count()
     assert from_log == from_lines == 399
+
+
+def test_kafka_without_connector_fails_with_a_clear_message(spark):
+    import pytest
+
+    from geopulse.sources.topics import require_kafka
+
+    try:
+        require_kafka(spark)
+    except RuntimeError as exc:
+        assert "Kafka connector" in str(exc)
+        with pytest.raises(RuntimeError):
+            read_topic(spark, format="kafka", options={"subscribe": "t"})
