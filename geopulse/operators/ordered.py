@@ -57,8 +57,7 @@ def add_blocks(df: DataFrame, order_value: str, blocks: int | None = DEFAULT_BLO
     if blocks is None:
         rows = source.count()
         blocks = block_count(rows / source_fraction) if rows else 1
-    elif source.limit(1).count() == 0:
-        blocks = 1
+    # An empty source yields no quantiles, hence one block.
     probs = [i / blocks for i in range(1, blocks)]
     cuts = source.approxQuantile(order_value, probs, 1.0 / (4 * blocks)) if probs else []
     if not cuts:
