@@ -53,8 +53,10 @@ def use_rocksdb_state(spark) -> None:
     current = spark.conf.get(STATE_PROVIDER_KEY, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE)
-        # Commit only the changes of each micro-batch, not whole snapshots.
+        # Commit only the changes of each micro-batch, not whole snapshots,
+        # and skip the read-before-write that only feeds a row-count metric.
         spark.conf.set(CHANGELOG_KEY, "true")
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
