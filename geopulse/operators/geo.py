@@ -19,9 +19,10 @@ from geopulse.functions.regions import EUROPE, EUROPE_CODES, UNKNOWN_CONTINENT
 MUNICH_COUNTRY = "DE"
 MUNICH_ALIASES = ("munich", "münchen", "muenchen")
 
-# The lookup table must stay small to broadcast; beyond this many rows the
-# continent join falls back to a shuffle join.
-LOOKUP_BROADCAST_MAX_ROWS = 100_000
+# A lookup is broadcast only while the planner's size estimate for it (from
+# the files it reads) stays within this many bytes; beyond it the join is a
+# shuffle join.
+LOOKUP_BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
 def filter_country(df: DataFrame, code: str = MUNICH_COUNTRY, col: str = "country") -> DataFrame:
@@ -95,10 +96,10 @@ def lookup_continent(df: DataFrame, regions: DataFrame, default: str = UNKNOWN_C
     """Add the continent of each event's country from a lookup table.
 
     A left join on the exact code, ``default`` when unmatched.  The lookup is
-    reduced to one row per code first.  With ``broadcast=None`` the reduced
-    lookup is counted (at most ``LOOKUP_BROADCAST_MAX_ROWS + 1`` rows are read)
-    and broadcast only when it is within that bound; otherwise the planner
-    chooses, normally a shuffle join.
+    reduced to one row per code first.  With ``broadcast=None`` it is
+    broadcast only when the optimizer's size estimate of the reduced lookup
+    is within ``LOOKUP_BROADCAST_MAX_BYTES``; otherwise the planner chooses,
+    normally a shuffle join.
     """
     table = continent_table(regions).withColumnRenamed("continent", "_continent")
     if broadcast is None:
@@ -108,9 +109,15 @@ def lookup_continent(df: DataFrame, regions: DataFrame, default: str = UNKNOWN_C
     return joined.withColumn(out, F.coalesce(F.col("_continent"), F.lit(default))).drop("_continent")
 
 
-def sized_lookup(regions: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> bool:
-    """True when a lookup table has at most ``max_rows`` rows (a cheap count of a small table)."""
-    return regions.limit(max_rows + 1).count() <= max_rows
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def sized_lookup(table: DataFrame, max_bytes: int = LOOKUP_BROADCAST_MAX_BYTES) -> bool:
+    """True when a lookup table's estimated size is at most ``max_bytes``."""
+    return estimated_bytes(table) <= max_bytes
 
 
 def watched_cities(watch: DataFrame) -> DataFrame:
@@ -132,7 +139,7 @@ def match_watched_cities(df: DataFrame, watch: DataFrame, broadcast: bool | None
 
     An event matches a watch when some row of it has the event's exact country
     and city (no trimming or case folding).  The watch list is broadcast when
-    its size is checked to be within ``LOOKUP_BROADCAST_MAX_ROWS``.
+    its estimated size is within ``LOOKUP_BROADCAST_MAX_BYTES``.
     """
     wl = watched_cities(watch).withColumnRenamed("country", "_w_country").withColumnRenamed("alias", "_w_alias")
     if broadcast is None:
