@@ -30,9 +30,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Settings fixed when the context starts: checkpoint files of jobs that cut
+# lineage are removed once their DataFrames are gone.
+CONTEXT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "geopulse", extra: dict | None = None) -> SparkSession:
-    """A session with JOB_SETTINGS applied; the Spark UI stays off."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    """A session with CONTEXT_SETTINGS and JOB_SETTINGS applied; the Spark UI stays off."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in CONTEXT_SETTINGS.items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     for key, value in {**JOB_SETTINGS, **(extra or {})}.items():
