@@ -45,7 +45,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 def event_records(spark: SparkSession, folder: str) -> DataFrame:
     """The event log as topic records (key and value bytes)."""
     prepare(spark)
-    return spread_small_input(read_topic(spark, table_path(folder, EVENTS)))
+    return spread_small_input(read_topic(spark, table_path(folder, EVENTS)), ["partition", "offset"])
 
 
 def clean_event_table(spark: SparkSession, folder: str) -> DataFrame:

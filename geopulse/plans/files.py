@@ -26,7 +26,7 @@ LINES = "event_lines"
 def event_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The staged landing lines table ``file, line_no, value``."""
     E.prepare(spark)
-    return spread_small_input(read_table(spark, folder, LINES))
+    return spread_small_input(read_table(spark, folder, LINES), ["file", "line_no"])
 
 
 def _drop_trailing_cr(v):

@@ -75,16 +75,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/geopulse/{purpose}/{uuid.uuid4().hex}"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
+def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Spread an input read as fewer splits than the cluster has cores.
 
     Parsing raw documents is CPU-bound, so a small input stored as one file
     and row group would otherwise run on one or two cores.  Large inputs have
     far more splits than cores and pass through untouched (no shuffle).
+    With ``keys`` (a unique key, such as a log position) rows are hashed on
+    it, which needs no sort to stay deterministic when a task is retried.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if input_splits(df) < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 
