@@ -89,3 +89,22 @@ def test_oracle_sql(spark, data_dir, name, scale):
     want = sorted(tuple(r) for r in _duckdb(folder).execute(ORACLE_SQL[name]).fetchall())
     got = sorted(tuple(r) for r in JOBS[name](spark, folder).collect())
     assert got == want
+
+
+def test_watch_list_repeats_and_missing_steps(spark):
+    from geopulse.operators import geo
+
+    events = spark.createDataFrame(
+        [("DE", "munich", 48.137, 11.575), ("DE", "münchen", 48.138, 11.576), ("CH", "zurich", 47.37, 8.54),
+         ("AT", "wien", 48.2, 16.37)],
+        "country string, city string, lat double, lon double",
+    )
+    watch = spark.createDataFrame(
+        [(1, "DE", "munich", 0.009, 0.0134), (1, "DE", "münchen", 0.009, 0.0134), (1, "DE", "munich", 0.009, 0.0134),
+         (5, "CH", "zurich", 0.009, None), (5, "CH", "zürich", 0.009, 0.0133), (7, "AT", "wien", None, None)],
+        "watch_id long, country string, alias string, lat_step double, lon_step double",
+    )
+    got = sorted((r.watch_id, r.cell) for r in geo.match_watched_cities(events, watch).collect())
+    # Repeated rows count once; a step missing on one row comes from the watch's other
+    # rows; a watch with no step at all has no cells.
+    assert got == [(1, "5348,863"), (1, "5348,863"), (5, "5263,642")]
