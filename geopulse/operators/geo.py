@@ -40,6 +40,15 @@ def filter_city(df: DataFrame, code: str = MUNICH_COUNTRY, aliases: Iterable[str
     return df.where((F.col("country") == code) & F.col("city").isin(list(aliases)))
 
 
+def implausible_position(lat: str = "lat", lon: str = "lon"):
+    """True where a position cannot be a place (out of range, not a number) or is 0, 0."""
+    la, lo = F.col(lat), F.col(lon)
+    return (
+        (la < -90) | (la > 90) | (lo < -180) | (lo > 180)
+        | F.isnan(la) | F.isnan(lo) | ((la == 0) & (lo == 0))
+    )
+
+
 def assign_grid_cells(df: DataFrame, lat_step: float = grid.MUNICH_LAT_STEP, lon_step: float = grid.MUNICH_LON_STEP,
                       out: str = "cell") -> DataFrame:
     """Add the ``"A,B"`` grid cell of each event's ``lat``/``lon``."""

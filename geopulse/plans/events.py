@@ -126,11 +126,7 @@ def unknown_country_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events whose coordinates cannot be a place, or are both zero."""
-    lat, lon = F.col("lat"), F.col("lon")
-    bad = (
-        (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180)
-        | F.isnan(lat) | F.isnan(lon) | ((lat == 0) & (lon == 0))
-    )
+    bad = geo.implausible_position()
     return clean_event_table(spark, folder).where(bad).select("partition", "offset", "lat", "lon")
 
 

@@ -108,3 +108,13 @@ def test_watch_list_repeats_and_missing_steps(spark):
     # Repeated rows count once; a step missing on one row comes from the watch's other
     # rows; a watch with no step at all has no cells.
     assert got == [(1, "5348,863"), (1, "5348,863"), (5, "5263,642")]
+
+
+def test_implausible_positions(spark):
+    from geopulse.operators import geo
+
+    rows = [(48.1, 11.5, False), (481.37, 11.5, True), (11.5, 181.0, True), (0.0, 0.0, True), (0.0, 1.0, False),
+            (float("nan"), 1.0, True), (-90.0, -180.0, False)]
+    df = spark.createDataFrame([(a, b) for a, b, _ in rows], "lat double, lon double")
+    got = [r.bad for r in df.select(geo.implausible_position().alias("bad")).collect()]
+    assert got == [bad for _, _, bad in rows]
