@@ -80,3 +80,12 @@ def test_kafka_without_connector_fails_with_a_clear_message(spark):
         assert "Kafka connector" in str(exc)
         with pytest.raises(RuntimeError):
             read_topic(spark, format="kafka", options={"subscribe": "t"})
+
+
+def test_line_numbers_without_final_newline_and_empty_files(spark, tmp_folder):
+    # Made-up landing files: one without a final line feed, one empty.
+    with open(os.path.join(tmp_folder, "a.json"), "w", encoding="utf-8") as f:
+        f.write('{"n":1}\n{"n":2}\n{"n":3}')
+    open(os.path.join(tmp_folder, "empty.json"), "w").close()
+    got = sorted((os.path.basename(r.file), r.line_no, r.value) for r in read_lines(spark, tmp_folder).collect())
+    assert got == [("a.json", 1, '{"n":1}'), ("a.json", 2, '{"n":2}'), ("a.json", 3, '{"n":3}')]
