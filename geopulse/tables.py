@@ -91,5 +91,12 @@ def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFram
 
 
 def input_splits(df: DataFrame) -> int:
-    """Number of partitions the planned scan of ``df`` yields (plans, does not run)."""
-    return df._jdf.rdd().getNumPartitions()
+    """Number of partitions the planned scan of ``df`` yields (plans, does not run).
+
+    Sessions without access to the planned RDD (Spark Connect) report no limit,
+    so nothing is reshuffled there.
+    """
+    try:
+        return df._jdf.rdd().getNumPartitions()
+    except AttributeError:
+        return 2**31 - 1
