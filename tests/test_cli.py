@@ -25,3 +25,17 @@ def test_job_and_upsert(spark, data_dir, tmp_folder):
     from geopulse.plans import published as P
 
     assert restated == {(r.day, r.rank) for r in P.restate_rankings(spark, folder).collect()}
+
+
+def test_load_command(spark, tmp_folder):
+    from geopulse.sources.topics import read_topic
+
+    landing = os.path.join(tmp_folder, "landing")
+    os.makedirs(landing)
+    # Made-up landing file.
+    with open(os.path.join(landing, "a.json"), "w", encoding="utf-8") as f:
+        f.write('{"time":1,"venue":{"country":"de","city":"x","lat":1,"lon":1}}\r\n# note\n')
+    target = os.path.join(tmp_folder, "log")
+    main(["load", "--input", landing, "--target", target])
+    rows = sorted((r.offset, r.value.decode()) for r in read_topic(spark, target).collect())
+    assert rows == [(0, '{"time":1,"venue":{"country":"de","city":"x","lat":1,"lon":1}}'), (1, "# note")]
