@@ -1,13 +1,14 @@
 """Connected components of a graph held as DataFrames.
 
-Min-label propagation: every vertex starts with its own label, then takes the
-smallest label among itself and its neighbours until no label changes.  Each
-round is one join of the edge list with the labels and one aggregate, all
-distributed; the only value the driver sees per round is the number of
-changed labels.  The number of rounds is bounded by the largest component's
-diameter.  Lineage is cut every few rounds with ``checkpoint()`` into the
-session's checkpoint folder, so long runs neither grow their plans nor lose
-work when an executor dies.
+Contraction with pointer jumping.  In each round every component that still has
+an edge hooks onto its smallest neighbour; the hooks form trees, which pointer
+jumping flattens in about log2(depth) joins; then labels and edges are rewritten
+to the tree roots and edges inside one component disappear.  Each round at least
+halves the components that still have edges, so a chain of n vertices settles in
+about log2(n) joins, not n.  Every step is distributed and staged as Parquet in
+the shared folder: executors may be lost, and the optimizer keeps true sizes (its
+estimate for a checkpointed join squares in every round).  The driver sees only
+whether rows remain.
 """
 
 from __future__ import annotations
@@ -15,45 +16,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.tables import shared_root
+from geopulse.tables import stage_table
 
-CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 10_000
+# Far above what any graph needs (each bound covers 2^60 vertices); reaching it
+# means that the labels have not settled, which is an error.
+MAX_STEPS = 60
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id", label_of=None,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def staged(df: DataFrame) -> DataFrame:
+    """One step's rows as files in the shared folder."""
+    return stage_table(df, "components")
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id", label_of=None) -> DataFrame:
     """Label every vertex with the smallest label of its component.
 
     ``vertices`` has a ``vertex`` column; ``edges`` has ``src`` and ``dst``
-    columns of the same type (either direction is enough; both are used).
-    ``label_of`` maps the vertex column to its initial, comparable label
-    (default: the vertex itself).  Returns ``vertex, label``.
+    columns of the same type (either direction is enough; edges with a null or
+    unknown end are ignored).  ``label_of`` maps the vertex column to its
+    comparable label, unique per vertex (default: the vertex itself).  Returns
+    ``vertex, label``.
     """
-    shared_root(vertices.sparkSession)
     start = F.col(vertex) if label_of is None else label_of(F.col(vertex))
-    # Inputs are usually derived from raw events; materialise them once so
-    # the rounds below never recompute them.
-    labels = vertices.select(F.col(vertex).alias("v"), start.alias("label")).distinct().checkpoint()
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).where(F.col("a") != F.col("b")).distinct().checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("v", "a"), "a").select(
-            F.col("b").alias("v"), "label", F.lit(False).alias("own")
+    labels = staged(vertices.select(F.col(vertex).alias("v"), start.alias("label")).distinct())
+    links = relabel(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")),
+                    labels.select(F.col("v").alias("old"), F.col("label").alias("new")), keep_unknown=False)
+    for _ in range(MAX_STEPS):
+        links = staged(links.distinct())
+        if links.isEmpty():
+            return labels.select(F.col("v").alias(vertex), "label")
+        roots = tree_roots(links)
+        labels = staged(
+            labels.join(roots.withColumnRenamed("old", "label"), "label", "left")
+            .select("v", F.coalesce("new", "label").alias("label"))
         )
-        # One aggregate gives each vertex its new label and tells whether it
-        # changed, so a round costs one join and one shuffle.
-        merged = labels.withColumn("own", F.lit(True)).unionByName(offered).groupBy("v").agg(
-            F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("_old")
-        )
-        best = merged.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else merged.persist()
-        n_changed = best.where(F.col("label") < F.col("_old")).count()
-        labels.unpersist()
-        labels = best.drop("_old")
-        if n_changed == 0:
-            break
-    # Hand back a checkpointed result so no cached round outlives the call.
-    result = labels.checkpoint()
-    labels.unpersist()
-    return result.select(F.col("v").alias(vertex), "label")
+        links = relabel(links, roots, keep_unknown=True)
+    raise RuntimeError(f"component labels did not settle in {MAX_STEPS} rounds")
+
+
+def relabel(links: DataFrame, names: DataFrame, keep_unknown: bool) -> DataFrame:
+    """Both ends of ``links`` (a, b) renamed by ``names`` (old, new); links within one name go."""
+    how = "left" if keep_unknown else "inner"
+    for end in ("a", "b"):
+        links = links.join(names.select(F.col("old").alias(end), "new"), end, how)
+        renamed = F.coalesce("new", end) if keep_unknown else F.col("new")
+        links = links.withColumn(end, renamed).drop("new")
+    return links.where(F.col("a") != F.col("b"))
+
+
+def tree_roots(links: DataFrame) -> DataFrame:
+    """Hook every label onto its smallest neighbour and follow the hooks to their roots."""
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    hooks = staged(both.groupBy("a").agg(F.min("b").alias("b")).select(
+        F.col("a").alias("old"), F.least("a", "b").alias("new")
+    ))
+    for _ in range(MAX_STEPS):
+        above = hooks.select(F.col("old").alias("new"), F.col("new").alias("next"))
+        jumped = staged(hooks.join(above, "new").select(
+            "old", F.col("next").alias("new"), (F.col("next") != F.col("new")).alias("moved")
+        ))
+        hooks = jumped.drop("moved")
+        if jumped.where("moved").isEmpty():
+            return hooks
+    raise RuntimeError(f"hooks did not flatten in {MAX_STEPS} jumps")

@@ -55,26 +55,47 @@ def shared_root(spark: SparkSession) -> str:
 
     It is the session's checkpoint folder (``spark.checkpoint.dir`` or one set
     with ``setCheckpointDir``), which on a cluster is shared storage that every
-    executor reaches.  Only when none is configured, as in a local run, a
-    fresh local folder is made and registered as the checkpoint folder.
+    executor reaches.  Without one, a local session gets a fresh local folder;
+    on a cluster that folder would exist on one machine only, so the job stops
+    with an error instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="geopulse-"))
+    if not configured:
+        if not is_single_machine(sc.master):
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder on shared storage: this job keeps intermediate "
+                f"tables there, and executors of {sc.master} cannot read a local folder of the driver"
+            )
+        configured = tempfile.mkdtemp(prefix="geopulse-")
+    sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether a Spark master URL runs everything inside the driver's own process."""
+    return master == "local" or master.startswith("local[")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared root for one job run."""
     return f"{shared_root(spark)}/geopulse/{purpose}/{uuid.uuid4().hex}"
 
 
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared root and read it back.
+
+    Cuts the lineage: later steps read the files, which survive the loss of
+    any executor, instead of computing ``df`` again.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Spread an input read as fewer splits than the cluster has cores.
 
