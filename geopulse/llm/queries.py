@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geopulse.llm import host_rules, language_mixture, near_duplicates, packing, quality_model, repeated_passages, source_mix, token_cache, top_scores, warc_archives
 from geopulse.llm.tokenization import Vocabulary
-from geopulse.tables import read_table, scratch_folder, shared_root, stage_table
+from geopulse.tables import read_table, scratch_folder, stage_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -37,10 +37,14 @@ def tokenizer_path(name: str) -> str:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes and tokens of every document, through a cache of counts kept by content."""
+    """Bytes and tokens of every document, through a cache of counts kept by content.
+
+    The cache is new for each run; a standing job passes a lasting folder to
+    ``token_cache.count_tokens`` and encodes only what it has not seen before.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     vocabulary = Vocabulary(spark, tokenizer_path(TOKENIZER_FILE))
-    counts = token_cache.count_tokens(docs, f"{shared_root(spark)}/geopulse/token-counts", vocabulary)
+    counts = token_cache.count_tokens(docs, scratch_folder(spark, "token-counts"), vocabulary)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
