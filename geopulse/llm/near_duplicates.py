@@ -7,17 +7,16 @@ round by one more place for every coordinate, and each coordinate is the smalles
 rank.  Classes that agree in all coordinates of a band are candidates, and every
 link is confirmed on the full shingle sets.
 
-Groups of copies can be huge, and components need far fewer links than pairs.  So
-the first pass confirms only a spanning forest of each band's classes, likeliest
-links first.  The second looks at what the confirmed links left apart: every
-candidate pair between different components is then confirmed, so none is missed.
-Bands with many classes are compared in blocks, spread over tasks.
+Only a spanning forest of each band's likely links is kept, never all its pairs: the
+forests of all bands tie together whatever any likely pair does.  Each tree is a group
+outside which none of its texts has a link, so every text travels once to where its
+group is compared exactly, and what comes back is again a forest of true links.  Large
+bands and groups are cut into blocks whose pairs are compared by different tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +37,10 @@ BANDS, ROWS = 24, 3
 COORDINATES = BANDS * ROWS
 # Pairs agreeing in fewer coordinates are below the threshold (5 standard deviations away).
 LEAST_EQUAL = 36
-# Classes of one band that are compared in one block.
-BLOCK = 500
+# Texts of one band, and of one group, that make a block.
+BAND_BLOCK, GROUP_BLOCK = 500, 1000
+BLOCK_SHINGLES = 1_500_000
+NO_LINKS = pa.record_batch({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -90,26 +91,20 @@ def sketch_texts(texts: list[str | None]) -> list[list]:
     return [list(map(len, sets)), digests, bands, marks]
 
 
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= SIMILAR_PERCENT * (len(a) + len(b) - both)
+def block_pairs(members: DataFrame) -> DataFrame:
+    """Rows with a number of ``blocks``, each given once for every pair of blocks (``low, high``) it belongs to."""
+    own = F.pmod(F.hash("id"), "blocks")
+    return members.withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    ).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other", "blocks")
 
 
 def crowded_bands(classes: DataFrame) -> DataFrame:
-    """Members of bands that several classes share, cut into blocks: ``band, low, high, own, id, marks``.
-
-    A band of many classes is split into blocks, and each pair of blocks is compared
-    once; a member goes to the pairs of its block.
-    """
+    """Members of bands that several classes share, in pairs of blocks: ``band, low, high, id, marks``."""
     slots = classes.select("id", F.explode("bands").alias("band"))
     crowded = slots.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    members = slots.join(crowded, "band").withColumn("own", F.pmod(F.hash("id"), blocks)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    )
-    return members.join(classes.select("id", "marks"), "id").select(
-        "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "marks"
-    )
+    members = slots.join(crowded.select("band", F.ceil(F.col("n") / BAND_BLOCK).alias("blocks")), "band")
+    return block_pairs(members).join(classes.select("id", "marks"), "id")
 
 
 def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +131,8 @@ def equal_coordinates(marks: np.ndarray) -> np.ndarray:
     return out
 
 
-def spanning_forest(equal: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Likeliest links that tie together whatever ``LEAST_EQUAL`` agreeing coordinates can."""
+def likely_forest(equal: np.ndarray) -> tuple[list[int], list[int]]:
+    """Links that tie together whatever pairs with ``LEAST_EQUAL`` agreeing coordinates do."""
     n = len(equal)
     best, parent, left = np.zeros(n, np.int16), np.zeros(n, np.int64), np.ones(n, bool)
     child, above = [], []
@@ -145,54 +140,65 @@ def spanning_forest(equal: np.ndarray, component: np.ndarray) -> tuple[np.ndarra
         at = int(np.where(left, best, -1).argmax())
         if best[at] >= LEAST_EQUAL:
             child.append(at)
-            above.append(parent[at])
+            above.append(int(parent[at]))
         left[at] = False
         closer = equal[at] > best
         best[closer], parent[closer] = equal[at][closer], at
-    return np.array(child, np.int64), np.array(above, np.int64)
+    return child, above
+
+
+def exact_forest(sets: list[np.ndarray]) -> tuple[list[int], list[int]]:
+    """Links between similar sets that tie together whatever all similar pairs do."""
+    sizes = np.array(list(map(len, sets)))
+    starts = np.cumsum(sizes) - sizes
+    names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    component, inside = np.arange(len(sets)), np.zeros(len(names), bool)
+    left, right = [], []
+    for at, own in enumerate(np.split(codes, starts[1:])):
+        if (component == component[at]).all():
+            break
+        inside[own] = True
+        both = np.add.reduceat(inside[codes], starts, dtype=np.int64)
+        inside[own] = False
+        similar = 100 * both >= SIMILAR_PERCENT * (sizes[at] + sizes - both)
+        others = np.flatnonzero(similar & (component != component[at]))
+        merged, first = np.unique(component[others], return_index=True)
+        left.extend([at] * len(merged))
+        right.extend(others[first].tolist())
+        component[np.isin(component, merged)] = component[at]
+    return left, right
+
+
+def links_in_groups(rows: DataFrame, keys: list[str], value: str, link: Callable[[list], tuple[list[int], list[int]]]) -> DataFrame:
+    """Distinct ``a, b`` that ``link`` finds among the ``value``s of rows with equal ``keys``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, keys):
+            if len(group) > 1:
+                a, b = link(group.column(value).to_pylist())
+                ids = group.column("id").to_numpy()
+                yield pa.record_batch({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])}) if a else NO_LINKS
 
+    ordered = rows.select(*keys, "id", value).repartition(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInArrow(run, "a long, b long").distinct()
 
-def pairs_apart(equal: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All likely pairs between different components."""
-    return np.nonzero(np.triu((equal >= LEAST_EQUAL) & (component[:, None] != component), 1))
 
+def likely_links(marks: list[bytes]) -> tuple[list[int], list[int]]:
+    return likely_forest(equal_coordinates(np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), COORDINATES)))
 
-def candidate_pairs(members: DataFrame, choose: Callable) -> DataFrame:
-    """Distinct pairs ``a < b`` that ``choose`` takes from each block pair of ``members`` (with ``component``)."""
-    keys = ["band", "low", "high"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in grouped(batches, keys):
-            component = group.column("component").to_numpy()
-            if len(group) < 2 or (choose is pairs_apart and (component == component[0]).all()):
-                continue
-            ids = group.column("id").to_numpy()
-            marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint8).reshape(len(group), COORDINATES)
-            a, b = choose(equal_coordinates(marks), component)
-            if len(a):
-                yield pa.record_batch({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
-
-    columns = members.select(*keys, "id", "marks", "component")
-    ordered = columns.repartition(*keys).sortWithinPartitions(*keys)
-    return ordered.mapInArrow(run, "a long, b long").distinct()
+def exact_links(texts: list[str]) -> tuple[list[int], list[int]]:
+    return exact_forest(list(map(shingle_set, texts)))
 
 
-def confirm_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose full shingle sets are similar; ``texts`` is ``id, text``."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = stage_table(texts.join(named, "id").dropDuplicates(["id"]), "compared-texts")
-    joined = pairs.join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"
+def likely_groups(classes: DataFrame, likely: DataFrame) -> DataFrame:
+    """Texts tied by likely links, cut into pairs of blocks: ``group, low, high, id``."""
+    nodes = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    groups = connected_components(nodes, likely.toDF("src", "dst")).withColumnRenamed("label", "group")
+    sized = groups.join(classes.select("id", "n_shingles"), "id")
+    blocks = sized.groupBy("group").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / GROUP_BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent = lru_cache(maxsize=64)(shingle_set)
-        for batch in batches:
-            texts = zip(batch.column("text_a"), batch.column("text_b"), strict=True)
-            linked = pa.array([similar(recent(a.as_py()), recent(b.as_py())) for a, b in texts], pa.bool_())
-            yield batch.select(["a", "b"]).filter(linked)
-
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return block_pairs(groups.join(blocks, "group"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -211,18 +217,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     numbered = sketches.where("id IS NOT NULL AND digest IS NOT NULL")
     classes = stage_table(
-        numbered.groupBy("digest").agg(F.min(F.struct("id", "bands", "marks")).alias("first")).select("digest", "first.*"),
+        numbered.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "bands", "marks")).alias("first"))
+        .select("digest", "first.*"),
         "shingle-classes",
     )
-    members = stage_table(crowded_bands(classes), "band-members")
-    forest = stage_table(candidate_pairs(members.withColumn("component", F.col("id")), spanning_forest), "likely-pairs")
-    links = stage_table(confirm_links(forest, texts), "links")
-    nodes = classes.select("id")
-    first = connected_components(nodes, links.toDF("src", "dst")).withColumnRenamed("label", "component")
-    apart = candidate_pairs(members.join(first, "id"), pairs_apart).join(forest, ["a", "b"], "left_anti")
-    more = stage_table(confirm_links(stage_table(apart, "pairs-apart"), texts), "links")
-    labels = connected_components(nodes, links.unionByName(more).toDF("src", "dst"))
-    component = classes.select("digest", "id").join(labels, "id").select("digest", F.col("label").alias("component"))
+    likely = stage_table(links_in_groups(crowded_bands(classes), ["band", "low", "high"], "marks", likely_links), "likely-links")
+    groups = stage_table(likely_groups(classes, likely), "likely-groups")
+    members = groups.select("id").distinct()
+    compared = stage_table(texts.join(members, "id").dropDuplicates(["id"]), "compared-texts")
+    links = stage_table(links_in_groups(groups.join(compared, "id"), ["group", "low", "high"], "text", exact_links), "links")
+    labels = connected_components(members, links.toDF("src", "dst"))
+    component = classes.select("digest", "id").join(labels, "id", "left").select(
+        "digest", F.coalesce("label", "id").alias("component")
+    )
     return sketches.select("id", "n_shingles", "digest").join(component, "digest", "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
