@@ -44,10 +44,10 @@ def ranking_value(day: Column | str, rank: Column | str, city: Column | str, cou
 
 
 # (A,B,N) with A, B, N optionally negative integers.
-HOTSPOT_VALUE_PATTERN = r"(?s)^\((-?\d+),(-?\d+),(-?\d+)\)$"
+HOTSPOT_VALUE_PATTERN = r"(?s)^\((-?\d+),(-?\d+),(-?\d+)\)\z"
 # (D,R,C,N): D before the first comma, R after it, N after the last comma,
 # C everything between the second and the last comma.
-RANKING_VALUE_PATTERN = r"(?s)^\(([^,]*),(-?\d+),(.*),(-?\d+)\)$"
+RANKING_VALUE_PATTERN = r"(?s)^\(([^,]*),(-?\d+),(.*),(-?\d+)\)\z"
 
 
 def parse_hotspot_value(value_text: Column | str) -> Column:

@@ -20,6 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A string that counts as a decimal number.
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+
 # JSON kinds reported by field_kind(), in a fixed order for reports.
 KINDS = ("absent", "null", "number", "string", "boolean", "object", "array")
 
@@ -65,4 +68,18 @@ def as_text(value: Column) -> Column:
 
 def as_double(value: Column) -> Column:
     """Lenient number of a present field as DOUBLE; 0.0 when not numeric."""
-    return F.coalesce(F.try_variant_get(value, "$", "double"), F.lit(0.0))
+    # The cast also takes Java spellings such as "48.1d" or "0x1p3".
+    text = F.try_variant_get(value, "$", "string")
+    usable = (_type_name(value) != "STRING") | text.rlike(DECIMAL_NUMBER)
+    return F.coalesce(F.when(usable, F.try_variant_get(value, "$", "double")), F.lit(0.0))
+
+
+def written_digits(value: Column, text: Column, key: str) -> Column:
+    """A number as the document writes it (``49.0``, ``1e400``); NULL for other values.
+
+    Parsed numbers lose trailing zeros and large exponents.  The last number under
+    ``key`` in the document is taken, if it is the parsed one.
+    """
+    written = F.regexp_extract(text, rf'(?s).*"{key}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    same = written.try_cast("double") == F.try_variant_get(value, "$", "double")
+    return F.when((field_kind(value) == "number") & same, written)

@@ -62,15 +62,15 @@ _FIELDS = {
     "_f_city": "$.venue.city",
     "_f_lat": "$.venue.lat",
     "_f_lon": "$.venue.lon",
+    "_f_country_digits": "$.venue.country",
+    "_f_city_digits": "$.venue.city",
 }
 _OBJECT = "_is_object"
 
 
 def _is_object_text(text: Column) -> Column:
-    # The parser flags arrays, scalars and broken text as corrupt but ignores
-    # content after a complete object; one object ends with its closing brace
-    # (JSON white space aside).  Trimming works from the end, so long
-    # documents are not scanned.
+    # One object ends with its closing brace, JSON white space aside.  Trimming
+    # works from the end, so long documents are not scanned.
     return F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
 
 
@@ -78,11 +78,14 @@ def _is_object_text(text: Column) -> Column:
 # subtrees and skips the rest of the document (descriptions can be long).
 # Missing keys come back as SQL NULL, JSON nulls as variant nulls, and a
 # repeated key keeps its last value.
-_DOCUMENT_SCHEMA = "struct<time: variant, venue: variant, _corrupt: string>"
+# The parser stops after a complete value, so each text is parsed as the first
+# element of an array that a marker closes: anything between the object and the
+# marker breaks the array or adds elements.
+_DOCUMENT_SCHEMA = "array<struct<time: variant, venue: variant, _end: int>>"
+_END_MARKER = ',{"_end":0}]'
 # Strict JSON: no single quotes or NaN/Infinity literals, as a standard parser.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowComments": "false",
@@ -101,9 +104,13 @@ def extract_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = _document_text(F.col(value_col))
-    doc = F.from_json(text, _DOCUMENT_SCHEMA, _JSON_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(_END_MARKER)), _DOCUMENT_SCHEMA, _JSON_OPTIONS)
+    doc = F.get(parsed, F.lit(0))
     venue = doc.getField("venue")
-    is_object = doc.isNotNull() & doc.getField("_corrupt").isNull() & _is_object_text(text)
+    is_object = F.coalesce(
+        (F.size(parsed) == 2) & doc.isNotNull() & F.get(parsed, F.lit(1)).getField("_end").isNotNull() & _is_object_text(text),
+        F.lit(False),
+    )
     fields = [
         is_object.alias(_OBJECT),
         doc.getField("time").alias("_f_time"),
@@ -112,6 +119,8 @@ def extract_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
         J.field(venue, "$.city").alias("_f_city"),
         J.field(venue, "$.lat").alias("_f_lat"),
         J.field(venue, "$.lon").alias("_f_lon"),
+        J.written_digits(J.field(venue, "$.country"), text, "country").alias("_f_country_digits"),
+        J.written_digits(J.field(venue, "$.city"), text, "city").alias("_f_city_digits"),
     ]
     # The struct is built in a projection, where common subexpressions are
     # shared; inside the generator itself each field would parse again.
@@ -145,8 +154,8 @@ def _rules():
         .otherwise(F.lit(VALID))
     )
     values = {
-        "country": F.upper(J.as_text(country_f)),
-        "city": F.lower(J.as_text(city_f)),
+        "country": F.upper(F.coalesce("_f_country_digits", J.as_text(country_f))),
+        "city": F.lower(F.coalesce("_f_city_digits", J.as_text(city_f))),
         "lat": J.as_double(lat_f),
         "lon": J.as_double(lon_f),
         # Only in range may the time be turned into a timestamp.

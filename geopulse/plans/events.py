@@ -20,7 +20,7 @@ from geopulse.functions.regions import UNKNOWN_CONTINENT, is_european
 from geopulse.functions.timefmt import MILLIS_PER_DAY, day_label, millis_between, utc_day, utc_day_number
 from geopulse.operators import counts, geo, ordered, ranking, validate
 from geopulse.sources.topics import read_topic
-from geopulse.tables import read_table, spread_small_input, table_path
+from geopulse.tables import read_table, spread_input, table_path
 
 EVENTS = "event_records"
 REGIONS = "country_regions"
@@ -45,7 +45,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 def event_records(spark: SparkSession, folder: str) -> DataFrame:
     """The event log as topic records (key and value bytes)."""
     prepare(spark)
-    return spread_small_input(read_topic(spark, table_path(folder, EVENTS)), ["partition", "offset"])
+    return spread_input(read_topic(spark, table_path(folder, EVENTS)), ["partition", "offset"])
 
 
 def clean_event_table(spark: SparkSession, folder: str) -> DataFrame:

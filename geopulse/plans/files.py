@@ -18,7 +18,7 @@ from geopulse.functions import codecs
 from geopulse.operators import validate
 from geopulse.plans import events as E
 from geopulse.sources.lines import is_blank, read_lines, strip_line_noise
-from geopulse.tables import read_table, spread_small_input
+from geopulse.tables import read_table, spread_input
 
 LINES = "event_lines"
 
@@ -26,7 +26,7 @@ LINES = "event_lines"
 def event_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The staged landing lines table ``file, line_no, value``."""
     E.prepare(spark)
-    return spread_small_input(read_table(spark, folder, LINES), ["file", "line_no"])
+    return spread_input(read_table(spark, folder, LINES), ["file", "line_no"])
 
 
 def _drop_trailing_cr(v):

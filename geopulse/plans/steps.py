@@ -145,11 +145,13 @@ def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     ).trigger(availableNow=True).start()
     query.awaitTermination()
     rows = [
-        (p["batchId"], p.get("eventTime", {}).get("watermark"), p.get("numInputRows", 0))
+        (p["batchId"], p.get("eventTime", {}).get("watermark"), p.get("eventTime", {}).get("max"), p.get("numInputRows", 0))
         for p in query.recentProgress
     ]
-    return spark.createDataFrame(rows, "batch_id long, watermark string, input_rows long").select(
-        "batch_id", F.to_timestamp("watermark").alias("watermark"), "input_rows"
+    # Progress reports the watermark a batch began with; its latest event moves it.
+    reached = F.to_timestamp("latest") - F.expr(f"INTERVAL {P.WATERMARK_DELAY}")
+    return spark.createDataFrame(rows, "batch_id long, began string, latest string, input_rows long").select(
+        "batch_id", F.greatest(F.to_timestamp("began"), reached).alias("watermark"), "input_rows"
     )
 
 
@@ -224,7 +226,10 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     halves = tuple(h.drop("_t") for h in (records.where(F.col("_t") <= cut), records.where(F.col("_t") > cut)))
     for number, half in enumerate(halves, 1):
         half.write.mode("append").parquet(source)
-        wm = P.with_event_time_watermark(P.clean_stream(_part_stream(spark, source)))
+        # Each run takes all new files in one micro-batch: they are not in log order,
+        # so taking them one by one would close days before their events arrive.
+        E.prepare(spark)
+        wm = P.with_event_time_watermark(P.clean_stream(spark.readStream.schema(TOPIC_SCHEMA).parquet(source)))
         P.start_rankings(wm, sink, run.checkpoint("rankings"), available_now=True).awaitTermination()
         if number == 1:
             try:

@@ -22,7 +22,7 @@ from geopulse.plans.published import decode_ranking_records
 from geopulse.sources.topics import exact_glob, read_topic_stream
 from geopulse.streaming import pipelines as P
 from geopulse.streaming.sinks import RecordSink, latest_per_key
-from geopulse.tables import scratch_folder, table_path
+from geopulse.tables import scratch_folder, spread_input, table_path
 
 LINES_SCHEMA = T.StructType(
     [T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("value", T.StringType())]
@@ -50,14 +50,9 @@ def new_run(spark: SparkSession, job: str) -> RunFolders:
 
 
 def record_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The event-log table read as a stream, each micro-batch spread over the cores.
-
-    A table folder holds few files, so without spreading the parse of a
-    micro-batch would run in as many tasks as there are row groups.
-    """
+    """The event-log table read as a stream."""
     E.prepare(spark)
-    cores = spark.sparkContext.defaultParallelism
-    return read_topic_stream(spark, table_path(folder, E.EVENTS), min_partitions=cores)
+    return spread_input(read_topic_stream(spark, table_path(folder, E.EVENTS)))
 
 
 def clean_record_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +63,7 @@ def clean_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events of the staged landing lines read as a stream."""
     E.prepare(spark)
     lines = spark.readStream.schema(LINES_SCHEMA).parquet(exact_glob(table_path(folder, FL.LINES)))
-    return FL.clean_lines(lines.repartition(spark.sparkContext.defaultParallelism))
+    return FL.clean_lines(spread_input(lines))
 
 
 def _wait(*queries) -> None:

@@ -88,9 +88,8 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *, format: s
     ``startingOffsets`` defaults to ``earliest``.  Files: new Parquet files of
     topic records landing under ``path`` are read in arrival order.
 
-    ``min_partitions`` spreads each micro-batch over at least that many tasks
-    before parsing: Kafka splits offset ranges itself (``minPartitions``); a
-    file stream of few, large files is repartitioned (one shuffle per batch).
+    ``min_partitions`` has Kafka split its offset ranges into at least that many
+    tasks; files are read in their own splits.
     ``group_id_prefix`` names the Kafka consumer groups; Spark still gives
     every query its own group, so two outputs never share offsets.
     """
@@ -105,8 +104,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *, format: s
         return spark.readStream.format("kafka").options(**opts).load()
     if max_files_per_trigger is not None:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    stream = spark.readStream.schema(TOPIC_SCHEMA).options(**opts).format(format).load(exact_glob(path))
-    return stream.repartition(min_partitions) if min_partitions else stream
+    return spark.readStream.schema(TOPIC_SCHEMA).options(**opts).format(format).load(exact_glob(path))
 
 
 def write_topic(df: DataFrame, target: str, *, topic: str | None = None, format: str = "parquet",

@@ -44,8 +44,9 @@ def upsert_table(new_rows: DataFrame, path: str, key: Sequence[str], partition_b
     old_in_touched = old.join(touched, partition_by, "left_semi")
     kept = old_in_touched.join(staged.select(*key).distinct(), list(key), "left_anti")
     merged = staged.unionByName(kept).checkpoint()
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    merged.repartition(partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        partition_by
+    ).parquet(path)
     return merged
 
 

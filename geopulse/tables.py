@@ -20,6 +20,10 @@ JOB_SETTINGS = {
 }
 
 
+# Session setting for small inputs, see ``spread_input``.
+INPUT_PARTITIONS = "spark.geopulse.inputPartitions"
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` (one Parquet file or folder) under ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -96,19 +100,16 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread an input read as fewer splits than the cluster has cores.
+def spread_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``df`` as its scan splits it, or in the number of partitions that INPUT_PARTITIONS asks for.
 
-    Parsing raw documents is CPU-bound, so a small input stored as one file
-    and row group would otherwise run on one or two cores.  Large inputs have
-    far more splits than cores and pass through untouched (no shuffle).
-    With ``keys`` (a unique key, such as a log position) rows are hashed on
-    it, which needs no sort to stay deterministic when a task is retried.
+    Parsing runs in the scan's own splits by default, without a shuffle.  A small
+    table stored as one file parses faster when a session sets the number of its
+    cores.  With ``keys`` (a unique key) rows are dealt by hash, which a retried task
+    repeats without sorting.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if input_splits(df) < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions), *(keys or [])) if partitions else df
 
 
 def input_splits(df: DataFrame) -> int:

@@ -139,3 +139,18 @@ def test_document_parsed_in_one_projection(spark, sf001):
     parsing = [n for n in nodes if "from_json" in n or "parseJson" in n]
     assert len(parsing) == 1
     assert parsing[0].lstrip("* ").startswith("Project") or "Project [" in parsing[0][:40]
+
+
+def test_odd_documents_follow_the_rules(spark):
+    """Made-up documents with content after the object, numbers as names and number-like strings."""
+    event = '{"time":1740000000000,"venue":{"country":"de","city":%s,"lat":%s,"lon":"11.5"}}'
+    good = event % ('"x"', "48")
+    broken = [good + good, good + ",{}", good + " junk}", good + "],[" + good, "[" + good + "]", good[:-1]]
+    cases = {event % (city, lat): (name, number) for city, name, lat, number in [
+        ("49.0", "49.0", "1", 1.0), ("1.50", "1.50", '"48.1d"', 0.0), ("1e400", "1e400", '"5f"', 0.0), ("7", "7", '"0x1p3"', 0.0),
+        ("null", "null", '" 48.1"', 48.1), ("[1]", "", "true", 1.0),
+    ]}
+    rows = validate.assess_events(spark.createDataFrame([(v, v) for v in [*broken, *cases]], "id string, value string")).collect()
+    got = {r.id: r for r in rows}
+    assert {got[v].reason for v in broken} == {"not_json"}
+    assert {v: (got[v].city, got[v].lat) for v in cases} == cases
