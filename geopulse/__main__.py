@@ -14,10 +14,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from geopulse.plans import analysis, events, files, published, streams
+from geopulse.plans import analysis, events, files, published, refresh, streams
+from geopulse.sources.topics import read_topic_stream, write_topic
+from geopulse.streaming import pipelines
+from geopulse.streaming.sinks import RecordSink
 from geopulse.tables import build_session, table_path
 
-_JOB_MODULES = (events, files, published, analysis, streams)
+_JOB_MODULES = (events, files, published, refresh, analysis, streams)
 
 
 def batch_jobs() -> dict:
@@ -67,11 +70,27 @@ def main(argv=None) -> None:
     load.add_argument("--target", default=None)
     load.add_argument("--topic", default=None)
     load.add_argument("--kafka-servers", default=None)
+    load.add_argument("--only-missing", action="store_true", help="leave out lines that the log already holds")
+
+    pub = sub.add_parser("publish", help="run a job that encodes records and write them to a topic or folder")
+    pub.add_argument("name", choices=["publish_hotspots", "publish_rankings"])
+    pub.add_argument("--tables", required=True)
+    pub.add_argument("--target", required=True, help="folder, or topic name with Kafka")
+    pub.add_argument("--kafka-servers", default=None)
+
+    ref = sub.add_parser("refresh", help="update the stored rankings from the records that arrived since the last run")
+    ref.add_argument("--tables", default=None, help="folder with event_records (file source)")
+    ref.add_argument("--topic", default="geo-events")
+    ref.add_argument("--group", default=None, help="prefix of the Kafka consumer groups")
+    ref.add_argument("--kafka-servers", default=None)
+    ref.add_argument("--state", required=True, help="folder of the stored rankings and of what earlier runs counted")
+    ref.add_argument("--rankings", required=True, help="folder, or topic name with Kafka")
 
     st = sub.add_parser("streams", help="start the hotspot and ranking streams")
     st.add_argument("--tables", default=None, help="folder with event_records (file source)")
     st.add_argument("--landing", default=None, help="folder of landing JSON-line files to read as they land")
     st.add_argument("--topic", default="geo-events")
+    st.add_argument("--group", default=None, help="prefix of the Kafka consumer groups")
     st.add_argument("--kafka-servers", default=None)
     st.add_argument("--staging", required=True)
     st.add_argument("--hotspots", required=True, help="folder, or topic name with Kafka")
@@ -96,15 +115,25 @@ def main(argv=None) -> None:
     elif args.command == "load":
         fmt = "kafka" if args.kafka_servers else "parquet"
         files.load_files_to_log(spark, args.input, args.target, format=fmt, topic=args.topic,
-                                options=_kafka_options(args))
+                                options=_kafka_options(args), only_missing=args.only_missing)
+    elif args.command == "publish":
+        fmt = "kafka" if args.kafka_servers else "parquet"
+        write_topic(batch_jobs()[args.name](spark, args.tables), args.target, topic=args.target, format=fmt,
+                    options=_kafka_options(args))
+    elif args.command == "refresh":
+        if args.kafka_servers:
+            source = {"format": "kafka", "options": {**_kafka_options(args), "subscribe": args.topic},
+                      "group_id_prefix": args.group}
+            sink = RecordSink(format="kafka", topic=args.rankings, options=_kafka_options(args))
+        else:
+            source = {"path": table_path(args.tables, events.EVENTS)}
+            sink = RecordSink(path=args.rankings)
+        refresh.refresh_from_stream(read_topic_stream(spark, **source), args.state, sink)
     else:
-        from geopulse.sources.topics import read_topic_stream
-        from geopulse.streaming import pipelines
-        from geopulse.streaming.sinks import RecordSink
-
         events.prepare(spark)
         if args.kafka_servers:
-            records = read_topic_stream(spark, format="kafka", options={**_kafka_options(args), "subscribe": args.topic})
+            records = read_topic_stream(spark, format="kafka", options={**_kafka_options(args), "subscribe": args.topic},
+                                        group_id_prefix=args.group)
             hot = RecordSink(format="kafka", topic=args.hotspots, options=_kafka_options(args))
             ranks = RecordSink(format="kafka", topic=args.rankings, options=_kafka_options(args))
         elif args.landing:

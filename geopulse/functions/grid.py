@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 MUNICH_LAT_STEP = 0.009
 MUNICH_LON_STEP = 0.0134
 
+EARTH_RADIUS_KM = 6371.0
+
 _INT_MIN = -2147483648.0
 _INT_MAX = 2147483647.0
 
@@ -46,6 +48,13 @@ def cell_of(lat: Column | str, lon: Column | str, lat_step=MUNICH_LAT_STEP, lon_
     return cell_key(bucket(lat, lat_step), bucket(lon, lon_step))
 
 
+def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """Distance in kilometres between two positions in degrees, on a sphere."""
+    a, b = F.radians(lat_a), F.radians(lat_b)
+    half = F.sin((a - b) / 2) ** 2 + F.cos(a) * F.cos(b) * F.sin((F.radians(lon_a) - F.radians(lon_b)) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
 def cell_lat_bucket(cell: Column | str) -> Column:
     """The integer latitude bucket of a cell text."""
     return F.split(_as_column(cell), ",").getItem(0).cast("int")

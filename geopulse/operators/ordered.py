@@ -2,184 +2,86 @@
 
 Running counts per key and "greatest value earlier in log order" need a total
 order.  A plain window would send a whole key (or, for a global order, the
-whole table) through one task.  Instead the order is cut into ``blocks`` of
-about equal size at sampled quantiles of the leading order column:
-
-1. each row gets its block (a JVM bucketizer over at most ``blocks - 1``
-   boundaries, collected once from an approximate quantile sketch);
-2. a small per-block (or per key and block) summary gives every block the
-   total of the blocks before it;
-3. within a block a window adds the row's local position.
-
-One shuffle of the rows, balanced even when one key holds a third of them,
-plus aggregates whose size is bounded by the number of blocks (times keys).
-The number of blocks grows with the rows (about two million rows per block,
-at most twenty thousand blocks).
+whole table) through one task.  Instead the rows are sorted across the cluster:
+
+1. range partitioning by the full order cuts them into blocks of about equal
+   size; no two rows share every order column, so no key, time or other tie is
+   too large to be cut;
+2. a small summary per block carries what later blocks need to know;
+3. each row adds its own position or neighbours within its block.
+
+The rows are checkpointed before they are sorted, so documents are parsed once,
+and again with their block numbers, so a recomputed task cannot number them anew.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Blocks grow with the rows so each holds about ROWS_PER_BLOCK of them, within
-# [MIN_BLOCKS, MAX_BLOCKS]; the cap bounds the boundary list every task
-# carries and the per-block prefix table that is broadcast.
-MIN_BLOCKS = 64
-MAX_BLOCKS = 20_000
-ROWS_PER_BLOCK = 2_000_000
-DEFAULT_BLOCKS = None
-
-
-def block_count(rows: float) -> int:
-    """Number of blocks for ``rows`` rows."""
-    return int(min(MAX_BLOCKS, max(MIN_BLOCKS, math.ceil(rows / ROWS_PER_BLOCK))))
+from geopulse.tables import shared_root
 
 
-def add_blocks(df: DataFrame, order_value: str, blocks: int | None = DEFAULT_BLOCKS, out: str = "_block",
-               boundary_source: DataFrame | None = None, source_fraction: float = 1.0) -> DataFrame:
-    """Add ``out`` (INT), the block of each row by the numeric ``order_value``.
+def sorted_blocks(df: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
+    """``df`` with its ``_block`` and ``_position``, both growing along ``order``.
 
-    Boundaries are approximate quantiles, so blocks are balanced by row count;
-    rows with equal ``order_value`` always share a block, and blocks follow
-    the order of ``order_value``.  ``boundary_source`` (a DataFrame with the
-    same ``order_value`` column, such as a sample or a cheaper scan) supplies
-    the quantiles instead of ``df``; it affects balance only, never results.
-    Without ``blocks`` the source's rows, scaled by ``source_fraction`` when
-    it is a sample, decide the count (see block_count).
+    ``blocks`` defaults to the session's shuffle partitions.  Positions of one
+    block are consecutive; they jump from block to block.
     """
-    source = df if boundary_source is None else boundary_source
-    source = source.where(F.col(order_value).isNotNull())
-    if blocks is None:
-        rows = source.count()
-        blocks = block_count(rows / source_fraction) if rows else 1
-    # An empty source yields no quantiles, hence one block.
-    probs = [i / blocks for i in range(1, blocks)]
-    cuts = source.approxQuantile(order_value, probs, 1.0 / (4 * blocks)) if probs else []
-    if not cuts:
-        return df.withColumn(out, F.lit(0))
-    splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
-    tmp = f"{out}_d"
-    staged = df.withColumn(tmp, F.col(order_value).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(staged)
-    return bucketed.withColumn(out, F.col(out).cast("int")).drop(tmp)
-
-
-def _lead_value(df: DataFrame, col: str):
-    first = F.col(col)
-    return F.unix_micros(first) if dict(df.dtypes)[col].startswith("timestamp") else first
-
-
-def _boundaries(source: DataFrame | None, col: str, lead: str) -> DataFrame | None:
-    if source is None:
-        return None
-    return source.select(_lead_value(source, col).alias(lead))
-
-
-def _same_columns(df: DataFrame, keys: Sequence[str]):
-    """An aggregate over every non-key column of ``df``.
-
-    Both branches that read a shuffled DataFrame (a summary and a join back)
-    then need the same columns, so column pruning leaves the two exchanges
-    identical and the planner runs the shuffle, and everything below it,
-    once instead of twice.
-    """
-    rest = [c for c in df.columns if c not in keys]
-    total = F.lit(0)
-    for c in rest:
-        total = total + F.count(c)
-    return total.alias("_touch")
-
-
-# Counts are never negative, so filtering on ``_touch >= 0`` keeps every group
-# while keeping the aggregate (and the columns it reads) in the plan.
-
-
-def running_count(df: DataFrame, key: str, order: Sequence[str], blocks: int | None = DEFAULT_BLOCKS,
-                  out: str = "running_count", boundary_source: DataFrame | None = None,
-                  source_fraction: float = 1.0) -> DataFrame:
-    """Each row's 1-based position within its ``key`` in ``order``.
-
-    ``order[0]`` must be numeric or a timestamp; the rest break ties.
-    ``boundary_source`` may hold ``order[0]`` for rows that represent ``df``
-    (e.g. a sample) to find block boundaries without a second full pass.
-    """
-    lead = "_order_value"
-    staged = add_blocks(df.withColumn(lead, _lead_value(df, order[0])), lead, blocks,
-                        boundary_source=_boundaries(boundary_source, order[0], lead),
-                        source_fraction=source_fraction).drop(lead)
-    # One exchange of the rows; the block counts and the join read the same
-    # shuffle output (the planner reuses the identical exchange).
-    shuffled = staged.repartition(key, "_block")
-    per_block = shuffled.groupBy(key, "_block").agg(
-        F.count(F.lit(1)).alias("_n"), _same_columns(shuffled, [key, "_block"])
-    ).where(F.col("_touch") >= 0).drop("_touch")
-    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    # A left join adds no inferred not-null filter below the shared exchange.
-    joined = shuffled.join(offsets, [key, "_block"], "left")
-    local = Window.partitionBy(key, "_block").orderBy(*order)
-    return joined.withColumn(out, (F.row_number().over(local) + F.col("_before")).cast("long")).drop(
-        "_before", "_block"
+    shared_root(df.sparkSession)
+    rows = df.checkpoint()
+    ranged = rows.repartitionByRange(blocks, *order) if blocks else rows.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_block"), F.monotonically_increasing_id().alias("_position")
+    ).checkpoint()
+
+
+def running_count(df: DataFrame, key: str, order: Sequence[str], blocks: int | None = None,
+                  out: str = "running_count") -> DataFrame:
+    """Each row's 1-based position within its ``key`` in ``order``."""
+    rows = sorted_blocks(df, [key, *order], blocks)
+    # A key fills consecutive blocks, so there are at most keys + blocks summaries.
+    per_block = rows.groupBy(F.col(key).alias("_key"), F.col("_block").alias("_of")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_position").alias("_first")
     )
+    earlier = Window.partitionBy("_key").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_block.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    joined = rows.join(starts, (F.col("_block") == F.col("_of")) & F.col(key).eqNullSafe(F.col("_key")))
+    return joined.withColumn(out, F.col("_before") + F.col("_position") - F.col("_first") + 1).select(*df.columns, out)
 
 
-def greatest_before(df: DataFrame, value: str, order: Sequence[str], blocks: int | None = DEFAULT_BLOCKS,
-                    out: str = "greatest_before", boundary_source: DataFrame | None = None,
-                    source_fraction: float = 1.0) -> DataFrame:
-    """Add the greatest ``value`` among rows strictly earlier in ``order``.
-
-    NULL for the first row.  ``order[0]`` must be numeric or a timestamp;
-    ``boundary_source`` as in running_count.
-    """
-    lead = "_order_value"
-    staged = add_blocks(df.withColumn(lead, _lead_value(df, order[0])), lead, blocks,
-                        boundary_source=_boundaries(boundary_source, order[0], lead),
-                        source_fraction=source_fraction).drop(lead)
-    shuffled = staged.repartition("_block")
-    block_max = (
-        shuffled.groupBy("_block").agg(F.max(value).alias("_bmax"), _same_columns(shuffled, ["_block"]))
-        .where(F.col("_touch") >= 0).drop("_touch")
-    )
+def greatest_before(df: DataFrame, value: str, order: Sequence[str], blocks: int | None = None,
+                    out: str = "greatest_before") -> DataFrame:
+    """Add the greatest ``value`` among rows strictly earlier in ``order`` (NULL for the first row)."""
+    rows = sorted_blocks(df, order, blocks)
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per block: a window over at most ``blocks`` rows, broadcast back.
-    prefix = block_max.withColumn("_prior", F.max("_bmax").over(earlier)).drop("_bmax")
-    joined = shuffled.join(F.broadcast(prefix), "_block", "left")
-    local = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local_max = F.max(value).over(local)
-    both = F.greatest(local_max, F.col("_prior"))
-    return joined.withColumn(out, both).drop("_prior", "_block")
+    # One row per block, whatever the input: a short window, broadcast back.
+    prior = rows.groupBy("_block").agg(F.max(value).alias("_greatest")).select(
+        "_block", F.max("_greatest").over(earlier).alias("_prior")
+    )
+    local = Window.partitionBy("_block").orderBy("_position").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.join(F.broadcast(prior), "_block").withColumn(
+        out, F.greatest(F.max(value).over(local), F.col("_prior"))
+    ).select(*df.columns, out)
 
 
 def previous_value(df: DataFrame, key: str | Sequence[str], order: Sequence[str], value: str,
-                   blocks: int | None = DEFAULT_BLOCKS, out: str = "previous",
-                   boundary_source: DataFrame | None = None, source_fraction: float = 1.0) -> DataFrame:
+                   blocks: int | None = None, out: str = "previous") -> DataFrame:
     """Add ``value`` of the row just before each row within its key, in ``order``.
 
-    NULL for a key's first row.  Like running_count, the order is cut into
-    quantile blocks so one long series never runs in one task: the last value
-    of each (key, block) feeds the first row of the key's next non-empty block.
-    ``order`` must be a total order within a key; ``order[0]`` numeric or a
-    timestamp.
+    NULL for a key's first row.  Rows are sorted by key and ``order``, so the row
+    before is the neighbour, or the last row of the block before.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    lead = "_order_value"
-    staged = add_blocks(df.withColumn(lead, _lead_value(df, order[0])), lead, blocks,
-                        boundary_source=_boundaries(boundary_source, order[0], lead),
-                        source_fraction=source_fraction).drop(lead)
-    shuffled = staged.repartition(*keys, "_block")
-    last_of_block = shuffled.groupBy(*keys, "_block").agg(
-        F.max_by(F.col(value), F.struct(*order)).alias("_block_last"), _same_columns(shuffled, [*keys, "_block"])
-    ).where(F.col("_touch") >= 0).drop("_touch")
-    earlier = Window.partitionBy(*keys).orderBy("_block")
-    carried = last_of_block.withColumn("_carry", F.lag("_block_last").over(earlier)).drop("_block_last")
-    joined = shuffled.join(carried, [*keys, "_block"], "left")
-    local = Window.partitionBy(*keys, "_block").orderBy(*order)
-    first_in_block = F.row_number().over(local) == 1
-    return joined.withColumn(
-        out, F.when(first_in_block, F.col("_carry")).otherwise(F.lag(value).over(local))
-    ).drop("_carry", "_block")
+    rows = sorted_blocks(df, [*keys, *order], blocks)
+    row = F.struct(*keys, F.col(value).alias("_value"))
+    last = rows.groupBy("_block").agg(F.max_by(row, "_position").alias("_last"))
+    carried = last.select("_block", F.lag("_last").over(Window.orderBy("_block")).alias("_carried"))
+    local = Window.partitionBy("_block").orderBy("_position")
+    neighbour = F.when(F.row_number().over(local) == 1, F.col("_carried")).otherwise(F.lag(row).over(local))
+    joined = rows.join(F.broadcast(carried), "_block").withColumn("_neighbour", neighbour)
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col("_neighbour")[k]) for k in keys])
+    return joined.withColumn(out, F.when(same_key, F.col("_neighbour._value"))).select(*df.columns, out)

@@ -2,7 +2,8 @@
 
 Every function takes a session and the folder holding the named tables
 (``event_records``, ``country_regions``, ``watch_cities`` ...) and returns a
-lazy DataFrame; nothing is collected.  The jobs share one pipeline:
+DataFrame; nothing is collected.  Jobs that need an order sort and checkpoint
+their rows when called, the others are lazy.  They share one pipeline:
 
     topic records -> decode + validate + normalise (one JSON parse per record)
                   -> place filters / cells / continent -> counts -> rankings
@@ -20,7 +21,7 @@ from geopulse.functions.regions import UNKNOWN_CONTINENT, is_european
 from geopulse.functions.timefmt import MILLIS_PER_DAY, day_label, millis_between, utc_day, utc_day_number
 from geopulse.operators import counts, geo, ordered, ranking, validate
 from geopulse.sources.topics import read_topic
-from geopulse.tables import read_table, spread_input, table_path
+from geopulse.tables import read_table, shared_root, spread_input, table_path
 
 EVENTS = "event_records"
 REGIONS = "country_regions"
@@ -32,9 +33,6 @@ RANKING_COLUMNS = ["day", "rank", "city", "event_count"]
 # One-hour event-time watermark of the streaming ranking.
 WATERMARK_DELAY_MS = 3_600_000
 
-# Share of records parsed to place block boundaries of ordered jobs.
-BOUNDARY_SAMPLE = 0.05
-
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Session settings the parsers need (repeated JSON keys keep the last value)."""
@@ -130,6 +128,39 @@ def invalid_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     return clean_event_table(spark, folder).where(bad).select("partition", "offset", "lat", "lon")
 
 
+def far_from_their_city(clean: DataFrame, distance_km: float = 100.0, min_events: int = 3) -> DataFrame:
+    """Events more than ``distance_km`` from the median position of their country and city.
+
+    The median latitude and longitude are exact: events are sorted across the
+    cluster and the middle one or two of each city picked by position, so a city of
+    any size needs no task of its own.  Cities of fewer than ``min_events`` are left out.
+    """
+    shared_root(clean.sparkSession)
+    events = clean.checkpoint()
+    place = ["country", "city"]
+    sizes = counts.count_by(events, place, "_events").where(F.col("_events") >= min_events)
+    axes = events.select(F.explode(F.array(*[
+        F.struct(F.struct(*place, F.lit(axis).alias("axis")).alias("of"), F.col(axis).alias("degrees"))
+        for axis in ("lat", "lon")
+    ])).alias("_a")).select("_a.*")
+    placed = ordered.running_count(axes, "of", ["degrees"], out="_nth").select("of.*", "degrees", "_nth")
+    middle = F.col("_nth").isin(F.expr("(_events + 1) div 2"), F.expr("_events div 2 + 1"))
+    centres = placed.join(sizes, place).where(middle).groupBy(*place).agg(
+        F.avg(F.when(F.col("axis") == "lat", F.col("degrees"))).alias("_lat"),
+        F.avg(F.when(F.col("axis") == "lon", F.col("degrees"))).alias("_lon"),
+    )
+    return events.join(centres, place).withColumn(
+        "distance_km", grid.great_circle_km("lat", "lon", "_lat", "_lon")
+    ).where(F.col("distance_km") > distance_km).drop("_lat", "_lon")
+
+
+def mislocated_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events with possible coordinates that lie far from their city's other events."""
+    clean = clean_events(spark, folder).drop("event_time")
+    usable = clean.where(~geo.implausible_position() & ~F.col("city").isin("", "null"))
+    return far_from_their_city(usable).select("partition", "offset", "country", "city", "lat", "lon", "distance_km")
+
+
 def events_with_continent(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events with the continent of their country from the lookup table."""
     clean = clean_event_table(spark, folder)
@@ -173,6 +204,25 @@ def weekly_top_cities(spark: SparkSession, folder: str) -> DataFrame:
     return top.select(day_label(F.col("_week") * 7).alias("week_start"), "rank", "city", "event_count")
 
 
+def rising_cities(spark: SparkSession, folder: str, k: int = ranking.TOP_K) -> DataFrame:
+    """Per UTC day, the ``k`` European cities that gained most events over the week before.
+
+    Each daily count is added to the 14 days whose two weeks hold it, so only counts
+    are multiplied, never events.
+    """
+    events = european(clean_event_table(spark, folder))
+    daily = counts.count_by(counts.with_day(events), ["day_number", "city"])
+    spread = daily.select("day_number", "city", "event_count", F.explode(F.sequence(F.lit(0), F.lit(13))).alias("_ago"))
+    weeks = spread.groupBy((F.col("day_number") + F.col("_ago")).alias("_day"), "city").agg(
+        F.sum(F.when(F.col("_ago") < 7, F.col("event_count")).otherwise(0)).alias("events_7_days"),
+        F.sum(F.when(F.col("_ago") >= 7, F.col("event_count")).otherwise(0)).alias("previous_7_days"),
+    )
+    growing = weeks.withColumn("_growth", F.col("events_7_days") - F.col("previous_7_days")).where("_growth > 0")
+    days = daily.select(F.col("day_number").alias("_day")).distinct()
+    top = ranking.top_k(growing.join(days, "_day", "left_semi"), ["_day"], k, score="_growth")
+    return top.select(day_label("_day").alias("day"), "rank", "city", "events_7_days", "previous_7_days")
+
+
 def daily_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Munich events per grid cell and UTC day."""
     return counts.daily_counts(munich_cells(clean_event_table(spark, folder)), ["cell"])
@@ -201,12 +251,7 @@ def global_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
 def running_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each Munich event with its cell's running count in event-time order."""
     events = munich_cells(clean_event_table(spark, folder)).select("partition", "offset", "cell", "event_time")
-    records = event_records(spark, folder).drop("key", "topic", "timestampType")
-    sample = validate.clean_events(records.sample(BOUNDARY_SAMPLE, seed=17)).select("event_time")
-    # The record count (read from file footers, no parsing) bounds the event count.
-    blocks = ordered.block_count(read_topic(spark, table_path(folder, EVENTS)).count())
-    ranked = ordered.running_count(events, "cell", ["event_time", "partition", "offset"], blocks=blocks,
-                                   boundary_source=sample)
+    ranked = ordered.running_count(events, "cell", ["event_time", "partition", "offset"])
     return ranked.select("partition", "offset", "cell", "running_count")
 
 
@@ -365,22 +410,17 @@ def city_hotspots_deduped(spark: SparkSession, folder: str) -> DataFrame:
 # Lateness against a one-hour watermark
 
 
-def judge_lateness(clean: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
-                   log_times: DataFrame | None = None, prior_ms: int | None = None) -> DataFrame:
+def judge_lateness(clean: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, prior_ms: int | None = None) -> DataFrame:
     """Add ``late`` and ``behind_ms`` judged in log order.
 
     W is the greatest event time among clean events strictly earlier in log
     order (timestamp, partition, offset).  An event is late when its UTC day
     ends at or before W minus the delay; the window closed before it arrived.
-    ``log_times`` (record ``timestamp`` of the raw log, a cheap one-column
-    scan) places the log-order blocks without parsing twice.  Every column of
-    ``clean`` crosses the block shuffle, so pass only the ones needed.  ``prior_ms``
-    is the greatest event time of events logged before ``clean`` (earlier
+    Every column of ``clean`` is sorted with it, so pass only the ones needed.  ``prior_ms`` is the greatest event time of events logged before ``clean`` (earlier
     micro-batches of a stream).
     """
     staged = clean.withColumn("_et_ms", F.unix_millis("event_time"))
-    with_w = ordered.greatest_before(staged, "_et_ms", ["timestamp", "partition", "offset"], out="_w",
-                                     boundary_source=log_times)
+    with_w = ordered.greatest_before(staged, "_et_ms", ["timestamp", "partition", "offset"], out="_w")
     if prior_ms is not None:
         with_w = with_w.withColumn("_w", F.greatest(F.col("_w"), F.lit(prior_ms)))
     day_end = (F.floor(F.col("_et_ms") / MILLIS_PER_DAY) + 1) * MILLIS_PER_DAY
@@ -388,21 +428,17 @@ def judge_lateness(clean: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
     return with_w.withColumn("late", late).withColumn("behind_ms", F.col("_w") - F.col("_et_ms")).drop("_w", "_et_ms")
 
 
-def _log_times(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic(spark, table_path(folder, EVENTS)).select("timestamp")
-
-
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events a one-hour watermark would drop from their daily window."""
     clean = clean_event_table(spark, folder).select("partition", "offset", "timestamp", "event_time")
-    judged = judge_lateness(clean, log_times=_log_times(spark, folder))
+    judged = judge_lateness(clean)
     return judged.where("late").select("partition", "offset", utc_day("event_time").alias("day"), "behind_ms")
 
 
 def late_loss_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day, European events and how many of them a one-hour watermark drops."""
     clean = clean_event_table(spark, folder).select("partition", "offset", "timestamp", "event_time", "country")
-    judged = judge_lateness(clean, log_times=_log_times(spark, folder))
+    judged = judge_lateness(clean)
     eu = european(judged).withColumn("_d", utc_day_number("event_time"))
     per_day = eu.groupBy("_d").agg(
         F.count(F.lit(1)).alias("events"), F.sum(F.col("late").cast("long")).alias("late")

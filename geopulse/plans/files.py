@@ -18,7 +18,8 @@ from geopulse.functions import codecs
 from geopulse.operators import validate
 from geopulse.plans import events as E
 from geopulse.sources.lines import is_blank, read_lines, strip_line_noise
-from geopulse.tables import read_table, spread_input
+from geopulse.sources.topics import TOPIC_SCHEMA, read_topic, write_topic
+from geopulse.tables import read_existing, read_table, spread_input
 
 LINES = "event_lines"
 
@@ -106,12 +107,29 @@ def load_keyed_events(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_records(event_lines(spark, folder))
 
 
+def missing_from_log(keyed: DataFrame, log: DataFrame) -> DataFrame:
+    """Keyed records whose value, byte for byte, no record of ``log`` has.
+
+    Values are compared by SHA-256, so 32 bytes a record are exchanged for the log
+    instead of its documents.
+    """
+    held = log.where(F.col("value").isNotNull()).select(E.value_digest().alias("_digest")).distinct()
+    return keyed.withColumn("_digest", F.sha2(codecs.utf8("value"), 256)).join(held, "_digest", "left_anti").drop(
+        "_digest"
+    )
+
+
+def load_missing_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing lines that the event log does not hold yet, as keyed records."""
+    return missing_from_log(load_keyed_events(spark, folder), E.event_records(spark, folder))
+
+
 # --------------------------------------------------------------------------
 # Entry points over raw files
 
 
 def load_files_to_log(spark: SparkSession, input_path: str, target: str, *, format: str = "parquet",
-                      topic: str | None = None, options: dict | None = None) -> None:
+                      topic: str | None = None, options: dict | None = None, only_missing: bool = False) -> None:
     """Read landing files under ``input_path`` and write them to the event log.
 
     One record per line, keyed by content hash, key and value as UTF-8 bytes.
@@ -119,20 +137,27 @@ def load_files_to_log(spark: SparkSession, input_path: str, target: str, *, form
     ``format="kafka"``, ignored in favour of ``topic`` and ``options`` (the
     broker then assigns partitions and offsets).  A folder log gets the
     columns a topic source delivers: partition 0, offsets numbering the lines
-    file by file in path order, the load time as record time, and the file and
-    line number besides.
+    file by file in path order after those that the log holds, the load time as
+    record time, and the file and line number besides.  With ``only_missing``
+    lines whose value the log holds are left out, which completes an interrupted
+    load and makes a repeated one add nothing.
     """
-    from geopulse.sources.topics import write_topic
-
     E.prepare(spark)
     keyed = keyed_records(read_lines(spark, input_path))
+    if format == "kafka":
+        log = read_topic(spark, format=format, options={**(options or {}), "subscribe": topic}) if only_missing else None
+    else:
+        log = read_existing(spark, target, TOPIC_SCHEMA)
+    if only_missing and log is not None:
+        keyed = missing_from_log(keyed, log)
     records = keyed.select(codecs.utf8("key").alias("key"), codecs.utf8("value").alias("value"), "file", "line_no")
     if format != "kafka":
-        records = with_log_positions(records, topic or "events")
+        last = log.where("partition = 0").agg(F.max("offset")).first()[0] if log is not None else None
+        records = with_log_positions(records, topic or "events", 0 if last is None else last + 1)
     write_topic(records, target, topic=topic, format=format, options=options)
 
 
-def with_log_positions(records: DataFrame, topic: str) -> DataFrame:
+def with_log_positions(records: DataFrame, topic: str, first_offset: int = 0) -> DataFrame:
     """Add topic columns to records of landing lines: one partition, offsets in file order.
 
     A small table with one row per file (its line count and the lines of the
@@ -143,7 +168,7 @@ def with_log_positions(records: DataFrame, topic: str) -> DataFrame:
     bases = per_file.withColumn("_base", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
     return records.join(bases, "file").select(
         "key", "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
-        (F.col("_base") + F.col("line_no") - 1).cast("long").alias("offset"),
+        (F.col("_base") + F.col("line_no") + F.lit(first_offset - 1)).cast("long").alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
         "file", "line_no",
     )

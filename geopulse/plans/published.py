@@ -11,15 +11,15 @@ its own running series per cell.  Ranking records: key ``yyyy-MM-dd``, value
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.functions import codecs
-from geopulse.operators import ordered
+from geopulse.functions import codecs, grid
+from geopulse.operators import counts, geo, ordered, ranking
 from geopulse.plans import events as E
 from geopulse.sources.topics import read_topic
 from geopulse.sources.upserts import cell_bucket, upsert_table
-from geopulse.tables import table_path
+from geopulse.tables import shared_root, table_path
 
 HOTSPOTS = "hotspot_updates"
 RANKINGS = "ranking_updates"
@@ -114,14 +114,8 @@ def hotspot_update_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     ordering, so one very long series is spread over many tasks.
     """
     decoded = hotspot_records(spark, folder)
-    # Position in the whole log: partition first, then offset.  Within one
-    # series (fixed partition) it orders like the offset, and its quantiles
-    # spread the blocks over the partitions by their volume.
-    positioned = decoded.withColumn("_pos", F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset"))
-    with_prev = ordered.previous_value(positioned, ["partition", "cell"], ["_pos"], "event_count", out="_prev")
-    staged = with_prev.withColumn("previous_count", F.coalesce(F.col("_prev"), F.lit(0).cast("long"))).drop(
-        "_prev", "_pos"
-    )
+    with_prev = ordered.previous_value(decoded, ["partition", "cell"], ["offset"], "event_count", out="_prev")
+    staged = with_prev.withColumn("previous_count", F.coalesce(F.col("_prev"), F.lit(0).cast("long"))).drop("_prev")
     n, p = F.col("event_count"), F.col("previous_count")
     kind = F.when(n == p, F.lit("repeat")).when(n < p, F.lit("regress")).when(n > p + 1, F.lit("gap"))
     return staged.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
@@ -175,6 +169,37 @@ def apply_events_to_hotspot_totals(spark: SparkSession, folder: str) -> DataFram
     return apply_counts(prior, new)
 
 
+def audit_published_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Published cell counts and rankings that a recount of the event log does not confirm.
+
+    ``published`` and ``recounted`` hold the two figures as record values; one of
+    them is null where only the other side has the cell, or the day and rank.
+    """
+    # One parse serves both recounts: events per day, city and Munich cell.
+    shared_root(spark)
+    eu = E.european(E.clean_event_table(spark, folder))
+    cell = F.when((F.col("country") == geo.MUNICH_COUNTRY) & F.col("city").isin(*geo.MUNICH_ALIASES), grid.cell_of("lat", "lon"))
+    recount = counts.daily_counts(eu.withColumn("cell", cell), ["city", "cell"]).checkpoint()
+    total = F.sum("event_count").alias("event_count")
+    cells = recount.where("cell IS NOT NULL").groupBy("cell").agg(total)
+    ranks = ranking.top_k(recount.groupBy("day", "city").agg(total), ["day"])
+    return differing_figures(
+        "hotspots", F.col("cell"), codecs.hotspot_value("cell", "event_count"), current_hotspot_totals(spark, folder), cells
+    ).unionByName(differing_figures(
+        "rankings", F.concat_ws(",", "day", "rank"), codecs.ranking_value("day", "rank", "city", "event_count"),
+        merge_ranking_updates(spark, folder), ranks,
+    ))
+
+
+def differing_figures(output: str, item: Column, figure: Column, published: DataFrame, recounted: DataFrame) -> DataFrame:
+    """Items whose ``figure`` is not the same text in both tables: ``output, item, published, recounted``."""
+    left = published.select(item.alias("item"), figure.alias("published"))
+    right = recounted.select(item.alias("item"), figure.alias("recounted"))
+    return left.join(right, "item", "full_outer").where(~F.col("published").eqNullSafe(F.col("recounted"))).select(
+        F.lit(output).alias("output"), "item", "published", "recounted"
+    )
+
+
 def publish_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """Munich cell counts encoded as hotspot-topic records (key, value bytes)."""
     return encode_hotspots(E.city_hotspots(spark, folder))
@@ -203,14 +228,18 @@ def encode_rankings(rows: DataFrame) -> DataFrame:
 
 
 def upsert_rankings_by_rank(rows: DataFrame, path: str) -> DataFrame:
-    """Upsert ranking rows by (day, rank) into a table partitioned by day."""
-    return upsert_table(rows.select("day", "rank", "city", "event_count"), path, ["day", "rank"], "day")
+    """Upsert ranking rows by (day, rank) into a table partitioned by date."""
+    return upsert_table(rows.select(*E.RANKING_COLUMNS), path, ["day", "rank"], "date", F.col("day"))
 
 
 def upsert_rankings_by_day(rows: DataFrame, path: str) -> DataFrame:
-    """Replace whole days of a ranking table partitioned by day: old ranks of
-    a day missing from ``rows`` disappear; other days stay."""
-    return upsert_table(rows, path, ["day"], "day")
+    """Replace whole days of a ranking table partitioned by date: old ranks of
+    a day missing from ``rows`` disappear; other days stay.
+
+    ``day`` is stored as text in the files; ``date``, its copy in the folder
+    names, is what a plain read turns into a DATE.
+    """
+    return upsert_table(rows.select(*E.RANKING_COLUMNS), path, ["day"], "date", F.col("day"), whole_groups=True)
 
 
 def upsert_cell_totals(rows: DataFrame, path: str, buckets: int = CELL_BUCKETS) -> DataFrame:

@@ -8,6 +8,8 @@ so each step's output can be inspected, tested and timed by itself.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,10 @@ from geopulse.plans import files as FL
 from geopulse.plans import streams as S
 from geopulse.sources.topics import TOPIC_SCHEMA
 from geopulse.streaming import pipelines as P
+from geopulse.tables import read_existing
 
-# Micro-batches the log is cut into when a step shows behaviour across batches.
-STREAM_PARTS = 24
+# Deliveries in which the log arrives where a step shows what a stream drops as late.
+STREAM_PARTS = 12
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,21 +136,23 @@ def daily_top_cities(spark: SparkSession, folder: str) -> DataFrame:
 def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """The event-time watermark each micro-batch ended with.
 
-    The log is read a few files at a time from a copy split into parts in log
-    order, so several micro-batches show the watermark advancing.
+    The log arrives in parts by record time, so several micro-batches show the
+    watermark advancing.
     """
     run = S.new_run(spark, "stream_watermark")
-    source = _split_log(spark, folder, run.table("log"), parts=4)
-    clean = P.with_event_time_watermark(P.clean_stream(_part_stream(spark, source)))
-    counted = clean.groupBy(F.window("event_time", P.DAY)).count()
-    query = counted.writeStream.outputMode("append").format("noop").option(
-        "checkpointLocation", run.checkpoint("wm")
-    ).trigger(availableNow=True).start()
-    query.awaitTermination()
-    rows = [
-        (p["batchId"], p.get("eventTime", {}).get("watermark"), p.get("eventTime", {}).get("max"), p.get("numInputRows", 0))
-        for p in query.recentProgress
-    ]
+    rows = []
+    for log in _growing_log(spark, folder, run.table("log"), parts=4):
+        clean = P.with_event_time_watermark(P.clean_stream(log))
+        counted = clean.groupBy(F.window("event_time", P.DAY)).count()
+        query = counted.writeStream.outputMode("append").format("noop").option(
+            "checkpointLocation", run.checkpoint("wm")
+        ).trigger(availableNow=True).start()
+        query.awaitTermination()
+        rows += [
+            (p["batchId"], p.get("eventTime", {}).get("watermark"), p.get("eventTime", {}).get("max"),
+             p.get("numInputRows", 0))
+            for p in query.recentProgress
+        ]
     # Progress reports the watermark a batch began with; its latest event moves it.
     reached = F.to_timestamp("latest") - F.expr(f"INTERVAL {P.WATERMARK_DELAY}")
     return spark.createDataFrame(rows, "batch_id long, began string, latest string, input_rows long").select(
@@ -186,14 +191,14 @@ def stream_top_cities(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """European events the streaming ranking dropped as too late, per day and city.
 
-    The log is streamed in parts (log order); the stream's closed-day counts
+    The log arrives in parts by record time; the stream's closed-day counts
     are compared with the complete table counts of the same days.
     """
     run = S.new_run(spark, "stream_late_events")
-    source = _split_log(spark, folder, run.table("log"), parts=STREAM_PARTS)
     sink = run.sink("counts")
-    wm = P.with_event_time_watermark(P.clean_stream(_part_stream(spark, source)))
-    P.start_daily_city_counts(wm, sink, run.checkpoint("counts"), available_now=True).awaitTermination()
+    for log in _growing_log(spark, folder, run.table("log"), parts=STREAM_PARTS):
+        wm = P.with_event_time_watermark(P.clean_stream(log))
+        P.start_daily_city_counts(wm, sink, run.checkpoint("counts"), available_now=True).awaitTermination()
     streamed = sink.read(spark).select("day", "city", F.col("event_count").alias("streamed"))
     # Compare only the days the stream closed; a city whose every event was
     # dropped has no streamed row and counts as zero.
@@ -217,26 +222,14 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     which run published each row.  No closed day is published twice.
     """
     run = S.new_run(spark, "stream_resume")
-    source = run.table("log")
-    records = E.event_records(spark, folder).withColumn("_t", F.unix_micros("timestamp"))
-    cut = records.approxQuantile("_t", [0.5], 0.001)
-    cut = cut[0] if cut else 0
     sink = run.sink("rankings")
     first_run_last_batch = -1
-    halves = tuple(h.drop("_t") for h in (records.where(F.col("_t") <= cut), records.where(F.col("_t") > cut)))
-    for number, half in enumerate(halves, 1):
-        half.write.mode("append").parquet(source)
-        # Each run takes all new files in one micro-batch: they are not in log order,
-        # so taking them one by one would close days before their events arrive.
-        E.prepare(spark)
-        wm = P.with_event_time_watermark(P.clean_stream(spark.readStream.schema(TOPIC_SCHEMA).parquet(source)))
+    for number, log in enumerate(_growing_log(spark, folder, run.table("log"), parts=2), 1):
+        wm = P.with_event_time_watermark(P.clean_stream(log))
         P.start_rankings(wm, sink, run.checkpoint("rankings"), available_now=True).awaitTermination()
-        if number == 1:
-            try:
-                first_run_last_batch = sink.read(spark).agg(F.max("batch_id")).first()[0]
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                    raise
+        published = read_existing(spark, sink.path) if number == 1 else None
+        if published is not None:
+            first_run_last_batch = published.agg(F.max("batch_id")).first()[0]
     return sink.read(spark).select(
         F.when(F.col("batch_id") <= F.lit(first_run_last_batch), F.lit(1)).otherwise(F.lit(2)).alias("run"),
         F.col("key").cast("string").alias("day"),
@@ -247,28 +240,21 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _split_log(spark: SparkSession, folder: str, target: str, parts: int) -> str:
-    """Copy the log into ``parts`` files in log order, one per micro-batch.
+def _growing_log(spark: SparkSession, folder: str, target: str, parts: int) -> Iterator[DataFrame]:
+    """A stream over the folder ``target`` after each of ``parts`` deliveries of the log.
 
-    Range partitioning puts each part's rows in one file; the files' times
-    are then set in part order, the order a file stream reads them.
+    The deliveries follow record time and each has as many files as its rows need.
+    The caller catches up before the next one arrives, in one micro-batch: taking a
+    delivery's files one by one would close days before their events arrive.
     """
-    records = E.event_records(spark, folder)
-    ordered = records.repartitionByRange(parts, "timestamp", "partition", "offset")
-    ordered.write.mode("overwrite").parquet(target)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(
-        str(status.getPath().toString()) for status in fs.listStatus(path)
-        if status.getPath().getName().startswith("part-")
-    )
-    base = 1_600_000_000_000
-    for i, name in enumerate(names):
-        fs.setTimes(jvm.org.apache.hadoop.fs.Path(name), base + i * 1000, -1)
-    return target
-
-
-def _part_stream(spark: SparkSession, source: str) -> DataFrame:
     E.prepare(spark)
-    return spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", "1").parquet(source)
+    records = E.event_records(spark, folder)
+    time = F.coalesce(F.unix_micros("timestamp"), F.lit(0))
+    cuts = records.select(time.alias("_t")).approxQuantile("_t", [i / parts for i in range(1, parts)], 0.001)
+    # An empty log arrives in empty deliveries.
+    bounds = [None, *(cuts or [0.0] * (parts - 1)), None]
+    for low, high in zip(bounds, bounds[1:]):
+        after = F.lit(True) if low is None else time > low
+        until = F.lit(True) if high is None else time <= high
+        records.where(after & until).write.mode("append").parquet(target)
+        yield spark.readStream.schema(TOPIC_SCHEMA).parquet(target)

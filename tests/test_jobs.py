@@ -281,6 +281,38 @@ def test_alias_resolution_groups_munich_spellings(spark, data_dir):
     assert all(r.spellings == len(group) for r in rows if r.country == "DE" and r.place in munich)
 
 
+def test_neighbouring_cities_stay_apart_and_spellings_join(spark):
+    # Made-up counts; positions are those of the cities.
+    rows = [("DE", "duisburg", 9, 51.4344, 6.7623), ("DE", "essen", 8, 51.4556, 7.0116), ("DE", "bochum", 7, 51.4818, 7.2162),
+            ("DE", "dortmund", 9, 51.5136, 7.4653), ("DE", "hamm", 5, 51.6739, 7.8150),
+            ("RU", "magadan", 6, 59.5600, 150.8000), ("RU", "магадан", 3, 59.6770, 150.8000),
+            ("DE", "lost", 2, 481.37, 7.0), ("DE", "", 4, 51.4556, 7.0116), ("DE", "null", 4, 51.4556, 7.0116)]
+    events = spark.createDataFrame([(c, n, la, lo) for c, n, times, la, lo in rows for _ in range(times)],
+                                   "country string, city string, lat double, lon double")
+    place = {r.city: r.place for r in analysis.spelling_places(events).collect()}
+    own = {"duisburg", "essen", "bochum", "dortmund", "hamm", "magadan", "lost"}
+    assert place == {**{city: city for city in own}, "магадан": "magadan"}
+
+
+def test_kmeans_counts_every_munich_event(spark, data_dir):
+    rows = analysis.hotspot_kmeans(spark, f"{data_dir}/sf0.01").collect()
+    munich = sum(r.event_count for r in E.city_hotspots(spark, f"{data_dir}/sf0.01").collect())
+    assert sum(r.events for r in rows) + rows[0].left_out_events == munich
+
+
+def test_seven_day_distinct_cities(spark, data_dir):
+    cities = {}
+    for e in X.clean(f"{data_dir}/sf0.01"):
+        if e["country"] in X.EUROPE:
+            cities.setdefault(e["ms"] // X.DAY_MS, set()).add(e["city"])
+    rows = {r.day: r for r in analysis.approx_daily_distinct_cities(spark, f"{data_dir}/sf0.01").collect()}
+    assert len(rows) == len(cities)
+    for day, own in cities.items():
+        row, week = rows[X.day_of(day * X.DAY_MS)], set().union(*(cities.get(day - ago, set()) for ago in range(7)))
+        assert abs(row.estimated_cities - len(own)) <= 0.05 * len(own)
+        assert abs(row.estimated_cities_7_days - len(week)) <= 0.05 * len(week)
+
+
 def test_kmeans_centres_sit_in_munich(spark, data_dir):
     rows = analysis.hotspot_kmeans(spark, f"{data_dir}/sf0.01").collect()
     assert len(rows) == analysis.KMEANS_K

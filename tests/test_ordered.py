@@ -9,12 +9,6 @@ from pyspark.sql import functions as F
 from geopulse.operators import ordered
 
 
-def test_block_count_grows_with_rows_within_bounds():
-    assert ordered.block_count(10) == ordered.MIN_BLOCKS
-    assert ordered.block_count(1e9) == 500
-    assert ordered.block_count(1e13) == ordered.MAX_BLOCKS
-
-
 def _rows(n=3000, seed=3):
     rnd = random.Random(seed)
     # One key holds about a third of the rows; times repeat to exercise ties.
@@ -48,11 +42,19 @@ def test_running_count_and_previous_value_exact_for_any_blocking(spark):
         assert {r.id: r.greatest_before for r in gb.collect()} == want_max
 
 
-def test_blocks_split_a_hot_key(spark):
-    df = spark.createDataFrame(_rows(), "key string, t long, id long, v long")
-    blocked = ordered.add_blocks(df.withColumn("o", F.col("t").cast("double")), "o", blocks=8)
-    hot_blocks = blocked.where("key = 'hot'").select("_block").distinct().count()
-    assert hot_blocks == 8
+def test_one_key_at_one_time_spreads_over_blocks(spark):
+    df = spark.range(4000).select(F.lit("hot").alias("key"), F.lit(7).alias("t"), "id")
+    sizes = [r["count"] for r in ordered.sorted_blocks(df, ["key", "t", "id"], 8).groupBy("_block").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
+    ranked = ordered.running_count(df, "key", ["t", "id"], blocks=8)
+    assert ranked.where("running_count != id + 1").count() == 0
+
+
+def test_null_keys_form_one_series(spark):
+    df = spark.createDataFrame([(None, 1, 10), (None, 2, 20), ("a", 1, 30)], "key string, t long, v long")
+    got = {(r.key, r.t): (r.running_count, r.previous) for r in ordered.previous_value(
+        ordered.running_count(df, "key", ["t"]), "key", ["t"], "v").collect()}
+    assert got == {(None, 1): (1, None), (None, 2): (2, 10), ("a", 1): (1, None)}
 
 
 def test_empty_input(spark):

@@ -89,3 +89,20 @@ def test_line_numbers_without_final_newline_and_empty_files(spark, tmp_folder):
     open(os.path.join(tmp_folder, "empty.json"), "w").close()
     got = sorted((os.path.basename(r.file), r.line_no, r.value) for r in read_lines(spark, tmp_folder).collect())
     assert got == [("a.json", 1, '{"n":1}'), ("a.json", 2, '{"n":2}'), ("a.json", 3, '{"n":3}')]
+
+
+def test_repeated_loads_continue_offsets_and_add_only_what_is_missing(spark, tmp_folder):
+    # Made-up landing files.
+    src, more, target = (os.path.join(tmp_folder, name) for name in ("in", "more", "log"))
+    for folder, lines in ((src, ["a", "b", "b"]), (more, ["b", "c", "c", "C"])):
+        os.makedirs(folder)
+        with open(os.path.join(folder, "x.json"), "w", encoding="utf-8") as f:
+            f.write("".join(line + "\n" for line in lines))
+    FL.load_files_to_log(spark, src, target, only_missing=True)
+    FL.load_files_to_log(spark, more, target, only_missing=True)
+    FL.load_files_to_log(spark, more, target, only_missing=True)
+    rows = read_topic(spark, target).collect()
+    assert sorted(r.value.decode() for r in rows) == ["C", "a", "b", "b", "c", "c"]
+    FL.load_files_to_log(spark, src, target)
+    offsets = [r.offset for r in read_topic(spark, target).collect()]
+    assert len(offsets) == len(set(offsets)) == 9
