@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -71,22 +72,40 @@ class TextEncoder:
             return
         settings = json.loads(data)
         self.size = 1 + max([*settings["model"]["vocab"].values(), *[token["id"] for token in settings["added_tokens"]]])
+        tokenizer = load_tokenizer(data)
+        self.encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         if is_plain_byte_bpe(settings):
-            encoding = byte_bpe(settings)
-            self.encode = lambda text: encoding.encode_to_numpy(text, allowed_special="all")
-        else:
-            from tokenizers import Tokenizer
-
-            tokenizer = Tokenizer.from_str(data.decode("utf-8"))
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            self.encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+            self.encode = fast_encode(byte_bpe(settings), self.encode)
 
     def ids(self, text: str | None) -> np.ndarray:
         """The ids of a text as little-endian unsigned 32-bit numbers (none for null)."""
         return np.asarray(self.encode(utf8(text or "").decode("utf-8")), "<u4")
 
 
+def load_tokenizer(data: bytes):
+    """The ``tokenizers`` tokenizer of a .json file, for whole texts."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(data.decode("utf-8"))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def fast_encode(encoding, encode_any: Callable[[str], list[int]]) -> Callable[[str], Sequence[int]]:
+    """Encode with ``tiktoken``, and with ``encode_any`` the rare texts that it refuses.
+
+    Its pattern matcher gives up on white space that runs on for hundreds of thousands of characters.
+    """
+    def encode(text: str) -> Sequence[int]:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return encode_any(text)
+
+    return encode
+
+
 def is_plain_byte_bpe(settings: dict) -> bool:
     """Byte-level BPE without normalisation, whose ids follow the order of its merges."""
     model, before = settings["model"], settings.get("pre_tokenizer") or {}

@@ -165,7 +165,7 @@ def test_ids_equal_the_tokenizers_library(vocabulary, corpus):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(vocabulary.data.value.decode())
-    for text in filter(None, [*corpus, "don't   stop \n\n  now ", "naïve 𝔘𝔫𝔦 １２ ৩"]):
+    for text in filter(None, [*corpus, "don't   stop \n\n  now ", "naïve 𝔘𝔫𝔦 １２ ৩", "a" + " " * 1_000_000 + "b"]):
         assert vocabulary.encoder().ids(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
