@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.arrow_batches import map_texts
+from geopulse.llm.arrow_batches import map_texts, pack_rows
 from geopulse.llm.words import MULTIPLIER, name_windows, name_words, scramble, split_words
 from geopulse.operators.components import connected_components
 from geopulse.tables import stage_table
@@ -201,44 +201,59 @@ def likely_groups(classes: DataFrame, likely: DataFrame) -> DataFrame:
     return block_pairs(groups.join(blocks, "group"))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
+def mark_copies(rows: DataFrame) -> DataFrame:
+    """``number, doc_id, n_shingles, component_id, kept`` of staged ``number, doc_id, text`` with unique numbers.
 
-    Texts are linked from ``SIMILAR_PERCENT`` on; ``component_id`` is the smallest id
-    reachable over links, and ``kept`` marks the row with that id.  Null texts and
-    texts without words have no shingles and stand alone.  Ids are taken as unique:
-    rows repeating an id share a component.  Rows without an id link to nothing, but
-    are not kept if a text with an id has the same shingles.
+    A component keeps its first row by id (none comes last), text and number.
     """
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = stage_table(
-        map_texts(texts, "text", sketch_texts, "n_shingles long, digest binary, bands array<long>, marks binary"),
+        map_texts(rows.withColumn("text_name", F.xxhash64("text")), "text", sketch_texts,
+                  "n_shingles long, digest binary, bands array<long>, marks binary"),
         "text-sketches",
     )
-    numbered = sketches.where("id IS NOT NULL AND digest IS NOT NULL")
+    # Texts without words are copies only if they share an id.
+    wordless = F.encode(F.concat(F.lit("no words, id "), F.col("doc_id").cast("string")), "utf-8")
+    sketches = sketches.withColumn("digest", F.coalesce("digest", wordless))
+    place = F.struct(
+        F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text_name", "number"
+    ).alias("place")
     classes = stage_table(
-        numbered.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "bands", "marks")).alias("first"))
-        .select("digest", "first.*"),
+        sketches.where("digest IS NOT NULL").groupBy("digest").agg(F.min(F.struct(place, "n_shingles", "bands", "marks")).alias("first"))
+        .select("digest", F.col("first.place.number").alias("id"), "first.*"),
         "shingle-classes",
     )
     likely = stage_table(links_in_groups(crowded_bands(classes), ["band", "low", "high"], "marks", likely_links), "likely-links")
     groups = stage_table(likely_groups(classes, likely), "likely-groups")
     members = groups.select("id").distinct()
-    compared = stage_table(texts.join(members, "id").dropDuplicates(["id"]), "compared-texts")
+    compared = stage_table(rows.select(F.col("number").alias("id"), "text").join(members, "id"), "compared-texts")
     links = stage_table(links_in_groups(groups.join(compared, "id"), ["group", "low", "high"], "text", exact_links), "links")
-    labels = connected_components(members, links.toDF("src", "dst"))
-    component = classes.select("digest", "id").join(labels, "id", "left").select(
-        "digest", F.coalesce("label", "id").alias("component")
+    places = members.join(classes.select("id", "place"), "id")
+    labels = connected_components(places, links.toDF("src", "dst"), label_of=lambda _: F.col("place"))
+    first = classes.select("digest", "id", "place").join(labels, "id", "left").select(
+        "digest", F.coalesce("label", "place").alias("first")
     )
-    return sketches.select("id", "n_shingles", "digest").join(component, "digest", "left").select(
-        F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id"),
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return sketches.select("number", "doc_id", "n_shingles", "digest").join(first, "digest", "left").select(
+        "number", "doc_id", "n_shingles", F.when(~F.col("first.no_id"), F.col("first.doc_id")).alias("component_id"),
+        F.coalesce(F.col("first.number") == F.col("number"), F.lit(True)).alias("kept"),
+    )
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
+
+    Texts are linked from ``SIMILAR_PERCENT`` on; ``component_id`` is the smallest id
+    reachable over links (null if no text there has one), and ``kept`` marks one row with
+    that id.  Rows are linked by their texts alone, so ids may repeat or be null.  Null
+    texts and texts without words have no shingles and stand alone, but of those with
+    the same id one is kept.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("number"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return mark_copies(stage_table(rows, "numbered-texts")).drop("number")
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows that ``near_duplicates`` does not keep, with all their columns."""
-    dropped = stage_table(
-        near_duplicates(docs, doc_id, text).where("NOT kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias(doc_id)).distinct(),
-        "dropped-copies",
-    )
-    return docs.join(dropped, doc_id, "left_anti").select(docs.columns)
+    rows = stage_table(pack_rows(docs).withColumn("number", F.monotonically_increasing_id()), "numbered-documents")
+    texts = rows.select("number", F.col("row")[doc_id].cast("long").alias("doc_id"), F.col("row")[text].alias("text"))
+    dropped = stage_table(mark_copies(texts).where("NOT kept").select("number"), "dropped-copies")
+    return rows.join(dropped, "number", "left_anti").select("row.*")

@@ -34,8 +34,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
     ``vertices`` has a ``vertex`` column; ``edges`` has ``src`` and ``dst``
     columns of the same type (either direction is enough; edges with a null or
     unknown end are ignored).  ``label_of`` maps the vertex column to its
-    comparable label, unique per vertex (default: the vertex itself).  Returns
-    ``vertex, label``.
+    comparable label, unique per vertex (default: the vertex itself); it may use
+    other columns of ``vertices``.  Returns ``vertex, label``.
     """
     start = F.col(vertex) if label_of is None else label_of(F.col(vertex))
     labels = staged(vertices.select(F.col(vertex).alias("v"), start.alias("label")).distinct())

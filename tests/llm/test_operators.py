@@ -128,6 +128,22 @@ def test_one_of_each_group_stays(spark, documents, corpus):
     assert sorted(r.kept for r in near_duplicates.near_duplicates(no_id).collect()) == [False, True, True]
 
 
+def test_one_row_stays_of_repeated_rows_and_ids(spark):
+    # Made-up documents: a load that came twice, rows without ids, and an id with two texts.
+    twice, unnamed, copied, unique = [" ".join(words(60)) for _ in range(4)]
+    near = " ".join([*copied.split()[:-1], "end"])
+    rows = [(1, twice), (1, twice), (None, twice), (None, unnamed), (None, unnamed), (2, copied), (5, near), (5, unique), (6, ""), (6, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    want = [(1, twice), (2, copied), (5, unique), (6, ""), (None, unnamed), (None, None)]
+    marked = near_duplicates.near_duplicates(docs).collect()
+    assert Counter((r.doc_id, r.component_id, r.kept) for r in marked) == Counter([
+        (1, 1, True), (1, 1, False), (None, 1, False), (None, None, True), (None, None, False), (2, 2, True), (5, 2, False),
+        (5, 5, True), (6, 6, True), (6, 6, False), (None, None, True)])
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert Counter(map(tuple, kept.collect())) == Counter(want)
+    assert Counter(map(tuple, repeated_passages.without_repeats(kept).collect())) == Counter(want)
+
+
 # Repeated passages
 
 def brute_kept(texts):
