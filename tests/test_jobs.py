@@ -294,6 +294,18 @@ def test_neighbouring_cities_stay_apart_and_spellings_join(spark):
     assert place == {**{city: city for city in own}, "магадан": "magadan"}
 
 
+def test_only_leading_spellings_rule_others_out(spark):
+    # Made-up places on a meridian.  XX: 10 km apart, so "a", "c" and "e" lead, and "c2" is near "c".
+    # YY: "q" shares a cube with "b", which "a" rules out, but is 14.07 km from "a".
+    rows = [("XX", "a", 9, 0.0), ("XX", "b", 8, 0.09), ("XX", "c", 7, 0.18), ("XX", "c2", 3, 0.17), ("XX", "d", 6, 0.27),
+            ("XX", "e", 5, 0.36), ("YY", "a", 9, 0.062), ("YY", "b", 8, 0.1304), ("YY", "q", 7, 0.1885), ("YY", "q2", 2, 0.1886)]
+    events = spark.createDataFrame([(c, n, la, 10.0) for c, n, times, la in rows for _ in range(times)],
+                                   "country string, city string, lat double, lon double")
+    place = {r.country + r.city: r.place for r in analysis.spelling_places(events).collect()}
+    assert place == {"XXa": "a", "XXb": "a", "XXc": "c", "XXc2": "c", "XXd": "c", "XXe": "e",
+                     "YYa": "a", "YYb": "a", "YYq": "q", "YYq2": "q"}
+
+
 def test_kmeans_counts_every_munich_event(spark, data_dir):
     rows = analysis.hotspot_kmeans(spark, f"{data_dir}/sf0.01").collect()
     munich = sum(r.event_count for r in E.city_hotspots(spark, f"{data_dir}/sf0.01").collect())
