@@ -3,7 +3,8 @@
 Pages are sorted by address across the whole job and written as gzip-compressed
 records, rolled into files by compressed size.  Of pages with equal payloads one is
 written in full and the others refer to it.  Lengths, digests and record ids are
-generated anew and depend on the pages alone, so a repeated run writes equal files.
+generated anew and depend on the pages alone, and so do the addresses at which shards begin: a
+repeated run with as many shuffle partitions writes equal files.
 
 Tasks write under temporary names, which the job turns into the final ones before it
 stores the manifest; only files in the manifest count.  A task that is lost and run
@@ -19,6 +20,7 @@ import gzip
 import hashlib
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
@@ -33,6 +35,8 @@ from pyspark.sql import functions as F
 from geopulse.tables import stage_table
 
 ROLL_BYTES = 256 << 20
+# Least pages of a shard, and pages looked at for each shard to choose where it begins.
+SHARD_PAGES, SHARD_SAMPLE = 500, 50
 RECORD_DATE = "2025-01-01T00:00:00Z"
 NO_PAGE = "none"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -93,6 +97,32 @@ def with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
     ).drop("original")
 
 
+def sort_key(url: str | None, page_id: int | None) -> tuple:
+    """Orders pages as Spark does: by address, then id, nulls first."""
+    return url is not None, url or "", page_id is not None, page_id or 0
+
+
+def with_shards(pages: DataFrame, keyed: DataFrame) -> tuple[DataFrame, int]:
+    """``keyed`` with the ``shard`` of every page, and the number of shards.
+
+    Shards are ranges of about equal size.  Their bounds come from pages chosen by a hash
+    of address and id, so they are the same in every run.
+    """
+    names = pages.select("url", F.col("page_id").cast("long").alias("page_id"))
+    count = names.count()
+    shards = max(1, min(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // SHARD_PAGES))
+    every = max(1, count // (shards * SHARD_SAMPLE))
+    chosen = names.where(F.pmod(F.xxhash64("url", "page_id"), F.lit(every)) == 0).distinct().collect()
+    ordered = sorted(sort_key(*row) for row in chosen)
+    bounds = [ordered[len(ordered) * i // shards] for i in range(1, shards)] if ordered else []
+
+    def shard_of(url: pa.Array, page_id: pa.Array) -> pa.Array:
+        keys = map(sort_key, url.to_pylist(), page_id.to_pylist())
+        return pa.array([bisect_right(bounds, key) for key in keys], pa.int32())
+
+    return keyed.withColumn("shard", F.arrow_udf(shard_of, "int")("url", "page_id")), shards
+
+
 def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES, revisit_from_bytes: int = 0) -> None:
     """Write ``pages`` (``page_id, url, html``) to a new folder of ``.warc.gz`` files and a manifest.
 
@@ -128,7 +158,8 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
 
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    ordered = with_originals(pages, revisit_from_bytes).repartitionByRange("url", "page_id").sortWithinPartitions("url", "page_id")
+    keyed, shards = with_shards(pages, with_originals(pages, revisit_from_bytes))
+    ordered = keyed.repartitionById(shards, "shard").sortWithinPartitions("url", "page_id", "sha1")
     files = stage_table(ordered.mapInArrow(write, FILES), "archive-files")
     names = files.select("temporary", "name").toLocalIterator()
     with ThreadPoolExecutor(16) as pool:

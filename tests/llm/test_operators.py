@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import os
 import random
 import re
@@ -264,6 +266,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert len(names) > 1 and not [n for n in os.listdir(tmp_path / "warc") if n.endswith("part")]
 
 
+def test_a_repeated_run_writes_equal_archives(spark, tmp_path):
+    pages = spark.range(6000).selectExpr("id page_id", "concat('http://h/', sha1(string(id))) url", "string(id) html")
+    written = []
+    for parts in (3, 5):
+        folder = tmp_path / str(parts)
+        warc_archives.write_archives(pages.repartition(parts), folder.as_uri())
+        written.append({file.name: file.read_bytes() for file in folder.glob("*.warc.gz")})
+    assert written[0] == written[1] and len(written[0]) == 8
+    firsts = [next(r for r in warc_archives.read_records(gzip.open(io.BytesIO(data))) if r[0]["WARC-Type"] != "warcinfo")[0]["WARC-Target-URI"]
+              for _, data in sorted(written[0].items())]
+    assert firsts == sorted(firsts)
+
+
 def test_no_pages(spark, tmp_path):
     warc_archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), (tmp_path / "w").as_uri())
     assert warc_archives.read_archives(spark, (tmp_path / "w").as_uri()).count() == 0
