@@ -6,12 +6,16 @@ DataFrame with one row per document, page or result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import host_rules, language_mixture, near_duplicates, packing, quality_model, repeated_passages, source_mix, token_cache, top_scores, warc_archives
+from geopulse.llm import (
+    host_rules, language_mixture, near_duplicates, ngram_scores, packing, quality_model, repeated_passages, source_divergence,
+    source_mix, token_cache, top_scores, vector_codes, warc_archives,
+)
 from geopulse.llm.tokenization import Vocabulary
 from geopulse.tables import read_table, scratch_folder, stage_table
 
@@ -108,3 +112,28 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = scratch_folder(spark, "archives")
     warc_archives.write_archives(read_table(spark, folder, "pages"), archives)
     return warc_archives.read_archives(spark, archives).drop("url")
+
+
+def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under an n-gram model; one id in ten is held out of the learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 10) != 0).alias("learn"))
+    return ngram_scores.score_texts(docs, learn="learn").select(
+        "row.doc_id", (~F.col("row.learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of four bytes, with the error it makes and that of all vectors of its label."""
+    coded, codebooks = vector_codes.compress_vectors(read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    coded = stage_table(coded.select("row.vec_id", "row.label", F.lower(F.hex("codes")).alias("code"), "error"), "vector-codes")
+    # Staged, so that Spark knows its size when it picks the join.
+    labels = stage_table(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source of each language differs from the others, and in which terms."""
+    return source_divergence.source_differences(read_table(spark, folder, "documents"))

@@ -166,7 +166,10 @@ class Block:
 
 
 def block_table(docs: DataFrame, blocks: int) -> DataFrame:
-    """``docs`` as ``row, block`` in a bucketed table, so that grouping by block moves no text again."""
+    """``docs`` as ``row, block`` in a bucketed table, so that grouping by block moves no text again.
+
+    The files stay in the scratch folder; the catalog entry goes as soon as the table is read.
+    """
     spark = docs.sparkSession
     nested = (T.MapType, T.ArrayType, T.StructType, T.VariantType)
     # All plain columns take part, so that many copies of one text spread over the blocks.
@@ -176,7 +179,9 @@ def block_table(docs: DataFrame, blocks: int) -> DataFrame:
     rows.repartition(buckets, "block").write.bucketBy(buckets, "block").options(
         path=scratch_folder(spark, "text-blocks"), compression="zstd"
     ).saveAsTable(name)
-    return spark.table(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", only_words: bool = False) -> DataFrame:
