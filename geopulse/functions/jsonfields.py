@@ -74,12 +74,14 @@ def as_double(value: Column) -> Column:
     return F.coalesce(F.when(usable, F.try_variant_get(value, "$", "double")), F.lit(0.0))
 
 
-def written_digits(value: Column, text: Column, key: str) -> Column:
+def written_digits(value: Column, text: Column, parent: str, key: str) -> Column:
     """A number as the document writes it (``49.0``, ``1e400``); NULL for other values.
 
-    Parsed numbers lose trailing zeros and large exponents.  The last number under
-    ``key`` in the document is taken, if it is the parsed one.
+    ``value`` is the parsed field ``key`` of the object ``parent``.  Parsed numbers lose
+    trailing zeros and large exponents, so for the few documents with a number there the
+    numbers under ``key`` are put in quotes and the field is read again.  Inside a JSON
+    string a quote follows a backslash, so only keys match.
     """
-    written = F.regexp_extract(text, rf'(?s).*"{key}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
-    same = written.try_cast("double") == F.try_variant_get(value, "$", "double")
-    return F.when((field_kind(value) == "number") & same, written)
+    quoted = F.regexp_replace(text, rf'(?<!\\)"{key}"(\s*:\s*)(-?\d[\d.eE+-]*)', rf'"{key}"$1"$2"')
+    reread = F.from_json(quoted, f"{parent} struct<{key}: string>")
+    return F.when(field_kind(value) == "number", reread.getField(parent).getField(key))

@@ -53,6 +53,18 @@ def running_count(df: DataFrame, key: str, order: Sequence[str], blocks: int | N
     return joined.withColumn(out, F.col("_before") + F.col("_position") - F.col("_first") + 1).select(*df.columns, out)
 
 
+def running_total(df: DataFrame, key: str, order: Sequence[str], amount: str, blocks: int | None = None,
+                  out: str = "running_total") -> DataFrame:
+    """The sum of ``amount`` over each row and those before it within its ``key`` in ``order``."""
+    rows = sorted_blocks(df, [key, *order], blocks)
+    per_block = rows.groupBy(F.col(key).alias("_key"), F.col("_block").alias("_of")).agg(F.sum(amount).alias("_sum"))
+    earlier = Window.partitionBy("_key").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_block.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+    joined = rows.join(starts, (F.col("_block") == F.col("_of")) & F.col(key).eqNullSafe(F.col("_key")))
+    local = Window.partitionBy("_block", key).orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+    return joined.withColumn(out, F.col("_before") + F.sum(amount).over(local)).select(*df.columns, out)
+
+
 def greatest_before(df: DataFrame, value: str, order: Sequence[str], blocks: int | None = None,
                     out: str = "greatest_before") -> DataFrame:
     """Add the greatest ``value`` among rows strictly earlier in ``order`` (NULL for the first row)."""

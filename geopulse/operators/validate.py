@@ -119,8 +119,8 @@ def extract_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
         J.field(venue, "$.city").alias("_f_city"),
         J.field(venue, "$.lat").alias("_f_lat"),
         J.field(venue, "$.lon").alias("_f_lon"),
-        J.written_digits(J.field(venue, "$.country"), text, "country").alias("_f_country_digits"),
-        J.written_digits(J.field(venue, "$.city"), text, "city").alias("_f_city_digits"),
+        J.written_digits(J.field(venue, "$.country"), text, "venue", "country").alias("_f_country_digits"),
+        J.written_digits(J.field(venue, "$.city"), text, "venue", "city").alias("_f_city_digits"),
     ]
     # The struct is built in a projection, where common subexpressions are
     # shared; inside the generator itself each field would parse again.
@@ -232,6 +232,16 @@ def clean_events(df: DataFrame, value_col: str = "value", keep_value: bool = Fal
     return out if keep_value else out.drop(value_col)
 
 
+def located_events(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Valid events as ``clean_events`` gives them, and those that only lack a country or city key.
+
+    The text of an absent key is NULL.
+    """
+    present = [J.is_present(F.col(c)) for c in ("_f_time", "_f_lat", "_f_lon")]
+    decoded = extract_fields(df, value_col).where(F.col(_OBJECT) & present[0] & present[1] & present[2])
+    return normalize_events(decoded).drop(value_col)
+
+
 def invalid_events(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Rejected rows with their ``reason``; event columns dropped."""
     return (

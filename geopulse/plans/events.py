@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from geopulse.functions import codecs, grid
 from geopulse.functions.regions import UNKNOWN_CONTINENT, is_european
 from geopulse.functions.timefmt import MILLIS_PER_DAY, day_label, millis_between, utc_day, utc_day_number
-from geopulse.operators import counts, geo, ordered, ranking, validate
+from geopulse.operators import counts, density, geo, ordered, places, ranking, validate
 from geopulse.sources.topics import read_topic
 from geopulse.tables import read_table, shared_root, spread_input, table_path
 
@@ -131,25 +131,14 @@ def invalid_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 def far_from_their_city(clean: DataFrame, distance_km: float = 100.0, min_events: int = 3) -> DataFrame:
     """Events more than ``distance_km`` from the median position of their country and city.
 
-    The median latitude and longitude are exact: events are sorted across the
-    cluster and the middle one or two of each city picked by position, so a city of
-    any size needs no task of its own.  Cities of fewer than ``min_events`` are left out.
+    Cities of fewer than ``min_events`` are left out.
     """
     shared_root(clean.sparkSession)
     events = clean.checkpoint()
-    place = ["country", "city"]
-    sizes = counts.count_by(events, place, "_events").where(F.col("_events") >= min_events)
-    axes = events.select(F.explode(F.array(*[
-        F.struct(F.struct(*place, F.lit(axis).alias("axis")).alias("of"), F.col(axis).alias("degrees"))
-        for axis in ("lat", "lon")
-    ])).alias("_a")).select("_a.*")
-    placed = ordered.running_count(axes, "of", ["degrees"], out="_nth").select("of.*", "degrees", "_nth")
-    middle = F.col("_nth").isin(F.expr("(_events + 1) div 2"), F.expr("_events div 2 + 1"))
-    centres = placed.join(sizes, place).where(middle).groupBy(*place).agg(
-        F.avg(F.when(F.col("axis") == "lat", F.col("degrees"))).alias("_lat"),
-        F.avg(F.when(F.col("axis") == "lon", F.col("degrees"))).alias("_lon"),
+    centres = places.median_positions(events).where(F.col("events") >= min_events).select(
+        "country", "city", F.col("lat").alias("_lat"), F.col("lon").alias("_lon")
     )
-    return events.join(centres, place).withColumn(
+    return events.join(centres, ["country", "city"]).withColumn(
         "distance_km", grid.great_circle_km("lat", "lon", "_lat", "_lon")
     ).where(F.col("distance_km") > distance_km).drop("_lat", "_lon")
 
@@ -161,6 +150,24 @@ def mislocated_events(spark: SparkSession, folder: str) -> DataFrame:
     return far_from_their_city(usable).select("partition", "offset", "country", "city", "lat", "lon", "distance_km")
 
 
+def fill_missing_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Events that lack a country or city, completed from the known places around them."""
+    records = event_records(spark, folder).select("partition", "offset", "value")
+    located = validate.located_events(records).where(~geo.implausible_position())
+    return places.complete_places(located).select(*CLEAN_COLUMNS)
+
+
+def significant_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Munich cells and days with how far their neighbourhood's events exceed what chance explains."""
+    munich = geo.filter_city(clean_event_table(spark, folder))
+    return density.crowded_cells(munich).select("day", "cell", "event_count", "neighbourhood_count", "z_score")
+
+
+def adaptive_hotspot_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas worldwide that halve their sides until each has few events."""
+    return density.adaptive_areas(clean_event_table(spark, folder).where(~geo.implausible_position()))
+
+
 def events_with_continent(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events with the continent of their country from the lookup table."""
     clean = clean_event_table(spark, folder)
