@@ -11,6 +11,8 @@ its own running series per cell.  Ranking records: key ``yyyy-MM-dd``, value
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,8 +218,10 @@ def encode_hotspots(cells: DataFrame) -> DataFrame:
     )
 
 
-def encode_rankings(rows: DataFrame) -> DataFrame:
+def encode_rankings(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Ranking rows as ``key, value`` records, with the columns ``keep`` beside them."""
     return rows.select(
+        *keep,
         codecs.utf8("day").alias("key"),
         codecs.utf8(codecs.ranking_value("day", "rank", "city", "event_count")).alias("value"),
     )

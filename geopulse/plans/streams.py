@@ -20,10 +20,14 @@ from geopulse.plans import events as E
 from geopulse.plans import files as FL
 from geopulse.plans.published import decode_ranking_records
 from geopulse.sources.topics import exact_glob, read_topic_stream
+from geopulse.streaming import history, live
 from geopulse.streaming import pipelines as P
 from geopulse.streaming.sinks import RecordSink, latest_per_key
 from geopulse.tables import scratch_folder, spread_input, table_path
 
+# Record time (UTC) from which the log counts as new where history is loaded first.
+HISTORY_END = "2025-04-01 00:00:00+00:00"
+
 LINES_SCHEMA = T.StructType(
     [T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("value", T.StringType())]
 )
@@ -118,6 +122,26 @@ def top_cities_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _published_rankings(spark, sink)
 
 
+def live_top_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking last published for each day, open days included."""
+    run = new_run(spark, "live_top_cities")
+    sink = run.sink("rankings")
+    wm = P.with_event_time_watermark(clean_record_stream(spark, folder))
+    _wait(live.start_live_rankings(wm, sink, run.sink("open_days"), run.checkpoint("rankings"), available_now=True))
+    return live.latest_rankings(sink.read(spark))
+
+
+def continue_from_history(spark: SparkSession, folder: str, start: str = HISTORY_END) -> DataFrame:
+    """Both outputs published over the records before ``start`` and continued as a stream from there."""
+    run = new_run(spark, "continue_from_history")
+    hot_sink, rank_sink = run.sink("hotspots"), run.sink("rankings")
+    before = F.col("timestamp") < F.lit(start).cast("timestamp")
+    past = history.publish_history(E.clean_event_table(spark, folder).where(before), run.table("history"), hot_sink, rank_sink)
+    clean = P.clean_stream(record_stream(spark, folder).where(~before))
+    _wait(*history.start_after_history(clean, past, hot_sink, rank_sink, run.checkpoint("outputs"), available_now=True))
+    return _published_records(spark, hot_sink, rank_sink)
+
+
 def stream_daily_city_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every European city's count of each day the watermark closed."""
     run = new_run(spark, "stream_daily_city_counts")
@@ -157,6 +181,11 @@ def _both_outputs(spark: SparkSession, clean: DataFrame, run: RunFolders) -> Dat
         available_now=True, already_clean=True,
     )
     _wait(*queries)
+    return _published_records(spark, hot_sink, rank_sink)
+
+
+def _published_records(spark: SparkSession, hot_sink: RecordSink, rank_sink: RecordSink) -> DataFrame:
+    """The last record of each cell and all ranking records: ``output, key, value``."""
     hot_rows = _published_hotspots(spark, hot_sink).select(
         F.lit("hotspots").alias("output"), F.col("cell").alias("key"),
         codecs.hotspot_value("cell", "event_count").alias("value"),

@@ -309,7 +309,7 @@ def test_only_leading_spellings_rule_others_out(spark):
 def test_kmeans_counts_every_munich_event(spark, data_dir):
     rows = analysis.hotspot_kmeans(spark, f"{data_dir}/sf0.01").collect()
     munich = sum(r.event_count for r in E.city_hotspots(spark, f"{data_dir}/sf0.01").collect())
-    assert sum(r.events for r in rows) + rows[0].left_out_events == munich
+    assert sum(r.events for r in rows) == munich
 
 
 def test_seven_day_distinct_cities(spark, data_dir):

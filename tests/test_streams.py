@@ -260,3 +260,78 @@ def test_clean_events_stream_equals_table(spark, sf001):
     from geopulse.plans import streams
 
     assert sorted(streams.clean_events_stream(spark, sf001).collect()) == sorted(E.clean_events(spark, sf001).collect())
+
+
+def _latest(spark, sink):
+    from geopulse.streaming.live import latest_rankings
+
+    return sorted((r.day[-2:], r.rank, r.city, r.event_count, r.final) for r in latest_rankings(sink.read(spark)).collect())
+
+
+def test_live_rankings_of_open_days_and_their_last_version(spark, tmp_folder):
+    from geopulse.streaming.live import start_live_rankings
+
+    source = os.path.join(tmp_folder, "in")
+    os.makedirs(source)
+    sink, open_days = (RecordSink(path=os.path.join(tmp_folder, n)) for n in ("out", "open"))
+
+    def run(index, docs):
+        _write_batch(source, index, docs)
+        wm = P.with_event_time_watermark(_clean(spark, source))
+        start_live_rankings(wm, sink, open_days, os.path.join(tmp_folder, "ckpt"), k=2, available_now=True).awaitTermination()
+        return _latest(spark, sink)
+
+    assert run(0, [_doc(1, 10, "DE", "berlin"), _doc(1, 11, "FR", "paris"), _doc(1, 11, "FR", "paris"), _doc(1, 12, "IT", "rome")]) == [
+        ("01", 1, "paris", 2, False), ("01", 2, "berlin", 1, False)]
+    # Rome was not among the first two; its count so far is not lost.
+    assert run(1, [_doc(1, 13, "IT", "rome"), _doc(1, 14, "IT", "rome")])[0] == ("01", 1, "rome", 3, False)
+    # An event elsewhere closes the day; later events of the day change nothing.
+    closed = [("01", 1, "rome", 3, True), ("01", 2, "paris", 2, True)]
+    assert run(2, [_doc(3, 0, "US", "boston")]) == closed
+    assert run(3, [_doc(1, 15, "ES", "madrid")] * 9) == closed
+    assert run(4, [_doc(3, 1, "ES", "madrid")]) == [*closed, ("03", 1, "madrid", 1, False)]
+
+
+def test_live_rankings_equal_tables(spark, sf001):
+    from geopulse.plans import streams
+
+    got = streams.live_top_cities(spark, sf001).collect()
+    assert sorted(tuple(r)[:4] for r in got) == sorted(tuple(r) for r in E.top_cities(spark, sf001).collect())
+    mark = E.clean_event_table(spark, sf001).agg({"event_time": "max"}).first()[0] - dt.timedelta(hours=1)
+    assert {r.day: r.final for r in got} == {r.day: dt.datetime.fromisoformat(r.day) + dt.timedelta(days=1) <= mark for r in got}
+
+
+def test_history_continues_as_a_stream(spark, sf001):
+    from geopulse.plans import streams
+    from geopulse.operators import counts, ranking
+
+    start = dt.datetime(2025, 4, 1)
+    clean = E.clean_event_table(spark, sf001)
+    past = clean.where(clean["timestamp"] < start)
+    closes = lambda df: df.agg({"event_time": "max"}).first()[0] - dt.timedelta(hours=1)
+    first_open, end = closes(past).date(), closes(clean).date()
+    day = clean["event_time"].cast("date")
+    counted = clean.where((clean["timestamp"] < start) | (day >= first_open)).where(day < end)
+    ranks = ranking.top_k(counts.daily_counts(E.european(counted), ["city"]), ["day"])
+    want = {f"({r.day},{r.rank},{r.city},{r.event_count})" for r in ranks.collect()}
+    rows = streams.continue_from_history(spark, sf001).collect()
+    assert {r.value for r in rows if r.output == "rankings"} == want and len(rows) == len({(r.output, r.value) for r in rows})
+    assert {r.value for r in rows if r.output == "hotspots"} == {f"({r.cell},{r.event_count})" for r in E.city_hotspots(spark, sf001).collect()}
+
+
+def test_history_is_not_counted_again_after_a_stop(spark, tmp_folder):
+    from geopulse.streaming import history
+
+    stored, source = os.path.join(tmp_folder, "stored"), os.path.join(tmp_folder, "in")
+    os.makedirs(stored), os.makedirs(source)
+    _write_batch(stored, 0, [_doc(1, 5, "DE", "munich"), _doc(2, 9, "DE", "munich"), _doc(2, 10, "FR", "paris")])
+    hot, ranks = (RecordSink(path=os.path.join(tmp_folder, n)) for n in ("hot", "ranks"))
+    from geopulse.sources.topics import read_topic
+
+    past = history.publish_history(P.clean_stream(read_topic(spark, stored)), os.path.join(tmp_folder, "past"), hot, ranks)
+    for i, docs in enumerate([[_doc(1, 6, "DE", "munich"), _doc(2, 11, "FR", "paris")], [_doc(2, 12, "FR", "paris")], [_doc(5, 0, "US", "boston")]]):
+        _write_batch(source, i, docs)
+        for q in history.start_after_history(_clean(spark, source), past, hot, ranks, os.path.join(tmp_folder, "ckpt"), available_now=True):
+            q.awaitTermination()
+    assert _rankings(spark, ranks) == ["(2024-01-01,1,munich,1)", "(2024-01-02,1,paris,3)", "(2024-01-02,2,munich,1)"]
+    assert _rankings(spark, hot) == ["(5348,863,2)", "(5348,863,3)"]
