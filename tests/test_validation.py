@@ -154,3 +154,17 @@ def test_odd_documents_follow_the_rules(spark):
     got = {r.id: r for r in rows}
     assert {got[v].reason for v in broken} == {"not_json"}
     assert {v: (got[v].city, got[v].lat) for v in cases} == cases
+
+
+def test_digits_come_from_the_venue_itself(spark):
+    # Made-up documents with other numbers under the same keys, repeated keys and escaped quotes.
+    place = '"lat":1,"lon":2}'
+    texts = {
+        '{"time":1,"venue":{"city":49.0,"country":1e400,' + place + ',"group":{"city":49,"country":3}}': ("1E400", "49.0"),
+        '{"time":1,"venue":{"city":5},"venue":{"city":-0.10,"country":12345678901234567890123,' + place + ',"d":"\\"city\\": 3"}': ("12345678901234567890123", "-0.10"),
+        '{"city":7.50,"time":1,"venue":{"city": 1 ,"city" : 2.50,"country":true,' + place + '}': ("TRUE", "2.50"),
+        '{"time":1,"venue":{"city":"49.50","country":null,' + place + ',"city":6}': ("NULL", "49.50"),
+    }
+    rows = [(i, text.encode()) for i, text in enumerate(texts)]
+    got = validate.clean_events(spark.createDataFrame(rows, "i int, value binary")).orderBy("i").collect()
+    assert [(r.country, r.city) for r in got] == list(texts.values())
