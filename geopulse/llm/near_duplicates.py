@@ -10,8 +10,11 @@ link is confirmed on the full shingle sets.
 Only a spanning forest of each band's likely links is kept, never all its pairs: the
 forests of all bands tie together whatever any likely pair does.  Each tree is a group
 outside which none of its texts has a link, so every text travels once to where its
-group is compared exactly, and what comes back is again a forest of true links.  Large
-bands and groups are cut into blocks whose pairs are compared by different tasks.
+group is compared exactly, and what comes back ties together what true links do.
+
+Large bands and groups are cut into blocks for different tasks.  Every block also gets the
+group's first text, and whatever a block ties to that text needs no other block.  Only
+the others travel to all blocks, so a group of many copies costs little more than its size.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.llm.arrow_batches import map_texts, pack_rows
@@ -40,7 +43,6 @@ LEAST_EQUAL = 36
 # Texts of one band, and of one group, that make a block.
 BAND_BLOCK, GROUP_BLOCK = 500, 1000
 BLOCK_SHINGLES = 1_500_000
-NO_LINKS = pa.record_batch({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -91,20 +93,11 @@ def sketch_texts(texts: list[str | None]) -> list[list]:
     return [list(map(len, sets)), digests, bands, marks]
 
 
-def block_pairs(members: DataFrame) -> DataFrame:
-    """Rows with a number of ``blocks``, each given once for every pair of blocks (``low, high``) it belongs to."""
-    own = F.pmod(F.hash("id"), "blocks")
-    return members.withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    ).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other", "blocks")
-
-
 def crowded_bands(classes: DataFrame) -> DataFrame:
-    """Members of bands that several classes share, in pairs of blocks: ``band, low, high, id, marks``."""
-    slots = classes.select("id", F.explode("bands").alias("band"))
-    crowded = slots.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = slots.join(crowded.select("band", F.ceil(F.col("n") / BAND_BLOCK).alias("blocks")), "band")
-    return block_pairs(members).join(classes.select("id", "marks"), "id")
+    """Members of bands that several classes share: ``group, blocks, id``."""
+    slots = classes.select("id", F.explode("bands").alias("group"))
+    crowded = slots.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return slots.join(crowded.select("group", F.ceil(F.col("n") / BAND_BLOCK).alias("blocks")), "group").select("group", "blocks", "id")
 
 
 def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
@@ -169,19 +162,70 @@ def exact_forest(sets: list[np.ndarray]) -> tuple[list[int], list[int]]:
     return left, right
 
 
+def tie_to_smallest(ids: np.ndarray, left: list[int], right: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id of every linked set with each other id there; links are positions in ``ids``."""
+    above = list(range(len(ids)))
+
+    def top(i: int) -> int:
+        while above[i] != i:
+            above[i] = above[above[i]]
+            i = above[i]
+        return i
+
+    for a, b in zip(left, right, strict=True):
+        a, b = top(a), top(b)
+        if ids[a] > ids[b]:
+            a, b = b, a
+        above[b] = a
+    roots = ids[[top(i) for i in range(len(ids))]]
+    tied = roots != ids
+    return roots[tied], ids[tied]
+
+
 def links_in_groups(rows: DataFrame, keys: list[str], value: str, link: Callable[[list], tuple[list[int], list[int]]]) -> DataFrame:
-    """Distinct ``a, b`` that ``link`` finds among the ``value``s of rows with equal ``keys``."""
+    """Distinct ``a, b``: each id tied to the smallest that ``link`` connects it with among ``value``s of equal ``keys``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, keys):
             if len(group) > 1:
-                a, b = link(group.column(value).to_pylist())
-                ids = group.column("id").to_numpy()
-                yield pa.record_batch({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])}) if a else NO_LINKS
+                a, b = tie_to_smallest(group.column("id").to_numpy(), *link(group.column(value).to_pylist()))
+                yield pa.record_batch({"a": a, "b": b})
 
     ordered = rows.select(*keys, "id", value).repartition(*keys).sortWithinPartitions(*keys)
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
+def every(number: str, name: str) -> Column:
+    """One row for each number from 0 up to column ``number``."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1)).alias(name)
+
+
+def links_of_members(members: DataFrame, values: DataFrame, value: str, link: Callable[[list], tuple[list[int], list[int]]], purpose: str) -> DataFrame:
+    """Staged ``a, b`` that tie together what ``link`` does within each group.
+
+    ``members`` (``group, blocks, id``) says into how many blocks each group is cut and
+    ``values`` has the ``id`` and ``value`` of every member.
+    """
+    members = members.withColumn("block", F.pmod(F.hash("id"), "blocks"))
+    cut = members.where("blocks > 1")
+    first = cut.groupBy("group", "blocks").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    seen = members.select("group", "block", "id").unionByName(
+        first.select("group", every("blocks", "block"), F.col("first").alias("id"))
+    ).distinct()
+    links = stage_table(links_in_groups(seen.join(values, "id"), ["group", "block"], value, link), purpose)
+    apart = stage_table(
+        cut.join(first.select("group", "first", "n"), "group").where("id != first")
+        .join(links.toDF("first", "id"), ["first", "id"], "left_anti").select("group", "blocks", "n", "id"), f"{purpose}-apart"
+    )
+    if apart.isEmpty():
+        return links
+    # Those not tied to the first text meet all others, part by part in blocks of the usual size.
+    parts = apart.groupBy("group").agg(F.ceil(F.count(F.lit(1)) * F.first("blocks") / F.first("n")).alias("parts"))
+    homes = cut.join(parts, "group").select("group", "block", every("parts", "part"), "id")
+    guests = apart.join(parts, "group").select("group", every("blocks", "block"), F.pmod(F.hash("id"), "parts").alias("part"), "id")
+    met = homes.unionByName(guests).distinct().join(values, "id")
+    return links.unionByName(stage_table(links_in_groups(met, ["group", "block", "part"], value, link), purpose)).distinct()
+
+
 def likely_links(marks: list[bytes]) -> tuple[list[int], list[int]]:
     return likely_forest(equal_coordinates(np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), COORDINATES)))
 
@@ -191,14 +235,14 @@ def exact_links(texts: list[str]) -> tuple[list[int], list[int]]:
 
 
 def likely_groups(classes: DataFrame, likely: DataFrame) -> DataFrame:
-    """Texts tied by likely links, cut into pairs of blocks: ``group, low, high, id``."""
+    """Texts tied by likely links: ``group, blocks, id``."""
     nodes = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     groups = connected_components(nodes, likely.toDF("src", "dst")).withColumnRenamed("label", "group")
     sized = groups.join(classes.select("id", "n_shingles"), "id")
     blocks = sized.groupBy("group").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / GROUP_BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-    return block_pairs(groups.join(blocks, "group"))
+    return groups.join(blocks, "group").select("group", "blocks", "id")
 
 
 def mark_copies(rows: DataFrame) -> DataFrame:
@@ -222,11 +266,11 @@ def mark_copies(rows: DataFrame) -> DataFrame:
         .select("digest", F.col("first.place.number").alias("id"), "first.*"),
         "shingle-classes",
     )
-    likely = stage_table(links_in_groups(crowded_bands(classes), ["band", "low", "high"], "marks", likely_links), "likely-links")
+    likely = links_of_members(crowded_bands(classes), classes.select("id", "marks"), "marks", likely_links, "likely-links")
     groups = stage_table(likely_groups(classes, likely), "likely-groups")
-    members = groups.select("id").distinct()
+    members = groups.select("id")
     compared = stage_table(rows.select(F.col("number").alias("id"), "text").join(members, "id"), "compared-texts")
-    links = stage_table(links_in_groups(groups.join(compared, "id"), ["group", "low", "high"], "text", exact_links), "links")
+    links = links_of_members(groups, compared, "text", exact_links, "links")
     places = members.join(classes.select("id", "place"), "id")
     labels = connected_components(places, links.toDF("src", "dst"), label_of=lambda _: F.col("place"))
     first = classes.select("digest", "id", "place").join(labels, "id", "left").select(

@@ -49,7 +49,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     vocabulary = Vocabulary(spark, tokenizer_path(TOKENIZER_FILE))
     counts = token_cache.count_tokens(docs, scratch_folder(spark, "token-counts"), vocabulary)
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+    return counts.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def fold(column: str, folds: int) -> Column:
@@ -104,7 +104,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents repeated or thinned so that small sources weigh more, in random order."""
-    return source_mix.mix_sources(read_table(spark, folder, "documents")).select("row.*", "copy")
+    docs = read_table(spark, folder, "documents")
+    # The number of the copy takes no name that the documents have.
+    name = "copy"
+    while name in docs.columns:
+        name += "_number"
+    return source_mix.mix_sources(docs).select("row.*", F.col("copy").alias(name))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,13 +69,18 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, eve
     rates = repetition_rates(docs, weights, evenness, epochs, source, text)
     rows = docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("row"))
     joined = rows.join(rates, F.col(f"row.{source}").eqNullSafe(F.col("source")))
-    own = [F.lit(seed), F.col(f"row.{doc_id}"), F.xxhash64(f"row.{text}")]
-    count = F.aggregate(
-        F.sequence(F.lit(1), F.col("draws")), F.lit(0),
-        lambda total, draw: total + F.size(F.filter("chances", lambda chance: chance <= uniform(*own, draw))),
+    own = [F.lit(seed), F.col(f"row.{doc_id}")]
+
+    def copies_of(text_name: Column) -> Column:
+        drawn = F.transform(F.sequence(F.lit(1), F.col("draws")), lambda draw: uniform(*own, text_name, draw))
+        return F.aggregate(drawn, F.lit(0), lambda total, number: total + F.size(F.filter("chances", lambda chance: chance <= number)))
+
+    # Variables of a higher-order function are computed once: the text is hashed here, not for each chance.
+    count = F.transform(F.array(F.xxhash64(f"row.{text}")), copies_of)[0]
+    copies = joined.select("row", F.xxhash64(f"row.{text}").alias("text_name"), F.explode(F.array(count)).alias("count")).where("count > 0").select(
+        "row", "text_name", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy")
     )
-    copies = joined.withColumn("count", count).where("count > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
-    order = F.xxhash64(*own, F.lit("order"), F.col("copy"))
+    order = F.xxhash64(*own, F.col("text_name"), F.lit("order"), F.col("copy"))
     return copies.withColumn("order", order).orderBy("order").select("row", "copy")
 
 

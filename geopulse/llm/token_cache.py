@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from geopulse.llm.arrow_batches import map_texts
 from geopulse.llm.tokenization import Vocabulary
+from geopulse.tables import stage_table
 
 CACHE_COLUMNS = "digest binary, n_tokens long, tokenizer string"
 
@@ -44,13 +45,16 @@ def count_texts(vocabulary: Vocabulary, texts: list[str | None]) -> list[int]:
 
 
 def count_tokens(docs: DataFrame, cache: str, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """``docs`` without its text column, with ``n_bytes`` (UTF-8) and ``n_tokens`` of the whole text.
+    """``row, n_bytes, n_tokens`` of every row of ``docs``: UTF-8 bytes and tokens of the whole text.
 
-    Null counts as empty: no bytes, no tokens.  Repeated rows each get a result.
-    ``docs`` must not have columns named ``digest``, ``n_bytes`` or ``n_tokens``.
+    ``row`` has all columns but the text.  Null counts as empty: no bytes, no tokens.
+    Repeated rows each get a result.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    digest = F.unhex(F.sha2(content, 256))
-    store_missing_counts(docs.select(digest.alias("digest"), content.alias("text")), cache, vocabulary)
-    keyed = docs.withColumns({"digest": digest, "n_bytes": F.octet_length(content).cast("long")}).drop(text)
-    return keyed.join(read_counts(docs.sparkSession, cache, vocabulary), "digest").drop("digest")
+    digest = F.unhex(F.sha2(content, 256)).alias("digest")
+    store_missing_counts(docs.select(digest, content.alias("text")), cache, vocabulary)
+    row = F.struct(*[docs[name] for name in docs.columns if name != text]).alias("row")
+    keyed = docs.select(row, digest, F.octet_length(content).cast("long").alias("n_bytes"))
+    # Staged, so that Spark can split the rows of a very common text over many tasks.
+    counts = stage_table(read_counts(docs.sparkSession, cache, vocabulary), "token-counts")
+    return keyed.join(counts, "digest").select("row", "n_bytes", "n_tokens")

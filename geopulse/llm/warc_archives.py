@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 from geopulse.tables import stage_table
 
 ROLL_BYTES = 256 << 20
-# Least pages of a shard, and pages looked at for each shard to choose where it begins.
-SHARD_PAGES, SHARD_SAMPLE = 500, 50
+# Least pages of a shard, most bytes of its payloads on average, and pages looked at for each shard to choose where it begins.
+SHARD_PAGES, SHARD_BYTES, SHARD_SAMPLE = 500, 1 << 30, 20
 RECORD_DATE = "2025-01-01T00:00:00Z"
 NO_PAGE = "none"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -105,12 +105,14 @@ def sort_key(url: str | None, page_id: int | None) -> tuple:
 def with_shards(pages: DataFrame, keyed: DataFrame) -> tuple[DataFrame, int]:
     """``keyed`` with the ``shard`` of every page, and the number of shards.
 
-    Shards are ranges of about equal size.  Their bounds come from pages chosen by a hash
+    Shards are ranges of about equal size: as many as there are shuffle partitions, or more
+    where they would pass ``SHARD_BYTES``.  Their bounds come from pages chosen by a hash
     of address and id, so they are the same in every run.
     """
     names = pages.select("url", F.col("page_id").cast("long").alias("page_id"))
-    count = names.count()
-    shards = max(1, min(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // SHARD_PAGES))
+    count, size = pages.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("html").cast("long")), F.lit(0))).first()
+    few = min(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // SHARD_PAGES)
+    shards = max(1, few, -(-size // SHARD_BYTES))
     every = max(1, count // (shards * SHARD_SAMPLE))
     chosen = names.where(F.pmod(F.xxhash64("url", "page_id"), F.lit(every)) == 0).distinct().collect()
     ordered = sorted(sort_key(*row) for row in chosen)

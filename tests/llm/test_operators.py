@@ -192,7 +192,7 @@ def test_counts_come_from_the_cache_the_second_time(spark, documents, vocabulary
     want = {i: (len((t or "").encode()), len(vocabulary.encoder().ids(t))) for i, t in enumerate(corpus)}
     for _ in range(2):
         got = token_cache.count_tokens(docs, cache, vocabulary).collect()
-        assert {r.doc_id: (r.n_bytes, r.n_tokens) for r in got} == want
+        assert {r.row.doc_id: (r.n_bytes, r.n_tokens) for r in got} == want
     assert spark.read.parquet(cache).count() == len({t or "" for t in corpus})
 
 
@@ -200,7 +200,7 @@ def test_counts_come_from_the_cache_the_second_time(spark, documents, vocabulary
 def test_other_tokenizers(spark, documents, name, tmp_path):
     other = Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], name))
     got = token_cache.count_tokens(documents(["some words here", None]).select("doc_id", "text"), str(tmp_path / "c"), other)
-    assert {r.doc_id: r.n_tokens > 0 for r in got.collect()} == {0: True, 1: False}
+    assert {r.row.doc_id: r.n_tokens > 0 for r in got.collect()} == {0: True, 1: False}
 
 
 @given(st.lists(st.integers(1, 2048), max_size=60))
