@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import io
+import math
 import os
 import random
 import re
@@ -13,16 +14,20 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from geopulse.llm import (
-    host_rules, language_mixture, near_duplicates, packing, quality_model, repeated_passages, source_mix, token_cache,
-    top_scores, warc_archives,
+    host_rules, language_mixture, near_duplicates, ngram_scores, packing, quality_model, repeated_passages, source_divergence,
+    source_mix, token_cache, top_scores, vector_codes, warc_archives,
 )
+from geopulse.llm.elias_fano import MonotoneSequence, memory_mapped
 from geopulse.llm.tokenization import Vocabulary
 from geopulse.llm.words import split_words
 
+from brute_texts import components, kept_words, lower, measures, plain_words
+
 RNG = random.Random(5)
 VOCABULARY = ["".join(RNG.choices("abcdefghiklmnoprstuäé", k=RNG.randint(2, 8))) for _ in range(400)]
 ODD_TEXTS = [None, "", "   \n\t", "one", "one", "one two three four five", "\x1c  ", "#" * 5000, "a " * 3000, "x퟿é😀 <|endoftext|> y"]
@@ -32,10 +37,6 @@ def words(n, rng=RNG):
     return [rng.choice(VOCABULARY) for _ in range(n)]
 
 
-def plain_words(text):
-    return re.findall("[^\x20\x09-\x0D]+", text or "")
-
-
 @pytest.fixture(scope="module")
 def corpus():
     """Odd texts, near and exact copies, a shared passage and plain texts."""
@@ -61,18 +62,9 @@ def test_words_break_at_ascii_white_space_only(text):
 
 # Quality rules
 
-def brute_measures(text):
-    found, lines = plain_words(text), [x for x in (text or "").split("\n") if plain_words(x)]
-    windows = [tuple(found[i:i + 8]) for i in range(len(found) - 7)]
-    often, covered = Counter(windows), set()
-    for i, window in enumerate(windows):
-        covered |= set(range(i, i + 8)) if often[window] > 1 else set()
-    return (len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines), len(lines) - len(set(lines)), len(covered))
-
-
 def test_rule_measures(corpus):
     for text in [*corpus, "a b c d e f g h a b c d e f g h", "x\nx\n \nx y"]:
-        assert host_rules.measure_text(text) == brute_measures(text)
+        assert host_rules.measure_text(text) == measures(text)
 
 
 def test_host_record_decides_whether_a_rule_counts(documents):
@@ -92,23 +84,9 @@ def test_good_texts_keep_their_columns(documents, corpus):
 
 # Near-duplicates
 
-def brute_components(texts):
-    sets = []
-    for text in texts:
-        found = plain_words("".join(c.lower() if c.isascii() else c for c in text or ""))
-        sets.append({tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))} if found else set())
-    label = list(range(len(texts)))
-    for i, a in enumerate(sets):
-        for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                old, new = max(label[i], label[j]), min(label[i], label[j])
-                label = [new if x == old else x for x in label]
-    return {i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
-
-
 def test_near_duplicates(documents, corpus):
     got = near_duplicates.near_duplicates(documents(corpus)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == brute_components(corpus)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == components(corpus)
 
 
 def test_near_duplicates_in_small_blocks(documents, monkeypatch):
@@ -117,12 +95,12 @@ def test_near_duplicates_in_small_blocks(documents, monkeypatch):
     base = words(80)
     texts = [" ".join(base[:i] + ["zz"] + base[i + 1:]) for i in range(0, 80, 4)]
     got = near_duplicates.near_duplicates(documents(texts)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == brute_components(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == components(texts)
 
 
 def test_one_of_each_group_stays(spark, documents, corpus):
     docs = documents(corpus)
-    want = {i for i, (_, _, kept) in brute_components(corpus).items() if kept}
+    want = {i for i, (_, _, kept) in components(corpus).items() if kept}
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == want
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
@@ -148,31 +126,19 @@ def test_one_row_stays_of_repeated_rows_and_ids(spark):
 
 # Repeated passages
 
-def brute_kept(texts):
-    found = [plain_words(text) for text in texts]
-    often = Counter(tuple(w[i:i + 35]) for w in found for i in range(len(w) - 34))
-    out = []
-    for w in found:
-        gone = set()
-        for i in range(len(w) - 34):
-            gone |= set(range(i, i + 35)) if often[tuple(w[i:i + 35])] > 1 else set()
-        out.append((len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
-    return out
-
-
 def test_repeated_passages(documents, corpus, monkeypatch):
     monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 4000)
     monkeypatch.setattr(repeated_passages, "PART_NAMES", 500)
     texts = corpus + ["same " * 35, "same " * 36, " ".join(words(7) * 12), " ".join(corpus[-1].split()[:34])]
     got = repeated_passages.remove_repeats(documents(texts), only_words=True).select("row.doc_id", "n_words", "n_removed", "row.text").collect()
-    assert {r.doc_id: (r.n_words, r.n_removed, r.text or "") for r in got} == dict(enumerate(brute_kept(texts)))
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text or "") for r in got} == dict(enumerate(kept_words(texts)))
 
 
 def test_texts_without_repeats_stay_as_they_are(documents, corpus):
     docs = documents(corpus)
     got = repeated_passages.without_repeats(docs)
     assert got.columns == docs.columns
-    removed = [gone for _, gone, _ in brute_kept(corpus)]
+    removed = [gone for _, gone, _ in kept_words(corpus)]
     assert all(r.text == corpus[r.doc_id] for r in got.collect() if not removed[r.doc_id])
     assert repeated_passages.without_repeats(docs.limit(0)).count() == 0
 
@@ -336,3 +302,142 @@ def test_languages_and_mixtures(spark, documents):
     assert len(rows[0].languages) == 1 and abs(rows[2].score - 2 / 3) < 0.1
     nothing = language_mixture.learn_languages(labelled.limit(0))
     assert language_mixture.predict_languages(documents(["abc"]).select("doc_id", "text"), nothing).first().lang_pred == "und"
+
+
+# N-gram model
+
+@given(st.lists(st.integers(0, 2**45), max_size=200), st.lists(st.integers(0, 2**46), min_size=1, max_size=50))
+@settings(deadline=None)
+def test_monotone_sequences_find_what_they_hold(values, wanted):
+    values = np.sort(np.array(values, np.int64))
+    sequence = MonotoneSequence(values)
+    room = memory_mapped([sequence])
+    assert sequence.at(np.arange(len(values))).tolist() == values.tolist()
+    wanted = np.concatenate([wanted, values, values + 1]).astype(np.int64)
+    assert sequence.successor(wanted).tolist() == np.searchsorted(values, wanted).tolist() and len(room)
+
+
+def log_probabilities(texts, learn, order):
+    """Tokens, known tokens, and log10 probability by frequency and by the model, straight from counts."""
+    tokens = [[w.encode() for w in plain_words(lower(text))] + ["end"] for text in texts]
+    counts = Counter()
+    for found in (t for t, flag in zip(tokens, learn, strict=True) if flag):
+        padded = ["start", *found]
+        counts.update(tuple(padded[i:i + n]) for n in range(1, order + 1) for i in range(len(padded) - n + 1))
+    words = {gram[0]: n for gram, n in counts.items() if len(gram) == 1 and gram != ("start",)}
+    total, out = sum(words.values()), []
+    for found in tokens:
+        padded, base, model = ["start", *found], 0.0, 0.0
+        for i in range(1, len(padded)):
+            p = (words.get(padded[i], 0) + 0.1) / (total + 0.1 * (len(words) + 1))
+            base += math.log10(p)
+            for length in range(1, min(order, i + 1)):
+                context, trust = tuple(padded[i - length:i]), ngram_scores.TRUST[length - 1]
+                p = (counts[(*context, padded[i])] + trust * p) / (counts[context] + trust)
+            model += math.log10(p)
+        out.append((len(found), sum(t in words for t in found), total, base, model))
+    return out
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_text_scores_follow_the_counts(documents, corpus, monkeypatch, order):
+    for name, value in (("BLOCK_BYTES", 4000), ("SHARD_NAMES", 500), ("CONTEXT_CUT", 7)):
+        monkeypatch.setattr(ngram_scores, name, value)
+    learn = [i % 3 > 0 for i in range(len(corpus))]
+    docs = documents(corpus).withColumn("learn", F.col("doc_id") % 3 > 0)
+    rows = {r.row.doc_id: r for r in ngram_scores.score_texts(docs, "learn", order=order).collect()}
+    for i, (n, known, total, base, model) in enumerate(log_probabilities(corpus, learn, order)):
+        row = rows[i]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (n, known, total) and row.base_score == pytest.approx(base)
+        # Stored probabilities are rounded down by a tenth at most.
+        assert model - 0.05 * n <= row.score <= model + 1e-6
+
+
+def test_text_scores_without_anything_to_learn(documents):
+    docs = documents(["a b", None]).withColumn("learn", F.lit(None).cast("boolean"))
+    rows = ngram_scores.score_texts(docs, "learn").collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows) == [(1, 0, 0, 0.0), (3, 0, 0, 0.0)]
+    assert ngram_scores.score_texts(docs.limit(0), "learn").count() == 0
+
+
+# Vector codes
+
+def lloyd(whole, entries, rounds):
+    """Codebooks, codes and errors by comparing every part with every entry."""
+    books = np.stack(np.split(whole[:entries], vector_codes.PARTS, axis=1))
+    parts = np.split(whole, vector_codes.PARTS, axis=1)
+    nearest = lambda k: ((parts[k][:, None] - books[k][None]) ** 2).sum(2).argmin(1)
+    for _ in range(rounds):
+        for k, part in enumerate(parts):
+            at = nearest(k)
+            for entry in set(at.tolist()):
+                books[k][entry] = part[at == entry].sum(0) // (at == entry).sum()
+    codes = np.stack([nearest(k) for k in range(len(parts))], axis=1)
+    errors = sum(((parts[k] - books[k][codes[:, k]]) ** 2).sum(1) for k in range(len(parts)))
+    return books, codes, errors
+
+
+def test_vector_codes_equal_full_comparison(spark, monkeypatch):
+    monkeypatch.setattr(vector_codes, "ENTRIES", 12)
+    monkeypatch.setattr(vector_codes, "TREE_VECTORS", 90)
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(6, 8))
+    vectors = [(i, (centres[i % 6] + rng.normal(size=8) * 0.05).tolist()) for i in range(300)] + [(300 + i, [0.5] * 8) for i in range(120)]
+    odd = [(900, None), (901, [1.0] * 7 + [None]), (902, [float("nan")] * 8), (903, [float("-inf")] * 8)]
+    docs = spark.createDataFrame([(*v, "own") for v in vectors + odd], "vec_id long, embedding array<float>, codes string").repartition(3)
+    coded, books = vector_codes.compress_vectors(docs)
+    got = {r.row.vec_id: (bytes(r.codes), r.error) for r in coded.collect()}
+    whole = np.floor(np.array([v for _, v in vectors], np.float32).astype(float) * 1024).astype(np.int64)
+    want_books, codes, errors = lloyd(whole, 12, vector_codes.ROUNDS)
+    assert (books == want_books).all()
+    assert got == {i: (codes[i].astype(np.uint8).tobytes(), errors[i]) for i in range(len(vectors))}
+
+
+def test_few_and_no_vectors(spark):
+    docs = spark.createDataFrame([(1, [1.0, 2.0, 3.0]), (2, [1.0])], "vec_id long, embedding array<double>")
+    coded, books = vector_codes.compress_vectors(docs)
+    assert books.shape == (4, 2, 1) and {r.error for r in coded.collect()} == {0}
+    assert vector_codes.compress_vectors(docs.limit(0))[0].count() == 0
+
+
+# Source differences
+
+def differences(rows):
+    """The rows of ``source_differences`` for ``(text, lang, source)``, term by term."""
+    counts, documents = {}, {}
+    for text, lang, source in rows:
+        found = Counter(re.findall("[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower(text)))
+        counts.setdefault(lang or "", {}).setdefault(source or "", Counter()).update(found)
+        documents.setdefault(lang or "", Counter()).update(found.keys())
+    out = set()
+    for lang, sources in counts.items():
+        kept = [term for term, n in documents[lang].items() if n >= 3]
+
+        def shares(count):
+            return {t: 1 + 10**9 * (count[t] + 1) // (sum(count[k] for k in kept) + len(kept)) for t in kept}
+
+        p, whole = {s: shares(c) for s, c in sources.items()}, shares(sum(sources.values(), Counter()))
+        far = lambda a, b: (a - b) ** 2 // b
+        for source, own in p.items():
+            pairs = [(-sum(far(own[t], other[t]) for t in kept), name.encode()) for name, other in p.items() if name != source]
+            terms = [(-far(own[t], whole[t]), t.encode()) for t in kept if sources[source][t] and own[t] > whole[t]]
+            for part, found in (("pair", pairs), ("term", terms)):
+                found = sorted(found)[:200 if part == "term" else None]
+                out |= {(lang, source, part, item.decode(), -value, i) for i, (value, item) in enumerate(found, 1)}
+    return out
+
+
+def test_source_differences(spark, corpus, monkeypatch):
+    monkeypatch.setattr(source_divergence, "HELD_TERMS", 300)
+    monkeypatch.setattr(source_divergence, "BLOCK_CELLS", 50)
+    rows = [(text, [None, "en", "é"][i % 3], [None, "a", "b", "c"][i % 4]) for i, text in enumerate(corpus * 3)]
+    rows += [("Words words WORDS", "few", "a"), (None, "few", "b"), ("", "few", None), ("same day", "two", "x")] + [("same night", "two", "y")] * 3
+    docs = spark.createDataFrame([(*row, "own") for row in rows], "text string, lang string, source string, term string")
+    got = source_divergence.source_differences(docs).collect()
+    assert {tuple(r) for r in got} == differences(rows) and len(got) == len(differences(rows))
+    assert source_divergence.source_differences(docs.limit(0)).count() == 0
+
+
+def test_shares_are_exact_beyond_64_bits():
+    count, total = np.array([0, 10**9, 10**13, 2 * 10**14]), np.array([7, 3 * 10**9, 10**13 + 1, 2**48 - 1])
+    assert source_divergence.share(count, total).tolist() == [1 + 10**9 * (int(c) + 1) // int(t) for c, t in zip(count, total)]
