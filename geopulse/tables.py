@@ -97,8 +97,12 @@ def is_single_machine(master: str) -> bool:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder path under the shared root for one job run."""
-    return f"{shared_root(spark)}/geopulse/{purpose}/{uuid.uuid4().hex}"
+    """A new, unique folder path under the shared root for one job run.
+
+    All folders of one Spark application lie in one folder named after it, which can go
+    as a whole once the application has ended.
+    """
+    return f"{shared_root(spark)}/geopulse/{spark.sparkContext.applicationId}/{purpose}/{uuid.uuid4().hex}"
 
 
 def stage_table(df: DataFrame, purpose: str) -> DataFrame:
