@@ -94,10 +94,13 @@ def sketch_texts(texts: list[str | None]) -> list[list]:
 
 
 def crowded_bands(classes: DataFrame) -> DataFrame:
-    """Members of bands that several classes share: ``group, blocks, id``."""
+    """Staged members of bands that several classes share: ``group, blocks, id``."""
     slots = classes.select("id", F.explode("bands").alias("group"))
-    crowded = slots.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return slots.join(crowded.select("group", F.ceil(F.col("n") / BAND_BLOCK).alias("blocks")), "group").select("group", "blocks", "id")
+    crowded = stage_table(
+        slots.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        .select("group", F.ceil(F.col("n") / BAND_BLOCK).alias("blocks")), "crowded-bands"
+    )
+    return stage_table(slots.join(crowded, "group").select("group", "blocks", "id"), "band-members")
 
 
 def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
@@ -203,14 +206,15 @@ def links_of_members(members: DataFrame, values: DataFrame, value: str, link: Ca
     """Staged ``a, b`` that tie together what ``link`` does within each group.
 
     ``members`` (``group, blocks, id``) says into how many blocks each group is cut and
-    ``values`` has the ``id`` and ``value`` of every member.
+    ``values`` has the ``id`` and ``value`` of at least every member.  Who meets where is
+    staged before the values join, so that they travel only to their blocks.
     """
     members = members.withColumn("block", F.pmod(F.hash("id"), "blocks"))
     cut = members.where("blocks > 1")
     first = cut.groupBy("group", "blocks").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-    seen = members.select("group", "block", "id").unionByName(
+    seen = stage_table(members.select("group", "block", "id").unionByName(
         first.select("group", every("blocks", "block"), F.col("first").alias("id"))
-    ).distinct()
+    ).distinct(), f"{purpose}-blocks")
     links = stage_table(links_in_groups(seen.join(values, "id"), ["group", "block"], value, link), purpose)
     apart = stage_table(
         cut.join(first.select("group", "first", "n"), "group").where("id != first")
@@ -222,7 +226,7 @@ def links_of_members(members: DataFrame, values: DataFrame, value: str, link: Ca
     parts = apart.groupBy("group").agg(F.ceil(F.count(F.lit(1)) * F.first("blocks") / F.first("n")).alias("parts"))
     homes = cut.join(parts, "group").select("group", "block", every("parts", "part"), "id")
     guests = apart.join(parts, "group").select("group", every("blocks", "block"), F.pmod(F.hash("id"), "parts").alias("part"), "id")
-    met = homes.unionByName(guests).distinct().join(values, "id")
+    met = stage_table(homes.unionByName(guests).distinct(), f"{purpose}-parts").join(values, "id")
     return links.unionByName(stage_table(links_in_groups(met, ["group", "block", "part"], value, link), purpose)).distinct()
 
 
@@ -268,10 +272,8 @@ def mark_copies(rows: DataFrame) -> DataFrame:
     )
     likely = links_of_members(crowded_bands(classes), classes.select("id", "marks"), "marks", likely_links, "likely-links")
     groups = stage_table(likely_groups(classes, likely), "likely-groups")
-    members = groups.select("id")
-    compared = stage_table(rows.select(F.col("number").alias("id"), "text").join(members, "id"), "compared-texts")
-    links = links_of_members(groups, compared, "text", exact_links, "links")
-    places = members.join(classes.select("id", "place"), "id")
+    links = links_of_members(groups, rows.select(F.col("number").alias("id"), "text"), "text", exact_links, "links")
+    places = groups.select("id").join(classes.select("id", "place"), "id")
     labels = connected_components(places, links.toDF("src", "dst"), label_of=lambda _: F.col("place"))
     first = classes.select("digest", "id", "place").join(labels, "id", "left").select(
         "digest", F.coalesce("label", "place").alias("first")
