@@ -20,6 +20,7 @@ from geopulse.functions import codecs, grid
 from geopulse.functions.regions import UNKNOWN_CONTINENT, is_european
 from geopulse.functions.timefmt import MILLIS_PER_DAY, day_label, millis_between, utc_day, utc_day_number
 from geopulse.operators import counts, density, geo, ordered, places, ranking, validate
+from geopulse.operators.bursts import event_bursts
 from geopulse.sources.topics import read_topic
 from geopulse.tables import read_table, shared_root, spread_input, table_path
 
@@ -230,6 +231,11 @@ def rising_cities(spark: SparkSession, folder: str, k: int = ranking.TOP_K) -> D
     return top.select(day_label("_day").alias("day"), "rank", "city", "events_7_days", "previous_7_days")
 
 
+def city_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """European cities' runs of events that follow each other closely."""
+    return event_bursts(european(clean_event_table(spark, folder)), "city")
+
+
 def daily_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Munich events per grid cell and UTC day."""
     return counts.daily_counts(munich_cells(clean_event_table(spark, folder)), ["cell"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions import codecs, grid
 from geopulse.operators import counts, geo, ordered, ranking
+from geopulse.operators.asof import join_latest
 from geopulse.plans import events as E
 from geopulse.sources.topics import read_topic
 from geopulse.sources.upserts import cell_bucket, upsert_table
@@ -54,21 +55,21 @@ def decode_hotspot_records(records: DataFrame) -> DataFrame:
     return parsed.where(ok).select("partition", "offset", F.col("_key").alias("cell"), F.col("_v.event_count").alias("event_count"))
 
 
-def decode_ranking_records(records: DataFrame) -> DataFrame:
-    """Well-formed ranking records: ``partition, offset, day, rank, city, event_count``.
+def decode_ranking_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Well-formed ranking records: ``partition, offset, day, rank, city, event_count`` and the columns ``keep``.
 
     The value is ``(D,R,C,N)``: D before the first comma, R after it, N after
     the last comma and the city between (it may hold commas).  Records whose D
     differs from the key text are ignored.
     """
     parsed = records.select(
-        "partition", "offset", _text("key").alias("_key"), codecs.parse_ranking_value(_text("value")).alias("_v")
+        "partition", "offset", *keep, _text("key").alias("_key"), codecs.parse_ranking_value(_text("value")).alias("_v")
     )
     ok = (
         F.col("_v").isNotNull() & F.col("_v.rank").isNotNull() & F.col("_v.event_count").isNotNull()
         & (F.col("_v.day") == F.col("_key"))
     )
-    return parsed.where(ok).select("partition", "offset", "_v.day", "_v.rank", "_v.city", "_v.event_count")
+    return parsed.where(ok).select("partition", "offset", "_v.day", "_v.rank", "_v.city", "_v.event_count", *keep)
 
 
 def hotspot_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +138,15 @@ def ranking_update_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return versions.where(F.col("versions") > 1)
 
 
+def ranks_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Each European event with the ranking its city had last been published in when it arrived."""
+    events = E.european(E.clean_event_table(spark, folder)).select("partition", "offset", "city", "timestamp")
+    published = decode_ranking_records(read_topic(spark, table_path(folder, RANKINGS)), keep=["timestamp"])
+    ranks = published.withColumnsRenamed({"day": "ranked_day", "event_count": "ranked_count"})
+    order = ["timestamp", "partition", "offset"]
+    return join_latest(events, ranks, ["city"], order, ["ranked_day", "rank", "ranked_count"])
+
+
 def restate(old: DataFrame, new: DataFrame) -> DataFrame:
     """Replace whole days of ``old`` rankings by ``new`` ones; other days stay."""
     new_days = new.select("day").distinct()

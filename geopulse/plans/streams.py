@@ -20,7 +20,7 @@ from geopulse.plans import events as E
 from geopulse.plans import files as FL
 from geopulse.plans.published import decode_ranking_records
 from geopulse.sources.topics import exact_glob, read_topic_stream
-from geopulse.streaming import history, live
+from geopulse.streaming import bursts, checkpoints, history, live
 from geopulse.streaming import pipelines as P
 from geopulse.streaming.sinks import RecordSink, latest_per_key
 from geopulse.tables import scratch_folder, spread_input, table_path
@@ -131,6 +131,23 @@ def live_top_cities(spark: SparkSession, folder: str) -> DataFrame:
     return live.latest_rankings(sink.read(spark))
 
 
+def city_bursts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """European cities' runs of close events, each published once it has ended."""
+    run = new_run(spark, "city_bursts_stream")
+    sink = run.sink("bursts")
+    wm = P.with_event_time_watermark(clean_record_stream(spark, folder))
+    _wait(bursts.start_city_bursts(wm, sink, run.checkpoint("bursts"), available_now=True))
+    return sink.read(spark).select("city", "started", "last_event", "event_count")
+
+
+def audit_stream_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Munich cell's count in the stream's checkpoint beside a recount of the table."""
+    run = new_run(spark, "audit_stream_state")
+    checkpoint = run.checkpoint("hotspots")
+    _wait(P.start_hotspots(clean_record_stream(spark, folder), run.sink("hotspots"), checkpoint, available_now=True))
+    return checkpoints.compare_counts(checkpoints.remembered_cell_counts(spark, checkpoint), E.city_hotspots(spark, folder))
+
+
 def continue_from_history(spark: SparkSession, folder: str, start: str = HISTORY_END) -> DataFrame:
     """Both outputs published over the records before ``start`` and continued as a stream from there."""
     run = new_run(spark, "continue_from_history")
