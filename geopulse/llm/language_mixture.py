@@ -2,9 +2,9 @@
 
 Every language is a distribution over character trigrams, learned from labelled
 texts.  A text is taken as a mixture of languages; expectation-maximisation finds
-the proportions that make its trigrams likeliest.  Languages that do not earn their
-place are dropped: a smaller set wins if its likelihood, less a penalty for each
-language, is no worse.
+the proportions that make its trigrams likeliest.  A set of languages is worth its
+likelihood less a penalty for each language.  The set starts with the likeliest language,
+takes in the one that adds most while that pays, and drops those that others made needless.
 """
 
 from __future__ import annotations
@@ -66,8 +66,7 @@ class LanguageModel:
             buckets = np.flatnonzero(every)
             counts = every[buckets]
         likely = self.probabilities[:, buckets]
-        active = np.arange(len(self.languages))
-        weights, value = self.fit(likely, counts, active)
+        active, weights, value = self.grow(likely, counts)
         while len(active) > 1:
             fewer = np.delete(active, weights.argmin())
             new_weights, new_value = self.fit(likely, counts, fewer)
@@ -78,6 +77,29 @@ class LanguageModel:
         out[active] = weights
         return out
 
+    def grow(self, likely: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """The likeliest language and all that pay when added one by one, with their fit."""
+        n, worth = counts.sum(), np.log(self.shares)
+        active = np.array([(np.log(likely) @ counts + worth).argmax()])
+        weights, value = self.fit(likely, counts, active)
+        while True:
+            mixed = weights @ likely[active]
+            # By Jensen's inequality a language adds at most this much to the mixture, whatever its share.
+            most = n * np.log(np.maximum(likely @ (counts / mixed) / n, 1)) + np.maximum(worth - worth[active].max(), 0)
+            most[active] = 0
+            others = np.flatnonzero(most > 0.5 * np.log(n + 1))
+            if not len(others):
+                return active, weights, value
+            added, share = likely[others], np.full((len(others), 1), 0.5)
+            for _ in range(EM_STEPS):
+                share = share * (added / (mixed + share * (added - mixed)) @ counts / n)[:, None]
+            gains = np.log(mixed + share * (added - mixed)) @ counts
+            more = np.append(active, others[gains.argmax()])
+            new_weights, new_value = self.fit(likely, counts, more)
+            if new_value <= value:
+                return active, weights, value
+            active, weights, value = more, new_weights, new_value
+
     def fit(self, likely: np.ndarray, counts: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, float]:
         """Proportions of the ``active`` languages and the penalised log-likelihood."""
         n, prior = counts.sum(), self.shares[active] / self.shares[active].sum()

@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import io
+import itertools
 import math
 import os
 import random
@@ -304,6 +305,25 @@ def test_languages_and_mixtures(spark, documents):
     assert language_mixture.predict_languages(documents(["abc"]).select("doc_id", "text"), nothing).first().lang_pred == "und"
 
 
+def test_language_sets_are_as_good_as_any():
+    rng = np.random.default_rng(3)
+    names = [str(i) for i in range(6)]
+    # Made-up languages: each prefers some trigrams, and all share a part.
+    words_of = {name: ["".join(rng.choice(list("abcdefghijklmnopqrst"), 4)) for _ in range(30)] for name in names}
+    counts = np.full((6, language_mixture.BUCKETS), 0.1)
+    for i, name in enumerate(names):
+        for word in words_of[name] * 20 + words_of["0"]:
+            np.add.at(counts[i], language_mixture.trigrams(word), 1)
+    model = language_mixture.LanguageModel(names, np.full(6, 1 / 6), counts / counts.sum(axis=1, keepdims=True))
+    for sizes in ((40,), (3,), (60, 30), (30, 0, 50, 40), (1, 1), (20, 20, 20, 20, 20, 20)):
+        text = " ".join(rng.choice(words_of[names[i]]) for i, size in enumerate(sizes) for _ in range(size))
+        buckets, found = np.unique(language_mixture.trigrams(text), return_counts=True)
+        likely = model.probabilities[:, buckets]
+        worth = {some: model.fit(likely, found, np.array(some))[1] for n in range(1, 7) for some in itertools.combinations(range(6), n)}
+        chosen = tuple(np.flatnonzero(model.mixture(text)).tolist())
+        assert worth[chosen] >= max(worth.values()) - 1e-6
+
+
 # N-gram model
 
 @given(st.lists(st.integers(0, 2**45), max_size=200), st.lists(st.integers(0, 2**46), min_size=1, max_size=50))
