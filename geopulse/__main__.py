@@ -71,6 +71,7 @@ def main(argv=None) -> None:
     load.add_argument("--topic", default=None)
     load.add_argument("--kafka-servers", default=None)
     load.add_argument("--only-missing", action="store_true", help="leave out lines that the log already holds")
+    load.add_argument("--digests", default=None, help="folder that remembers what the log holds between such loads")
 
     pub = sub.add_parser("publish", help="run a job that encodes records and write them to a topic or folder")
     pub.add_argument("name", choices=["publish_hotspots", "publish_rankings"])
@@ -115,7 +116,7 @@ def main(argv=None) -> None:
     elif args.command == "load":
         fmt = "kafka" if args.kafka_servers else "parquet"
         files.load_files_to_log(spark, args.input, args.target, format=fmt, topic=args.topic,
-                                options=_kafka_options(args), only_missing=args.only_missing)
+                                options=_kafka_options(args), only_missing=args.only_missing, digests=args.digests)
     elif args.command == "publish":
         fmt = "kafka" if args.kafka_servers else "parquet"
         write_topic(batch_jobs()[args.name](spark, args.tables), args.target, topic=args.target, format=fmt,

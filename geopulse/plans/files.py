@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from geopulse.functions import codecs
 from geopulse.operators import validate
 from geopulse.plans import events as E
+from geopulse.sources.digests import digest, held_digests
 from geopulse.sources.lines import is_blank, read_lines, strip_line_noise
 from geopulse.sources.topics import TOPIC_SCHEMA, read_topic, write_topic
 from geopulse.tables import read_existing, read_table, spread_input
@@ -113,10 +114,12 @@ def missing_from_log(keyed: DataFrame, log: DataFrame) -> DataFrame:
     Values are compared by SHA-256, so 32 bytes a record are exchanged for the log
     instead of its documents.
     """
-    held = log.where(F.col("value").isNotNull()).select(E.value_digest().alias("_digest")).distinct()
-    return keyed.withColumn("_digest", F.sha2(codecs.utf8("value"), 256)).join(held, "_digest", "left_anti").drop(
-        "_digest"
-    )
+    return without_held(keyed, log.where(F.col("value").isNotNull()).select(digest("value").alias("digest")).distinct())
+
+
+def without_held(keyed: DataFrame, held: DataFrame) -> DataFrame:
+    """Keyed records whose value has none of the digests ``held``."""
+    return keyed.join(held, digest(codecs.utf8(keyed["value"])) == held["digest"], "left_anti")
 
 
 def load_missing_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +132,8 @@ def load_missing_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_files_to_log(spark: SparkSession, input_path: str, target: str, *, format: str = "parquet",
-                      topic: str | None = None, options: dict | None = None, only_missing: bool = False) -> None:
+                      topic: str | None = None, options: dict | None = None, only_missing: bool = False,
+                      digests: str | None = None) -> None:
     """Read landing files under ``input_path`` and write them to the event log.
 
     One record per line, keyed by content hash, key and value as UTF-8 bytes.
@@ -140,16 +144,20 @@ def load_files_to_log(spark: SparkSession, input_path: str, target: str, *, form
     file by file in path order after those that the log holds, the load time as
     record time, and the file and line number besides.  With ``only_missing``
     lines whose value the log holds are left out, which completes an interrupted
-    load and makes a repeated one add nothing.
+    load and makes a repeated one add nothing.  ``digests`` names a folder that keeps
+    the digests of a folder log's values between loads, so that each load reads only
+    log files that are new since the last one.
     """
     E.prepare(spark)
+    if digests and (format == "kafka" or not only_missing):
+        raise ValueError("digests are kept for loads of only missing lines into a folder log")
     keyed = keyed_records(read_lines(spark, input_path))
     if format == "kafka":
         log = read_topic(spark, format=format, options={**(options or {}), "subscribe": topic}) if only_missing else None
     else:
         log = read_existing(spark, target, TOPIC_SCHEMA)
     if only_missing and log is not None:
-        keyed = missing_from_log(keyed, log)
+        keyed = without_held(keyed, held_digests(spark, target, digests)) if digests else missing_from_log(keyed, log)
     records = keyed.select(codecs.utf8("key").alias("key"), codecs.utf8("value").alias("value"), "file", "line_no")
     if format != "kafka":
         last = log.where("partition = 0").agg(F.max("offset")).first()[0] if log is not None else None

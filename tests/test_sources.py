@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pytest
+
 from geopulse.plans import files as FL
+from geopulse.sources.digests import held_digests
 from geopulse.sources.lines import read_lines
 from geopulse.sources.topics import read_topic
 
@@ -106,3 +109,28 @@ def test_repeated_loads_continue_offsets_and_add_only_what_is_missing(spark, tmp
     FL.load_files_to_log(spark, src, target)
     offsets = [r.offset for r in read_topic(spark, target).collect()]
     assert len(offsets) == len(set(offsets)) == 9
+
+
+def test_loads_with_kept_digests_read_each_log_file_once(spark, tmp_folder):
+    # Made-up landing files; the log's path has characters that addresses treat specially.
+    target, digests = os.path.join(tmp_folder, "log 1%"), os.path.join(tmp_folder, "digests")
+    loads = [["a", "b", "b", ""], ["b", "c", "c", "C"], ["a", "c", "é"], ["a", "c", "é"]]
+    want, held = [], set()
+    for i, lines in enumerate(loads):
+        source = os.path.join(tmp_folder, f"in{i}")
+        os.makedirs(source)
+        with open(os.path.join(source, "x.json"), "w", encoding="utf-8") as f:
+            f.write("".join(line + "\n" for line in lines))
+        FL.load_files_to_log(spark, source, target, only_missing=True, digests=digests)
+        want += [line for line in lines if line not in held]
+        held |= set(lines)
+        assert sorted(r.value.decode() for r in read_topic(spark, target).collect()) == sorted(want)
+    held_digests(spark, target, digests)
+    files = [r.file for r in spark.read.parquet(os.path.join(digests, "files")).collect()]
+    assert sorted(files) == sorted(set(files)) == sorted(spark.read.parquet(target).inputFiles())
+    # A load that stopped before it noted the files that it had read: they are read again, with the same answer.
+    again = os.path.join(tmp_folder, "digests again")
+    spark.read.parquet(os.path.join(digests, "values")).write.parquet(os.path.join(again, "values"))
+    assert {bytes(r.digest) for r in held_digests(spark, target, again).collect()} == {hashlib.sha256(v.encode()).digest() for v in held}
+    with pytest.raises(ValueError):
+        FL.load_files_to_log(spark, source, target, digests=digests)
